@@ -255,6 +255,8 @@ SELECT teacher, count(DISTINCT subject)::BIGINT AS subjects, count(*)::BIGINT AS
 FROM ({VISITS_SQL}) GROUP BY teacher
 """
 
+TEACHER_COUNTS_SQL = f"SELECT teacher, count(*)::BIGINT AS counts FROM ({VISITS_SQL}) GROUP BY teacher"
+
 TOP_TEACHERS_OVERALL_SQL = f"""
 SELECT teacher, counts, row_number() OVER (ORDER BY counts DESC, teacher)::INTEGER AS rank
 FROM (SELECT teacher, count(*)::BIGINT AS counts FROM ({VISITS_SQL}) GROUP BY teacher)
