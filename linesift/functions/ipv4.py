@@ -25,10 +25,21 @@ def ip_is_valid(ip: Column) -> Column:
 
 
 def ip_to_num(ip: Column) -> Column:
-    """Fold a valid address into a BIGINT; NULL when the address is not valid."""
-    parts = F.split(F.rtrim(ip, F.lit(".")), r"\.")
-    n = F.size(parts)
-    acc = F.get(parts, 0).cast("long")
-    for i in range(1, 4):
-        acc = F.when(n > i, F.shiftleft(acc, 8).bitwiseOR(F.get(parts, i).cast("long"))).otherwise(acc)
-    return F.when(ip_is_valid(ip), acc)
+    """Fold a valid address into a BIGINT; NULL when the address is not valid.
+
+    Shifts distribute over OR, so the fold of k parts is
+    ``p0 << 8(k-1) | ... | p(k-1)``. Part ``i`` is read straight from the text
+    with ``substring_index``; only the branch for the actual part count runs.
+    """
+    text = F.rtrim(ip, F.lit("."))
+    dots = F.length(text) - F.length(F.translate(text, ".", ""))
+    parts = [F.substring_index(F.substring_index(text, ".", i + 1), ".", -1).cast("long") for i in range(4)]
+
+    def fold(k: int) -> Column:
+        acc = parts[0] if k == 1 else F.shiftleft(parts[0], 8 * (k - 1))
+        for i in range(1, k):
+            acc = acc.bitwiseOR(parts[i] if i == k - 1 else F.shiftleft(parts[i], 8 * (k - 1 - i)))
+        return acc
+
+    value = F.when(dots == 0, fold(1)).when(dots == 1, fold(2)).when(dots == 2, fold(3)).otherwise(fold(4))
+    return F.when(ip_is_valid(ip), value)

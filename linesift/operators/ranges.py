@@ -27,6 +27,7 @@ from linesift.functions.ipv4 import IP_NUM_MAX
 DEFAULT_BITS = 16
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 _CANDIDATE_BITS = (12, 16, 20, 24, 28, 32)
+COARSE_BITS = 24
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -41,6 +42,7 @@ class BinnedRanges:
     bins: DataFrame
     bits: int
     rows: int
+    ranges: int
     broadcast: bool
     start: str
     end: str
@@ -58,44 +60,64 @@ def prepare_ranges(
     bits: int | None = None,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     replication_budget: int | None = None,
+    require_disjoint: bool = False,
+    order: list[str] | None = None,
 ) -> BinnedRanges:
     """Cut ``ranges`` into bins over ``domain``; ranges outside it or with start > end are dropped.
 
     Points outside ``domain`` can never match. ``bits`` fixes the bin width;
     by default the narrowest width whose bin table stays within
     ``replication_budget`` rows (default ``8 * #ranges + 2**20``) is chosen,
-    starting from 16 bits.
+    starting from 16 bits. With ``require_disjoint`` the ranges must not
+    share a point, or ``OverlappingRangesError`` is raised.
+
+    One job over the ranges measures everything: the ranges are cut into
+    coarse ``2**COARSE_BITS`` bins (a handful per range), neighbours in
+    (start, end, ``order``) order are compared inside each coarse bin, and
+    each range adds its bin counts for every candidate width from the row of
+    its first coarse bin. Any two overlapping ranges share a coarse bin, and
+    within a bin some pair of neighbours overlaps whenever any pair does, so
+    the check is exact without a single-partition window.
     """
     lo, hi = domain
     s = F.greatest(F.col(start), F.lit(lo))
     e = F.least(F.col(end), F.lit(hi))
     usable = ranges.where((F.col(start) <= F.col(end)) & (F.col(end) >= lo) & (F.col(start) <= hi))
 
-    payload_bytes = sum(
-        F.coalesce(F.length(F.col(c)), F.lit(0)) for c, t in usable.dtypes if t == "string"
-    ) if any(t == "string" for _, t in usable.dtypes) else F.lit(0)
-    stats = usable.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.avg(payload_bytes), F.lit(0.0)).alias("payload"),
+    strings = [c for c, t in usable.dtypes if t == "string"]
+    payload = sum((F.coalesce(F.length(F.col(c)), F.lit(0)) for c in strings), F.lit(0))
+    tie_break = [F.col(c) for c in (order or [])]
+    coarse = usable.withColumn("_cbin", F.explode(F.sequence(F.shiftright(s, COARSE_BITS), F.shiftright(e, COARSE_BITS))))
+    w = Window.partitionBy("_cbin").orderBy(F.col(start), F.col(end), *tie_break)
+    marked = coarse.withColumn("_clash", F.col(start) <= F.lag(F.col(end)).over(w)).withColumn(
+        "_first", F.col("_cbin") == F.shiftright(s, COARSE_BITS)
+    )
+    first = F.col("_first")
+    stats = marked.agg(
+        F.count(F.when(first, F.lit(1))).alias("n"),
+        F.count(F.when(F.col("_clash"), F.lit(1))).alias("clashes"),
+        F.coalesce(F.avg(F.when(first, payload)), F.lit(0.0)).alias("payload"),
         *[
-            F.coalesce(F.sum(F.shiftright(e, b) - F.shiftright(s, b) + 1), F.lit(0)).alias(f"b{b}")
+            F.coalesce(F.sum(F.when(first, F.shiftright(e, b) - F.shiftright(s, b) + 1)), F.lit(0)).alias(f"b{b}")
             for b in _CANDIDATE_BITS
         ],
     ).first()
+    if require_disjoint and stats["clashes"]:
+        raise OverlappingRangesError("ranges overlap; a one-label lookup would be ambiguous")
+
     n = int(stats["n"])
     if bits is None:
         budget = replication_budget if replication_budget is not None else 8 * n + (1 << 20)
         fitting = [b for b in _CANDIDATE_BITS if b >= DEFAULT_BITS and stats[f"b{b}"] <= budget]
         bits = fitting[0] if fitting else _CANDIDATE_BITS[-1]
+    if bits in _CANDIDATE_BITS:
         rows = int(stats[f"b{bits}"])
     else:
-        rows = int(stats[f"b{bits}"]) if bits in _CANDIDATE_BITS else -1
-    if rows < 0:
-        rows = usable.select(F.sum(F.shiftright(e, bits) - F.shiftright(s, bits) + 1)).first()[0] or 0
+        rows = int(usable.select(F.sum(F.shiftright(e, bits) - F.shiftright(s, bits) + 1)).first()[0] or 0)
 
     est_bytes = rows * (_ROW_OVERHEAD_BYTES + float(stats["payload"]))
     bins = usable.withColumn("_bin", F.explode(F.sequence(F.shiftright(s, bits), F.shiftright(e, bits))))
-    return BinnedRanges(bins, bits, rows, est_bytes <= max_broadcast_bytes, start, end)
+    return BinnedRanges(bins, bits, rows, n, est_bytes <= max_broadcast_bytes, start, end)
 
 
 def _match(points: DataFrame, point: str, table: BinnedRanges) -> tuple[DataFrame, DataFrame, Column]:
@@ -130,26 +152,6 @@ def range_lookup(
     return joined.select(*keep, F.coalesce(F.col(label), F.lit(default)).alias(out))
 
 
-def overlapping_neighbours(table: BinnedRanges, key: list[str]) -> DataFrame:
-    """Ranges that overlap the range sorted just before them inside a shared bin.
-
-    Any two overlapping ranges share a bin, and within a bin some pair of
-    neighbours in (start, end) order overlaps whenever any pair does, so this
-    is empty exactly when the ranges are pairwise disjoint. The window runs
-    per bin, never over one partition.
-    """
-    w = Window.partitionBy("_bin").orderBy(*[F.col(c) for c in key])
-    return table.bins.withColumn("_prev_end", F.lag(table.end).over(w)).where(
-        F.col(table.start) <= F.col("_prev_end")
-    )
-
-
-def assert_disjoint(table: BinnedRanges, key: list[str]) -> None:
-    """Fail when any two ranges share a point; runs one job over the ranges only."""
-    if not overlapping_neighbours(table, key).isEmpty():
-        raise OverlappingRangesError("ranges overlap; a one-label lookup would be ambiguous")
-
-
 def overlapping_pairs(ranges: DataFrame, table: BinnedRanges, key: list[str], left: str = "a_", right: str = "b_") -> DataFrame:
     """Every unordered pair of ranges sharing at least one point, listed once.
 

@@ -28,7 +28,6 @@ from linesift.functions.numbers import digits_only
 from linesift.functions.splitting import field, field_count, split_fields
 from linesift.operators.ranges import (
     BinnedRanges,
-    assert_disjoint,
     overlapping_pairs,
     prepare_ranges,
     range_anti_join,
@@ -37,7 +36,7 @@ from linesift.operators.ranges import (
 )
 from linesift.operators.ranking import top_k, top_n_per_group
 from linesift.sources import jdbc
-from linesift.sources.tables import read_lines, read_table
+from linesift.sources.tables import read_lines, read_table, table_path
 
 # Province given to hits that no rule covers, as the geolocation reports write it.
 MISS_LABEL = "未知"
@@ -124,7 +123,8 @@ def parse_hits(lines: DataFrame, with_host: bool = False) -> DataFrame:
 
 
 def _rule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rule_lines").select("line_no", "value")
+    # The rule file is a bounded reference table: read as is, without spreading.
+    return spark.read.parquet(table_path(data_dir, "rule_lines")).select("line_no", "value")
 
 
 def _access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +133,7 @@ def _access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_table(rules: DataFrame, disjoint: bool) -> BinnedRanges:
     """Distinct rules cut into bins; with ``disjoint`` the rules are checked first."""
-    table = prepare_ranges(distinct_rules(rules))
-    if disjoint:
-        assert_disjoint(table, RULE_KEY)
-    return table
+    return prepare_ranges(distinct_rules(rules), require_disjoint=disjoint, order=["province"])
 
 
 # ---------------------------------------------------------------- counting
@@ -262,8 +259,7 @@ def register_ip2province(
     the join-based lookup (``range_lookup``).
     """
     distinct = distinct_rules(rules).where(F.col("start_num") <= F.col("end_num"))
-    assert_disjoint(prepare_ranges(distinct), RULE_KEY)
-    n = distinct.count()
+    n = prepare_ranges(distinct, require_disjoint=True, order=["province"]).ranges
     if n > max_rules:
         raise ValueError(f"{n} rules exceed max_rules={max_rules}; use the join-based lookup")
     pdf = distinct.orderBy("start_num").toPandas()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linesift.functions.numbers import parse_integer
 from linesift.functions.splitting import field, field_count, split_fields
-from linesift.sources.tables import read_table
+from linesift.sources.tables import read_table, table_path
 
 
 def parse_users(lines: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_nations(read_table(spark, data_dir, "nation_lines").select("value"))
+    # The nation list is a small reference table: read as is, without spreading.
+    return parse_nations(spark.read.parquet(table_path(data_dir, "nation_lines")).select("value"))
 
 
 def parse_user_lines(spark: SparkSession, data_dir: str) -> DataFrame:

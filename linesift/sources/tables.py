@@ -16,8 +16,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from a folder of Parquet tables, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-spread a scan that has fewer splits than the cluster has cores.
+
+    A small file written as one row group scans in a single task however many
+    cores there are. Parsing dominates these jobs, so such a scan is spread
+    on its first column (an ingest id) before any work. A large input already
+    has at least one split per core and is left untouched: no shuffle is
+    added where the scan is parallel.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, df.columns[0])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,5 +43,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     columns; anything else is read as text files, one ``value`` row per line.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return spark.read.text(path)
+        return spread(spark.read.parquet(path))
+    return spread(spark.read.text(path))
