@@ -43,3 +43,23 @@ def ip_to_num(ip: Column) -> Column:
 
     value = F.when(dots == 0, fold(1)).when(dots == 1, fold(2)).when(dots == 2, fold(3)).otherwise(fold(4))
     return F.when(ip_is_valid(ip), value)
+
+
+def valid_ip_to_num(ip: Column) -> Column:
+    """The fold of an address already known to be valid, as a non-nullable BIGINT.
+
+    Filter with ``ip_is_valid`` first. Being non-nullable, the result lets
+    Catalyst drop the NOT NULL filters it would otherwise infer for join and
+    grouping keys, which would repeat the whole parse inside the scan filter.
+    """
+    text = F.rtrim(ip, F.lit("."))
+    dots = F.length(text) - F.length(F.translate(text, ".", ""))
+    parts = [F.substring_index(F.substring_index(text, ".", i + 1), ".", -1).cast("long") for i in range(4)]
+    by_count = []
+    for k in range(1, 5):
+        acc = parts[0] if k == 1 else F.shiftleft(parts[0], 8 * (k - 1))
+        for i in range(1, k):
+            acc = acc.bitwiseOR(parts[i] if i == k - 1 else F.shiftleft(parts[i], 8 * (k - 1 - i)))
+        by_count.append(acc)
+    value = F.when(dots == 0, by_count[0]).when(dots == 1, by_count[1]).when(dots == 2, by_count[2]).otherwise(by_count[3])
+    return F.coalesce(value, F.lit(-1).cast("long"))

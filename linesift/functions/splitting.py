@@ -44,3 +44,28 @@ def field(fields: Column, index: int) -> Column:
 def field_count(fields: Column) -> Column:
     """Number of fields; a NULL line counts as zero fields."""
     return F.coalesce(F.size(fields), F.lit(0))
+
+
+def has_fields(value: Column | str, delimiter: str, n: int) -> Column:
+    """True when ``split_fields(value, delimiter)`` would have at least ``n`` fields.
+
+    Works on the text directly: after trimming trailing delimiters, ``n``
+    fields need ``n - 1`` delimiters. NULL for a NULL line.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    trimmed = F.rtrim(col, F.lit(delimiter))
+    if n <= 0:
+        return col.isNotNull()
+    if n == 1:
+        return (trimmed != F.lit("")) | (col == F.lit(""))
+    return F.substring_index(trimmed, delimiter, n - 1) != trimmed
+
+
+def nth_field(value: Column | str, delimiter: str, index: int) -> Column:
+    """Field ``index`` of ``split_fields(value, delimiter)``, read without building an array.
+
+    Only meaningful where ``has_fields(value, delimiter, index + 1)`` holds.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    trimmed = F.rtrim(col, F.lit(delimiter))
+    return F.substring_index(F.substring_index(trimmed, delimiter, index + 1), delimiter, -1)

@@ -23,9 +23,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesift.functions.ipv4 import ip_is_valid, ip_to_num
+from linesift.functions.ipv4 import ip_is_valid, ip_to_num, valid_ip_to_num
 from linesift.functions.numbers import digits_only
-from linesift.functions.splitting import field, field_count, split_fields
+from linesift.functions.splitting import has_fields, nth_field
 from linesift.operators.ranges import (
     BinnedRanges,
     overlapping_pairs,
@@ -54,32 +54,28 @@ def _by_counts_then(key: str) -> list[Column]:
 # ---------------------------------------------------------------- parsing
 
 
-def _rule_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_f", split_fields(F.col("value"), "|"))
-
-
-def _rule_ok(f: Column) -> Column:
-    return (field_count(f) >= 7) & digits_only(field(f, 2), 1, 18) & digits_only(field(f, 3), 1, 18)
+def _rule_ok(value: Column) -> Column:
+    return (
+        has_fields(value, "|", 7)
+        & digits_only(nth_field(value, "|", 2), 1, 18)
+        & digits_only(nth_field(value, "|", 3), 1, 18)
+    )
 
 
 def parse_rules(lines: DataFrame) -> DataFrame:
     """Rule lines as ``line_no, start_num, end_num, province``; malformed lines skipped."""
-    f = F.col("_f")
-    return (
-        _rule_fields(lines)
-        .where(_rule_ok(f))
-        .select(
-            "line_no",
-            field(f, 2).cast("long").alias("start_num"),
-            field(f, 3).cast("long").alias("end_num"),
-            field(f, 6).alias("province"),
-        )
+    v = F.col("value")
+    return lines.where(_rule_ok(v)).select(
+        "line_no",
+        nth_field(v, "|", 2).cast("long").alias("start_num"),
+        nth_field(v, "|", 3).cast("long").alias("end_num"),
+        nth_field(v, "|", 6).alias("province"),
     )
 
 
 def malformed_rules(lines: DataFrame) -> DataFrame:
     """Rule lines that give no usable range, as stored."""
-    return _rule_fields(lines).where(~_rule_ok(F.col("_f"))).select("line_no", "value")
+    return lines.where(~F.coalesce(_rule_ok(F.col("value")), F.lit(False))).select("line_no", "value")
 
 
 def distinct_rules(rules: DataFrame) -> DataFrame:
@@ -87,14 +83,10 @@ def distinct_rules(rules: DataFrame) -> DataFrame:
     return rules.select(*RULE_KEY).distinct()
 
 
-def _access_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_f", split_fields(F.col("value"), "|"))
-
-
 def parse_access(lines: DataFrame) -> DataFrame:
     """``line_id, ip`` for access lines with at least two fields; ip exactly as written."""
-    f = F.col("_f")
-    return _access_fields(lines).where(field_count(f) >= 2).select("line_id", field(f, 1).alias("ip"))
+    v = F.col("value")
+    return lines.where(has_fields(v, "|", 2)).select("line_id", nth_field(v, "|", 1).alias("ip"))
 
 
 def encode_access(lines: DataFrame) -> DataFrame:
@@ -102,21 +94,22 @@ def encode_access(lines: DataFrame) -> DataFrame:
     return parse_access(lines).withColumn("ip_num", ip_to_num(F.col("ip")))
 
 
+def _usable(value: Column) -> Column:
+    return has_fields(value, "|", 2) & ip_is_valid(nth_field(value, "|", 1))
+
+
 def malformed_access(lines: DataFrame) -> DataFrame:
     """Access lines with no usable address, as stored."""
-    f = F.col("_f")
-    usable = (field_count(f) >= 2) & ip_is_valid(field(f, 1))
-    return _access_fields(lines).where(~usable).select("line_id", "value")
+    return lines.where(~F.coalesce(_usable(F.col("value")), F.lit(False))).select("line_id", "value")
 
 
 def parse_hits(lines: DataFrame, with_host: bool = False) -> DataFrame:
     """One row per line with a usable address: ``line_id, ip_num`` (and ``host``, field 2)."""
-    f = F.col("_f")
-    ip = field(f, 1)
-    cols = [F.col("line_id"), ip_to_num(ip).alias("ip_num")]
+    v = F.col("value")
+    cols = [F.col("line_id"), valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num")]
     if with_host:
-        cols.append(field(f, 2).alias("host"))
-    return _access_fields(lines).where((field_count(f) >= 2) & ip_is_valid(ip)).select(*cols)
+        cols.append(F.when(has_fields(v, "|", 3), nth_field(v, "|", 2)).alias("host"))
+    return lines.where(_usable(v)).select(*cols)
 
 
 # ---------------------------------------------------------------- inputs
@@ -326,12 +319,11 @@ def weighted_province_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_hosts_per_province(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` hosts with the most hits in every province."""
     table = rule_table(parse_rules(_rule_lines(spark, data_dir)), disjoint=True)
-    f = F.col("_f")
-    ip = field(f, 1)
+    v = F.col("value")
     hits = (
-        _access_fields(_access_lines(spark, data_dir))
-        .where((field_count(f) >= 3) & ip_is_valid(ip))
-        .select(ip_to_num(ip).alias("ip_num"), field(f, 2).alias("host"))
+        _access_lines(spark, data_dir)
+        .where(_usable(v) & has_fields(v, "|", 3))
+        .select(valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num"), nth_field(v, "|", 2).alias("host"))
     )
     if table.broadcast:
         labelled = range_lookup(hits, "ip_num", table, "province", MISS_LABEL)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.numbers import parse_integer
-from linesift.functions.splitting import field, field_count, split_fields
+from linesift.functions.splitting import has_fields, nth_field
 from linesift.operators.ranking import top_k, with_global_rank
 from linesift.sources.tables import read_table
 
@@ -23,15 +23,14 @@ def score_order() -> list:
 
 def parse_scores(lines: DataFrame) -> DataFrame:
     """``line_id, name, age, fv`` for lines whose age and score parse."""
-    f = F.col("_f")
-    parsed = lines.withColumn("_f", split_fields(F.col("value"), " ")).select(
+    v = F.col("value")
+    parsed = lines.where(has_fields(v, " ", 3)).select(
         "line_id",
-        field(f, 0).alias("name"),
-        parse_integer(field(f, 1), "int").alias("age"),
-        parse_integer(field(f, 2), "int").alias("fv"),
-        field_count(f).alias("_n"),
+        nth_field(v, " ", 0).alias("name"),
+        parse_integer(nth_field(v, " ", 1), "int").alias("age"),
+        parse_integer(nth_field(v, " ", 2), "int").alias("fv"),
     )
-    return parsed.where((F.col("_n") >= 3) & F.col("age").isNotNull() & F.col("fv").isNotNull()).drop("_n")
+    return parsed.where(F.col("age").isNotNull() & F.col("fv").isNotNull())
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

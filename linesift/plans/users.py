@@ -13,30 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.numbers import parse_integer
-from linesift.functions.splitting import field, field_count, split_fields
+from linesift.functions.splitting import has_fields, nth_field
 from linesift.sources.tables import read_table, table_path
 
 
 def parse_users(lines: DataFrame) -> DataFrame:
     """``line_id, id, name, enation`` for lines with 3+ fields and an integer id."""
-    f = F.col("_f")
-    parsed = lines.withColumn("_f", split_fields(F.col("value"), ",")).select(
+    v = F.col("value")
+    parsed = lines.where(has_fields(v, ",", 3)).select(
         "line_id",
-        parse_integer(field(f, 0), "long").alias("id"),
-        field(f, 1).alias("name"),
-        field(f, 2).alias("enation"),
-        field_count(f).alias("_n"),
+        parse_integer(nth_field(v, ",", 0), "long").alias("id"),
+        nth_field(v, ",", 1).alias("name"),
+        nth_field(v, ",", 2).alias("enation"),
     )
-    return parsed.where((F.col("_n") >= 3) & F.col("id").isNotNull()).drop("_n")
+    return parsed.where(F.col("id").isNotNull())
 
 
 def parse_nations(lines: DataFrame) -> DataFrame:
     """``ename, cname`` for lines with at least two fields."""
-    f = F.col("_f")
-    return (
-        lines.withColumn("_f", split_fields(F.col("value"), ","))
-        .where(field_count(f) >= 2)
-        .select(field(f, 0).alias("ename"), field(f, 1).alias("cname"))
+    v = F.col("value")
+    return lines.where(has_fields(v, ",", 2)).select(
+        nth_field(v, ",", 0).alias("ename"), nth_field(v, ",", 1).alias("cname")
     )
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linesift.functions.splitting import field, field_count, split_fields
+from linesift.functions.splitting import has_fields, nth_field, split_fields
 from linesift.operators.ranking import top_k, top_n_per_group, with_global_rank
 from linesift.sources.tables import read_table
 
@@ -29,28 +29,20 @@ def by_counts_then(key: str) -> list:
 LISTED_SUBJECTS = ("javaee", "php", "bigdata")
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_f", split_fields(F.col("value"), "/"))
-
-
 def parse_visits(lines: DataFrame) -> DataFrame:
     """Parsed visits: ``line_id, scheme, subject, teacher``; short lines are skipped."""
-    f = F.col("_f")
-    return (
-        _fields(lines)
-        .where(field_count(f) >= 4)
-        .select(
-            "line_id",
-            field(f, 0).alias("scheme"),
-            F.substring_index(field(f, 2), ".", 1).alias("subject"),
-            field(f, 3).alias("teacher"),
-        )
+    v = F.col("value")
+    return lines.where(has_fields(v, "/", 4)).select(
+        "line_id",
+        nth_field(v, "/", 0).alias("scheme"),
+        F.substring_index(nth_field(v, "/", 2), ".", 1).alias("subject"),
+        nth_field(v, "/", 3).alias("teacher"),
     )
 
 
 def malformed_visits(lines: DataFrame) -> DataFrame:
     """Lines with fewer than four fields (NULL lines included), as stored."""
-    return _fields(lines).where(field_count(F.col("_f")) < 4).select("line_id", "value")
+    return lines.where(~F.coalesce(has_fields(F.col("value"), "/", 4), F.lit(False))).select("line_id", "value")
 
 
 def count_subject_teacher(visits: DataFrame) -> DataFrame:
