@@ -62,6 +62,7 @@ def prepare_ranges(
     replication_budget: int | None = None,
     require_disjoint: bool = False,
     order: list[str] | None = None,
+    dedupe: bool = False,
 ) -> BinnedRanges:
     """Cut ``ranges`` into bins over ``domain``; ranges outside it or with start > end are dropped.
 
@@ -69,7 +70,10 @@ def prepare_ranges(
     by default the narrowest width whose bin table stays within
     ``replication_budget`` rows (default ``8 * #ranges + 2**20``) is chosen,
     starting from 16 bits. With ``require_disjoint`` the ranges must not
-    share a point, or ``OverlappingRangesError`` is raised.
+    share a point, or ``OverlappingRangesError`` is raised. With ``dedupe``,
+    rows equal in (start, end, ``order``) are one range: the bin table is
+    deduplicated, and the measuring job skips such neighbours instead of
+    paying a shuffle for a distinct.
 
     One job over the ranges measures everything: the ranges are cut into
     coarse ``2**COARSE_BITS`` bins (a handful per range), neighbours in
@@ -89,7 +93,14 @@ def prepare_ranges(
     tie_break = [F.col(c) for c in (order or [])]
     coarse = usable.withColumn("_cbin", F.explode(F.sequence(F.shiftright(s, COARSE_BITS), F.shiftright(e, COARSE_BITS))))
     w = Window.partitionBy("_cbin").orderBy(F.col(start), F.col(end), *tie_break)
-    marked = coarse.withColumn("_clash", F.col(start) <= F.lag(F.col(end)).over(w)).withColumn(
+    clash = F.col(start) <= F.lag(F.col(end)).over(w)
+    if dedupe:
+        same = [F.col(c).eqNullSafe(F.lag(F.col(c)).over(w)) for c in [start, end, *(order or [])]]
+        repeat = same[0]
+        for cond in same[1:]:
+            repeat = repeat & cond
+        clash = clash & ~repeat
+    marked = coarse.withColumn("_clash", clash).withColumn(
         "_first", F.col("_cbin") == F.shiftright(s, COARSE_BITS)
     )
     first = F.col("_first")
@@ -116,7 +127,8 @@ def prepare_ranges(
         rows = int(usable.select(F.sum(F.shiftright(e, bits) - F.shiftright(s, bits) + 1)).first()[0] or 0)
 
     est_bytes = rows * (_ROW_OVERHEAD_BYTES + float(stats["payload"]))
-    bins = usable.withColumn("_bin", F.explode(F.sequence(F.shiftright(s, bits), F.shiftright(e, bits))))
+    distinct = usable.dropDuplicates([start, end, *(order or [])]) if dedupe else usable
+    bins = distinct.withColumn("_bin", F.explode(F.sequence(F.shiftright(s, bits), F.shiftright(e, bits))))
     return BinnedRanges(bins, bits, rows, n, est_bytes <= max_broadcast_bytes, start, end)
 
 

@@ -41,15 +41,23 @@ def top_n_per_group(
 
 
 def with_global_rank(
-    df: DataFrame, order: Sequence[ColumnLike], rank_col: str = "rank", group: Sequence[str] = ()
+    df: DataFrame,
+    order: Sequence[ColumnLike],
+    rank_col: str = "rank",
+    group: Sequence[str] = (),
+    tiebreak: Sequence[ColumnLike] = (),
 ) -> DataFrame:
     """Add a dense 1-based INT position under ``order``, restarting in every ``group``.
 
-    Rows equal in every ordering column get distinct positions in an arbitrary order.
+    Rows equal in every ordering column get distinct positions in an arbitrary
+    order. ``tiebreak`` columns (say a unique line id) are appended to the
+    sort key only to split such rows: range partitioning keeps equal keys in
+    one partition, so a value repeated in a third of the rows would otherwise
+    land in one task.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    keys = [*group, *order]
+    keys = [*group, *order, *tiebreak]
     laid = (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)

@@ -126,7 +126,7 @@ def _access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_table(rules: DataFrame, disjoint: bool) -> BinnedRanges:
     """Distinct rules cut into bins; with ``disjoint`` the rules are checked first."""
-    return prepare_ranges(distinct_rules(rules), require_disjoint=disjoint, order=["province"])
+    return prepare_ranges(rules.select(*RULE_KEY), require_disjoint=disjoint, order=["province"], dedupe=True)
 
 
 # ---------------------------------------------------------------- counting

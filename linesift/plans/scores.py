@@ -44,7 +44,8 @@ def parse_scored_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_user_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parsed user with its position in the score-then-age order."""
-    return with_global_rank(_scores(spark, data_dir).select("name", "age", "fv"), score_order())
+    ranked = with_global_rank(_scores(spark, data_dir), score_order(), tiebreak=["line_id"])
+    return ranked.select("name", "age", "fv", "rank")
 
 
 def scored_users_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
