@@ -26,8 +26,10 @@ from linesift.functions.ipv4 import IP_NUM_MAX
 
 DEFAULT_BITS = 16
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-_CANDIDATE_BITS = (12, 16, 20, 24, 28, 32)
+_CANDIDATE_BITS = (8, 12, 16, 20, 24, 28, 32)
+_CROWD_BITS = (8, 12, 16, 20)
 COARSE_BITS = 24
+MAX_CROWD = 64
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -100,13 +102,21 @@ def prepare_ranges(
         for cond in same[1:]:
             repeat = repeat & cond
         clash = clash & ~repeat
-    marked = coarse.withColumn("_clash", clash).withColumn(
+    # Ranges starting in the same bin, per candidate width. Partitioning by
+    # the coarse bin first lets these windows reuse the coarse shuffle.
+    marked = coarse.withColumn("_clash", clash)
+    for b in _CROWD_BITS:
+        marked = marked.withColumn(
+            f"_crowd{b}", F.count(F.lit(1)).over(Window.partitionBy("_cbin", F.shiftright(F.col(start), b)))
+        )
+    marked = marked.withColumn(
         "_first", F.col("_cbin") == F.shiftright(s, COARSE_BITS)
     )
     first = F.col("_first")
     stats = marked.agg(
         F.count(F.when(first, F.lit(1))).alias("n"),
         F.count(F.when(F.col("_clash"), F.lit(1))).alias("clashes"),
+        *[F.coalesce(F.max(f"_crowd{b}"), F.lit(0)).alias(f"crowd{b}") for b in _CROWD_BITS],
         F.coalesce(F.avg(F.when(first, payload)), F.lit(0.0)).alias("payload"),
         *[
             F.coalesce(F.sum(F.when(first, F.shiftright(e, b) - F.shiftright(s, b) + 1)), F.lit(0)).alias(f"b{b}")
@@ -121,6 +131,13 @@ def prepare_ranges(
         budget = replication_budget if replication_budget is not None else 8 * n + (1 << 20)
         fitting = [b for b in _CANDIDATE_BITS if b >= DEFAULT_BITS and stats[f"b{b}"] <= budget]
         bits = fitting[0] if fitting else _CANDIDATE_BITS[-1]
+        # Many narrow ranges starting in one bin would give every point there
+        # many candidates; go narrower while the replication budget allows.
+        while bits in _CROWD_BITS and bits > _CANDIDATE_BITS[0] and int(stats[f"crowd{bits}"]) > MAX_CROWD:
+            narrower = _CANDIDATE_BITS[_CANDIDATE_BITS.index(bits) - 1]
+            if stats[f"b{narrower}"] > budget:
+                break
+            bits = narrower
     if bits in _CANDIDATE_BITS:
         rows = int(stats[f"b{bits}"])
     else:
