@@ -29,7 +29,8 @@ def split_fields(value: Column | str, delimiter: str) -> Column:
     A NULL value gives NULL.
     """
     col = F.col(value) if isinstance(value, str) else value
-    trimmed = F.rtrim(col, F.lit(delimiter))
+    # Trimming plain spaces has a fast path; other delimiters name the character.
+    trimmed = F.rtrim(col) if delimiter == " " else F.rtrim(col, F.lit(delimiter))
     only_delimiters = (trimmed == F.lit("")) & (col != F.lit(""))
     return F.when(only_delimiters, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, _java_literal_pattern(delimiter))
@@ -49,23 +50,26 @@ def field_count(fields: Column) -> Column:
 def has_fields(value: Column | str, delimiter: str, n: int) -> Column:
     """True when ``split_fields(value, delimiter)`` would have at least ``n`` fields.
 
-    Works on the text directly: after trimming trailing delimiters, ``n``
-    fields need ``n - 1`` delimiters. NULL for a NULL line.
+    Trailing empty fields are dropped, so ``n`` fields exist when ``n - 1``
+    delimiters are followed, somewhere later, by a non-delimiter character.
+    One linear regex on the raw text tests that without trimming or building
+    an array. NULL for a NULL line.
     """
     col = F.col(value) if isinstance(value, str) else value
-    trimmed = F.rtrim(col, F.lit(delimiter))
+    d = re.escape(delimiter)
     if n <= 0:
         return col.isNotNull()
     if n == 1:
-        return (trimmed != F.lit("")) | (col == F.lit(""))
-    return F.substring_index(trimmed, delimiter, n - 1) != trimmed
+        return (col == F.lit("")) | col.rlike(f"^{d}*[^{d}]")
+    return col.rlike(f"^(?:[^{d}]*{d}){{{n - 1}}}{d}*[^{d}]")
 
 
 def nth_field(value: Column | str, delimiter: str, index: int) -> Column:
     """Field ``index`` of ``split_fields(value, delimiter)``, read without building an array.
 
-    Only meaningful where ``has_fields(value, delimiter, index + 1)`` holds.
+    Only meaningful where ``has_fields(value, delimiter, index + 1)`` holds;
+    there the raw text's field ``index`` is the same field, since only empty
+    fields after the last non-empty one are dropped.
     """
     col = F.col(value) if isinstance(value, str) else value
-    trimmed = F.rtrim(col, F.lit(delimiter))
-    return F.substring_index(F.substring_index(trimmed, delimiter, index + 1), delimiter, -1)
+    return F.substring_index(F.substring_index(col, delimiter, index + 1), delimiter, -1)
