@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import ip_to_num
 from linesift.operators.ranges import OverlappingRangesError
-from linesift.plans import geo
+from linesift.plans import geo, traffic
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = [
@@ -29,6 +29,8 @@ CASES = [
     ("top_ips", geo.top_ips, geo.TOP_IPS_SQL),
     ("hits_per_rule", geo.hits_per_rule, geo.HITS_PER_RULE_SQL),
     ("rule_addresses_per_province", geo.rule_addresses_per_province, geo.RULE_ADDRESSES_PER_PROVINCE_SQL),
+    ("hits_per_hour", traffic.hits_per_hour, traffic.HITS_PER_HOUR_SQL),
+    ("province_hits_per_day", traffic.province_hits_per_day, traffic.PROVINCE_HITS_PER_DAY_SQL),
 ]
 
 
@@ -115,3 +117,13 @@ def test_overlapping_rules_fail_lookups_but_pair_up(spark, tmp_path):
 def test_no_nested_loop_in_range_join(spark, sf_dir):
     plan = geo.ip_province_lookup(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_event_time_rejects_bad_stamps(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(
+        [("20260302000029381130487",), ("2026030200002",), ("20261302000029",), ("x0260302000029",), ("",)], "s string"
+    )
+    got = [r[0] for r in df.select(traffic.event_time(F.col("s")).cast("string")).collect()]
+    assert got == ["2026-03-02 00:00:29", None, None, None, None]
