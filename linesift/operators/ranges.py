@@ -27,7 +27,7 @@ from linesift.functions.ipv4 import IP_NUM_MAX
 DEFAULT_BITS = 16
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 _CANDIDATE_BITS = (8, 12, 16, 20, 24, 28, 32)
-_CROWD_BITS = (8, 12, 16, 20)
+_CROWD_BITS = (DEFAULT_BITS,)
 COARSE_BITS = 24
 MAX_CROWD = 64
 _ROW_OVERHEAD_BYTES = 64
@@ -133,11 +133,16 @@ def prepare_ranges(
         bits = fitting[0] if fitting else _CANDIDATE_BITS[-1]
         # Many narrow ranges starting in one bin would give every point there
         # many candidates; go narrower while the replication budget allows.
-        while bits in _CROWD_BITS and bits > _CANDIDATE_BITS[0] and int(stats[f"crowd{bits}"]) > MAX_CROWD:
+        # The crowd at the default width comes with the measuring job; a
+        # narrower width is measured only when it is needed.
+        crowd = int(stats[f"crowd{bits}"]) if bits in _CROWD_BITS else 0
+        while bits > _CANDIDATE_BITS[0] and crowd > MAX_CROWD:
             narrower = _CANDIDATE_BITS[_CANDIDATE_BITS.index(bits) - 1]
             if stats[f"b{narrower}"] > budget:
                 break
             bits = narrower
+            per_bin = usable.groupBy(F.shiftright(F.col(start), bits)).agg(F.count(F.lit(1)).alias("_c"))
+            crowd = int(per_bin.agg(F.coalesce(F.max("_c"), F.lit(0))).first()[0])
     if bits in _CANDIDATE_BITS:
         rows = int(stats[f"b{bits}"])
     else:
