@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from linesift.plans import geo, people, words
-from linesift.sources import jdbc
 from linesift.sources.tables import read_table
 from linesift.streaming import counts as streaming
 from tests.conftest import rows_of
