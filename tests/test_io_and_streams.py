@@ -109,3 +109,13 @@ def test_stream_province_totals_into_a_table(spark, sf_dir, tmp_path):
     streaming.run_complete_to_jdbc(streaming.province_counts(stream, table), url, "access_log", props, str(tmp_path / "ck"))
     got = rows_of(spark.read.jdbc(url, "access_log", properties=props))
     assert got == rows_of(geo.hits_by_province(geo.parse_hits(lines), table))
+
+
+def test_parallel_table_read_keeps_every_row(spark, people_db):
+    url, props = people_db
+    spark.createDataFrame([(None, "nokey", 1)], "id bigint, name string, age int").write.jdbc(
+        url, "people", mode="append", properties=props
+    )
+    whole = rows_of(people.person_table_read(spark, url, props, partitions=1))
+    split = rows_of(people.person_table_read(spark, url, props, partitions=4))
+    assert whole == split and len(whole) == 7
