@@ -119,3 +119,22 @@ def test_parallel_table_read_keeps_every_row(spark, people_db):
     whole = rows_of(people.person_table_read(spark, url, props, partitions=1))
     split = rows_of(people.person_table_read(spark, url, props, partitions=4))
     assert whole == split and len(whole) == 7
+
+
+def test_stream_top3_incremental_equals_batch(spark, sf_dir, tmp_path):
+    from linesift.plans import visits
+
+    lines = read_table(spark, sf_dir, "visit_lines")
+    ids = sorted(r.line_id for r in lines.select("line_id").distinct().collect())
+    source = str(tmp_path / "src")
+    folders = [str(tmp_path / p) for p in ("sink", "pub", "ckpt")]
+    for lo, hi in [(0, len(ids) // 3), (len(ids) // 3, 2 * len(ids) // 3), (2 * len(ids) // 3, len(ids))]:
+        part = lines.where(F.col("line_id").between(ids[lo], ids[hi - 1]))
+        part.write.mode("append").parquet(source)
+        stream = streaming.line_stream(spark, source, lines.schema)
+        top = streaming.run_subject_top3(spark, stream, *folders)
+        seen = lines.where(F.col("line_id") <= ids[hi - 1])
+        want = visits.top_n_per_group(
+            visits.count_subject_teacher(visits.parse_visits(seen)), ["subject"], visits.by_counts_then("teacher"), 3
+        )
+        assert rows_of(top) == rows_of(want.select("subject", "teacher", "counts", "rank"))
