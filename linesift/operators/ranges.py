@@ -8,11 +8,13 @@ point lies in one bin, so a (point, range) pair is produced once.
 
 For disjoint ranges the bin table has at most ``#ranges + domain / 2**bits``
 rows, a bound that does not grow with the point table. ``prepare_ranges``
-measures it with one aggregate over the ranges before anything is exploded,
-widens the bins if a few very wide ranges would replicate too much, and marks
-the table for broadcast only when its measured size fits the budget; beyond
-it the join is a shuffle join that adaptive execution may still split when
-keys are skewed.
+runs one job over the ranges that counts the bin rows for every candidate
+width arithmetically (nothing is exploded yet), checks that the ranges are
+disjoint when asked, and measures how many ranges start in one bin. It widens
+the bins when a few very wide ranges would replicate too much, narrows them
+when narrow ranges crowd a bin, and marks the table for broadcast only when
+its measured size fits the budget; beyond it the join is a shuffle join that
+adaptive execution may still split when keys are skewed.
 """
 
 from __future__ import annotations
@@ -178,7 +180,8 @@ def range_lookup(
 ) -> DataFrame:
     """Label each point with its range's ``label``, or ``default`` when none contains it.
 
-    The ranges must be disjoint (see ``assert_disjoint``), so every point keeps exactly one row.
+    The ranges must be disjoint (prepare them with ``require_disjoint=True``),
+    so every point keeps exactly one row.
     """
     out = out or label
     joined = range_join(points, point, table, how="left")
@@ -186,14 +189,16 @@ def range_lookup(
     return joined.select(*keep, F.coalesce(F.col(label), F.lit(default)).alias(out))
 
 
-def overlapping_pairs(ranges: DataFrame, table: BinnedRanges, key: list[str], left: str = "a_", right: str = "b_") -> DataFrame:
+def overlapping_pairs(
+    ranges: DataFrame, table: BinnedRanges, key: list[str], left: str = "a_", right: str = "b_"
+) -> DataFrame:
     """Every unordered pair of ranges sharing at least one point, listed once.
 
     Two ranges overlap exactly when the later-starting one starts inside the
     other, so the pairs are a range join of range starts against the binned
     ranges: no pair inside a bin is formed unless it overlaps. ``key`` orders a
-    pair; the member sorting first is ``left``. ``ranges`` must be the table
-    ``table`` was prepared from.
+    pair; the member sorting first is ``left``. ``ranges`` must be the
+    deduplicated table ``table`` was prepared from.
     """
     s, e = table.start, table.end
     starts = ranges.where(F.col(s) <= F.col(e)).select(*[F.col(c).alias(right + c) for c in key])
