@@ -29,9 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     has at least one split per core and is left untouched: no shuffle is
     added where the scan is parallel.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote session exposes neither; leave the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, df.columns[0])
 

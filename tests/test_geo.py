@@ -56,6 +56,8 @@ def test_ip_fold(spark):
     assert got == [16777472, 66051, 16909056, 16909060, 4294967295, None, None, None, None, None, None]
 
 
+# Made-up rule lines and addresses for the test, with a header, a duplicate,
+# a backwards range, a short line and an empty line.
 RULE_LINES = [
     "start|end|start_num|end_num|a|b|province",
     "1.0.1.0|1.0.3.255|16777472|16778239|x|x|North",

@@ -40,6 +40,7 @@ def test_scored_order_ranks_every_row(spark, sf_dir):
 
 
 def test_word_split_rules(spark):
+    # Made-up text lines for the test.
     lines = spark.createDataFrame(
         [(1, "a b a"), (2, "a  b "), (3, " c"), (4, ""), (5, "  "), (6, "x\ty")], "line_id bigint, value string"
     )
@@ -64,6 +65,7 @@ def test_word_count_export_round_trip(spark, sf_dir, tmp_path):
 
 
 def test_score_parsing_rejects_bad_numbers(spark):
+    # Made-up score lines for the test, most of them malformed on purpose.
     lines = spark.createDataFrame(
         [(1, "ann 30 99"), (2, "bo 29.5 10"), (3, "cy NaN 1"), (4, "di  20 5"), (5, "ed 20"), (6, "fy 20 5 extra"),
          (7, "gu +20 -5 "), (8, "hu 20 99999999999")],

@@ -36,6 +36,7 @@ def _lines(spark, values):
 
 
 def test_parse_edge_cases(spark):
+    # Made-up visit lines for the test, including malformed ones.
     lines = _lines(
         spark,
         [
@@ -64,6 +65,7 @@ def test_parse_edge_cases(spark):
 
 
 def test_top3_cuts_ties_by_teacher(spark, tmp_path):
+    # Made-up visits for the test: ties at the top-three cut and a teacher in two subjects.
     rows = (
         ["http://bigdata.e.test/ann"] * 4
         + ["http://bigdata.e.test/bo"] * 3
