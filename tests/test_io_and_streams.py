@@ -87,14 +87,14 @@ def test_stream_resumes_without_loss_or_double_count(spark, sf_dir, tmp_path):
     lines.where(F.col("line_id") < cut).write.parquet(source)
 
     stream = streaming.line_stream(spark, source, lines.schema)
-    streaming.run_update_counts(streaming.word_counts(stream), sink, ckpt)
+    streaming.run_update_counts(streaming.word_counts(stream), sink, ckpt, keys=["token"], compact_every=1)
     half = dict(streaming.current_counts(spark, sink, ["token"]).collect())
     assert half == dict(words.count_tokens(lines.where(F.col("line_id") < cut)).collect())
 
     # Stop, more lines arrive, restart on the same checkpoint.
     lines.where(F.col("line_id") >= cut).write.mode("append").parquet(source)
     stream = streaming.line_stream(spark, source, lines.schema)
-    streaming.run_update_counts(streaming.word_counts(stream), sink, ckpt)
+    streaming.run_update_counts(streaming.word_counts(stream), sink, ckpt, keys=["token"], compact_every=1)
     total = dict(streaming.current_counts(spark, sink, ["token"]).collect())
     assert total == dict(words.count_tokens(lines).collect())
 
