@@ -129,3 +129,17 @@ def test_event_time_rejects_bad_stamps(spark):
     )
     got = [r[0] for r in df.select(traffic.event_time(F.col("s")).cast("string")).collect()]
     assert got == ["2026-03-02 00:00:29", None, None, None, None]
+
+
+def test_sql_function_handles_null_and_empty_rules(spark):
+    rules = spark.createDataFrame(
+        [(1, 10, 20, "A"), (2, 30, 30, "B")], "line_no bigint, start_num bigint, end_num bigint, province string"
+    )
+    geo.register_ip2province(spark, rules, name="ip2ProvinceTest")
+    got = [r[0] for r in spark.sql(
+        "SELECT ip2ProvinceTest(x) FROM VALUES (CAST(NULL AS BIGINT)), (9), (10), (20), (25), (30), (31) AS t(x)"
+    ).collect()]
+    assert got == [None, "未知", "A", "A", "未知", "B", "未知"]
+    geo.register_ip2province(spark, rules.limit(0), name="ip2ProvinceEmpty")
+    got = [r[0] for r in spark.sql("SELECT ip2ProvinceEmpty(x) FROM VALUES (CAST(NULL AS BIGINT)), (5) AS t(x)").collect()]
+    assert got == [None, "未知"]
