@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import ip_is_valid, ip_to_num, valid_ip_to_num
 from linesift.functions.numbers import digits_only
+from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field
 from linesift.operators.ranges import (
     BinnedRanges,
@@ -62,10 +63,10 @@ def _rule_ok(value: Column) -> Column:
     )
 
 
-def parse_rules(lines: DataFrame) -> DataFrame:
-    """Rule lines as ``line_no, start_num, end_num, province``; malformed lines skipped."""
+def parse_rules(lines: DataFrame, on_error: str = "skip") -> DataFrame:
+    """Rule lines as ``line_no, start_num, end_num, province``; malformed lines skipped (or fail the job)."""
     v = F.col("value")
-    return lines.where(_rule_ok(v)).select(
+    return keep_parsed(lines, _rule_ok(v), on_error, "rule line").select(
         "line_no",
         nth_field(v, "|", 2).cast("long").alias("start_num"),
         nth_field(v, "|", 3).cast("long").alias("end_num"),
@@ -103,13 +104,16 @@ def malformed_access(lines: DataFrame) -> DataFrame:
     return lines.where(~F.coalesce(_usable(F.col("value")), F.lit(False))).select("line_id", "value")
 
 
-def parse_hits(lines: DataFrame, with_host: bool = False) -> DataFrame:
-    """One row per line with a usable address: ``line_id, ip_num`` (and ``host``, field 2)."""
+def parse_hits(lines: DataFrame, with_host: bool = False, on_error: str = "skip") -> DataFrame:
+    """One row per line with a usable address: ``line_id, ip_num`` (and ``host``, field 2).
+
+    Lines without one are skipped, or fail the job with ``on_error='fail'``.
+    """
     v = F.col("value")
     cols = [F.col("line_id"), valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num")]
     if with_host:
         cols.append(F.when(has_fields(v, "|", 3), nth_field(v, "|", 2)).alias("host"))
-    return lines.where(_usable(v)).select(*cols)
+    return keep_parsed(lines, _usable(v), on_error, "access line").select(*cols)
 
 
 # ---------------------------------------------------------------- inputs

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.numbers import parse_integer
+from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field
 from linesift.operators.ranking import top_k, with_global_rank
 from linesift.sources.tables import read_table
@@ -21,16 +22,15 @@ def score_order() -> list:
     return [F.desc("fv"), F.asc("age"), F.asc("name")]
 
 
-def parse_scores(lines: DataFrame) -> DataFrame:
-    """``line_id, name, age, fv`` for lines whose age and score parse."""
+def parse_scores(lines: DataFrame, on_error: str = "skip") -> DataFrame:
+    """``line_id, name, age, fv`` for lines whose age and score parse; others skipped (or fail the job)."""
     v = F.col("value")
-    parsed = lines.where(has_fields(v, " ", 3)).select(
-        "line_id",
-        nth_field(v, " ", 0).alias("name"),
-        parse_integer(nth_field(v, " ", 1), "int").alias("age"),
-        parse_integer(nth_field(v, " ", 2), "int").alias("fv"),
+    age = parse_integer(nth_field(v, " ", 1), "int")
+    fv = parse_integer(nth_field(v, " ", 2), "int")
+    ok = has_fields(v, " ", 3) & age.isNotNull() & fv.isNotNull()
+    return keep_parsed(lines, ok, on_error, "score line").select(
+        "line_id", nth_field(v, " ", 0).alias("name"), age.alias("age"), fv.alias("fv")
     )
-    return parsed.where(F.col("age").isNotNull() & F.col("fv").isNotNull())
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.numbers import parse_integer
+from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field
 from linesift.sources.tables import read_table, table_path
 
 
-def parse_users(lines: DataFrame) -> DataFrame:
-    """``line_id, id, name, enation`` for lines with 3+ fields and an integer id."""
+def parse_users(lines: DataFrame, on_error: str = "skip") -> DataFrame:
+    """``line_id, id, name, enation`` for lines with 3+ fields and an integer id; others skipped (or fail)."""
     v = F.col("value")
-    parsed = lines.where(has_fields(v, ",", 3)).select(
-        "line_id",
-        parse_integer(nth_field(v, ",", 0), "long").alias("id"),
-        nth_field(v, ",", 1).alias("name"),
-        nth_field(v, ",", 2).alias("enation"),
+    uid = parse_integer(nth_field(v, ",", 0), "long")
+    return keep_parsed(lines, has_fields(v, ",", 3) & uid.isNotNull(), on_error, "user line").select(
+        "line_id", uid.alias("id"), nth_field(v, ",", 1).alias("name"), nth_field(v, ",", 2).alias("enation")
     )
-    return parsed.where(F.col("id").isNotNull())
 
 
 def parse_nations(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field, split_fields
 from linesift.operators.ranking import top_k, top_n_per_group, with_global_rank
 from linesift.sources.tables import read_table
@@ -29,10 +30,10 @@ def by_counts_then(key: str) -> list:
 LISTED_SUBJECTS = ("javaee", "php", "bigdata")
 
 
-def parse_visits(lines: DataFrame) -> DataFrame:
-    """Parsed visits: ``line_id, scheme, subject, teacher``; short lines are skipped."""
+def parse_visits(lines: DataFrame, on_error: str = "skip") -> DataFrame:
+    """Parsed visits: ``line_id, scheme, subject, teacher``; short lines are skipped (or fail the job)."""
     v = F.col("value")
-    return lines.where(has_fields(v, "/", 4)).select(
+    return keep_parsed(lines, has_fields(v, "/", 4), on_error, "visit line").select(
         "line_id",
         nth_field(v, "/", 0).alias("scheme"),
         F.substring_index(nth_field(v, "/", 2), ".", 1).alias("subject"),

@@ -108,3 +108,13 @@ def test_heavy_teachers_are_the_exact_heavy_set(spark, sf_dir):
     total = counts.agg(F.sum("counts")).first()[0]
     exact = {r.teacher: r.counts for r in counts.where(F.col("counts") >= 0.01 * total).collect()}
     assert got == exact
+
+
+def test_strict_parsing_fails_on_a_malformed_line(spark):
+    # Made-up visit lines for the test; the second one is malformed.
+    lines = _lines(spark, ["http://bigdata.e.test/ann", "http://go.e.test/"])
+    assert visits.parse_visits(lines).count() == 1
+    with pytest.raises(Exception):
+        visits.parse_visits(lines, on_error="fail").count()
+    with pytest.raises(ValueError):
+        visits.parse_visits(lines, on_error="ignore")
