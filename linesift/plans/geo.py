@@ -55,6 +55,11 @@ def _by_counts_then(key: str) -> list[Column]:
 # ---------------------------------------------------------------- parsing
 
 
+def _ids(lines: DataFrame, name: str) -> list[Column]:
+    """The ingest id column when the lines carry one; plain text lines have none."""
+    return [F.col(name)] if name in lines.columns else []
+
+
 def _rule_ok(value: Column) -> Column:
     return (
         has_fields(value, "|", 7)
@@ -67,7 +72,7 @@ def parse_rules(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     """Rule lines as ``line_no, start_num, end_num, province``; malformed lines skipped (or fail the job)."""
     v = F.col("value")
     return keep_parsed(lines, _rule_ok(v), on_error, "rule line").select(
-        "line_no",
+        *_ids(lines, "line_no"),
         nth_field(v, "|", 2).cast("long").alias("start_num"),
         nth_field(v, "|", 3).cast("long").alias("end_num"),
         nth_field(v, "|", 6).alias("province"),
@@ -110,7 +115,7 @@ def parse_hits(lines: DataFrame, with_host: bool = False, on_error: str = "skip"
     Lines without one are skipped, or fail the job with ``on_error='fail'``.
     """
     v = F.col("value")
-    cols = [F.col("line_id"), valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num")]
+    cols = [*_ids(lines, "line_id"), valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num")]
     if with_host:
         cols.append(F.when(has_fields(v, "|", 3), nth_field(v, "|", 2)).alias("host"))
     return keep_parsed(lines, _usable(v), on_error, "access line").select(*cols)

@@ -143,3 +143,19 @@ def test_sql_function_handles_null_and_empty_rules(spark):
     geo.register_ip2province(spark, rules.limit(0), name="ip2ProvinceEmpty")
     got = [r[0] for r in spark.sql("SELECT ip2ProvinceEmpty(x) FROM VALUES (CAST(NULL AS BIGINT)), (5) AS t(x)").collect()]
     assert got == [None, "未知"]
+
+
+def test_reports_from_text_folders(spark, tmp_path):
+    import uuid
+
+    folder = str(tmp_path)
+    _write(spark, folder, RULE_LINES, HIT_IPS)
+    rules_txt, log_txt = f"{folder}/rules_txt", f"{folder}/log_txt"
+    spark.read.parquet(f"{folder}/rule_lines.parquet").select("value").write.text(rules_txt)
+    spark.read.parquet(f"{folder}/access_lines.parquet").select("value").write.text(log_txt)
+    weighted = dict(geo.weighted_hits(rules_txt, log_txt, spark).collect())
+    assert weighted == {"North": 9, "East": 3, "南": 3, "unknow": 9}
+    url, props = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    report = dict(geo.geo_report_to_jdbc(spark, rules_txt, log_txt, url, props).collect())
+    assert report == {"North": 3, "East": 1, "南": 1, "未知": 3}
+    assert dict(spark.read.jdbc(url, "access_log", properties=props).collect()) == report
