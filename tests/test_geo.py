@@ -31,6 +31,8 @@ CASES = [
     ("rule_addresses_per_province", geo.rule_addresses_per_province, geo.RULE_ADDRESSES_PER_PROVINCE_SQL),
     ("hits_per_hour", traffic.hits_per_hour, traffic.HITS_PER_HOUR_SQL),
     ("province_hits_per_day", traffic.province_hits_per_day, traffic.PROVINCE_HITS_PER_DAY_SQL),
+    ("late_access_lines_per_day", traffic.late_access_lines_per_day, traffic.LATE_ACCESS_LINES_PER_DAY_SQL),
+    ("province_host_hits", traffic.province_host_hits, traffic.PROVINCE_HOST_HITS_SQL),
 ]
 
 
