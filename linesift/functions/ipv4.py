@@ -24,8 +24,8 @@ def ip_is_valid(ip: Column) -> Column:
     return F.coalesce(ip.rlike(_VALID), F.lit(False))
 
 
-def ip_to_num(ip: Column) -> Column:
-    """Fold a valid address into a BIGINT; NULL when the address is not valid.
+def _fold(ip: Column) -> Column:
+    """The fold of a valid address; meaningless (possibly NULL) for an invalid one.
 
     Shifts distribute over OR, so the fold of k parts is
     ``p0 << 8(k-1) | ... | p(k-1)``. Part ``i`` is read straight from the text
@@ -41,8 +41,12 @@ def ip_to_num(ip: Column) -> Column:
             acc = acc.bitwiseOR(parts[i] if i == k - 1 else F.shiftleft(parts[i], 8 * (k - 1 - i)))
         return acc
 
-    value = F.when(dots == 0, fold(1)).when(dots == 1, fold(2)).when(dots == 2, fold(3)).otherwise(fold(4))
-    return F.when(ip_is_valid(ip), value)
+    return F.when(dots == 0, fold(1)).when(dots == 1, fold(2)).when(dots == 2, fold(3)).otherwise(fold(4))
+
+
+def ip_to_num(ip: Column) -> Column:
+    """Fold an address into a BIGINT; NULL when the address is not valid."""
+    return F.when(ip_is_valid(ip), _fold(ip))
 
 
 def valid_ip_to_num(ip: Column) -> Column:
@@ -52,14 +56,4 @@ def valid_ip_to_num(ip: Column) -> Column:
     Catalyst drop the NOT NULL filters it would otherwise infer for join and
     grouping keys, which would repeat the whole parse inside the scan filter.
     """
-    text = F.rtrim(ip, F.lit("."))
-    dots = F.length(text) - F.length(F.translate(text, ".", ""))
-    parts = [F.substring_index(F.substring_index(text, ".", i + 1), ".", -1).cast("long") for i in range(4)]
-    by_count = []
-    for k in range(1, 5):
-        acc = parts[0] if k == 1 else F.shiftleft(parts[0], 8 * (k - 1))
-        for i in range(1, k):
-            acc = acc.bitwiseOR(parts[i] if i == k - 1 else F.shiftleft(parts[i], 8 * (k - 1 - i)))
-        by_count.append(acc)
-    value = F.when(dots == 0, by_count[0]).when(dots == 1, by_count[1]).when(dots == 2, by_count[2]).otherwise(by_count[3])
-    return F.coalesce(value, F.lit(-1).cast("long"))
+    return F.coalesce(_fold(ip), F.lit(-1).cast("long"))

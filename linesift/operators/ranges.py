@@ -95,7 +95,8 @@ def prepare_ranges(
     strings = [c for c, t in usable.dtypes if t == "string"]
     payload = sum((F.coalesce(F.length(F.col(c)), F.lit(0)) for c in strings), F.lit(0))
     tie_break = [F.col(c) for c in (order or [])]
-    coarse = usable.withColumn("_cbin", F.explode(F.sequence(F.shiftright(s, COARSE_BITS), F.shiftright(e, COARSE_BITS))))
+    coarse_bins = F.sequence(F.shiftright(s, COARSE_BITS), F.shiftright(e, COARSE_BITS))
+    coarse = usable.withColumn("_cbin", F.explode(coarse_bins))
     w = Window.partitionBy("_cbin").orderBy(F.col(start), F.col(end), *tie_break)
     clash = F.col(start) <= F.lag(F.col(end)).over(w)
     if dedupe:

@@ -72,7 +72,8 @@ def with_global_rank(
     for pid in range(n_parts):
         offsets.append(running)
         running += sizes.get(pid, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]), F.col("_pid") + 1)
+    literals = [F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]
+    offset = F.element_at(F.array(*literals), F.col("_pid") + 1)
     within = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     positioned = laid.withColumn("_pos", offset + within + 1)
 

@@ -33,7 +33,10 @@ def timed_hits(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where(usable)
-        .select(valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num"), event_time(nth_field(v, "|", 0)).alias("event_at"))
+        .select(
+            valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num"),
+            event_time(nth_field(v, "|", 0)).alias("event_at"),
+        )
         .where(F.col("event_at").isNotNull())
     )
 

@@ -6,8 +6,8 @@ field 2 up to its first dot is the subject and field 3, exactly as written,
 is the teacher. Lines with fewer than four fields are quarantined.
 
 Counting jobs aggregate partially on the map side, so a hot teacher or
-subject is combined before the shuffle; ranked outputs use the distributed
-ranking operators instead of single-partition windows.
+subject is combined before the shuffle; rankings of teachers and tokens use
+the distributed ranking operators instead of single-partition windows.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from linesift.operators.ranking import top_k, top_n_per_group, with_global_rank
 from linesift.sources.tables import read_table
 
 
-
 def by_counts_then(key: str) -> list:
     """Most counted first, ties broken by ``key`` ascending (code point order)."""
     return [F.desc("counts"), F.asc(key)]
 
+
 # Subjects of the fixed-list report, in the order given; N is the list's length.
 LISTED_SUBJECTS = ("javaee", "php", "bigdata")
 
@@ -47,10 +47,12 @@ def malformed_visits(lines: DataFrame) -> DataFrame:
 
 
 def count_subject_teacher(visits: DataFrame) -> DataFrame:
+    """``subject, teacher, counts`` over parsed visits."""
     return visits.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("counts"))
 
 
 def count_teacher(visits: DataFrame) -> DataFrame:
+    """``teacher, counts`` over parsed visits, all subjects together."""
     return visits.groupBy("teacher").agg(F.count(F.lit(1)).alias("counts"))
 
 
