@@ -19,8 +19,9 @@ adaptive execution may still split when keys are skewed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,22 +41,42 @@ class OverlappingRangesError(ValueError):
 
 
 @dataclass(frozen=True)
-class BinnedRanges:
-    """Ranges cut into bins, ready to be joined with points."""
+class BinPart:
+    """Ranges of one width class cut into ``2**bits`` bins, ready to be joined with points."""
 
     bins: DataFrame
     bits: int
     rows: int
-    ranges: int
     broadcast: bool
-    start: str
-    end: str
 
     def side(self) -> DataFrame:
         """The bin table, hinted for broadcast when its measured size allows."""
         return F.broadcast(self.bins) if self.broadcast else self.bins
 
 
+@dataclass(frozen=True)
+class BinnedRanges:
+    """Ranges cut into bins: one part, or two width classes when one bin width cannot serve all ranges."""
+
+    parts: tuple[BinPart, ...]
+    ranges: int
+    start: str
+    end: str
+
+    @property
+    def rows(self) -> int:
+        return sum(p.rows for p in self.parts)
+
+    @property
+    def broadcast(self) -> bool:
+        return all(p.broadcast for p in self.parts)
+
+    def persisted(self) -> BinnedRanges:
+        """A copy whose bin tables are kept in memory (they are small: their size was measured)."""
+        kept = tuple(replace(p, bins=p.bins.persist(StorageLevel.MEMORY_AND_DISK)) for p in self.parts)
+        return replace(self, parts=kept)
+
+
 def prepare_ranges(
     ranges: DataFrame,
     start: str = "start_num",
@@ -67,6 +88,7 @@ def prepare_ranges(
     require_disjoint: bool = False,
     order: list[str] | None = None,
     dedupe: bool = False,
+    max_crowd: int = MAX_CROWD,
 ) -> BinnedRanges:
     """Cut ``ranges`` into bins over ``domain``; ranges outside it or with start > end are dropped.
 
@@ -86,6 +108,12 @@ def prepare_ranges(
     its first coarse bin. Any two overlapping ranges share a coarse bin, and
     within a bin some pair of neighbours overlaps whenever any pair does, so
     the check is exact without a single-partition window.
+
+    When neither a wider nor a narrower single width works - very wide ranges
+    forbid narrow bins, crowded narrow ranges forbid wide ones - the ranges
+    are split by width: narrow ones go to fine bins chosen so that at most
+    ``max_crowd`` start in one bin, the rest keep the wide bins. Joins then
+    probe both parts; each part is still an equi-join.
     """
     lo, hi = domain
     s = F.greatest(F.col(start), F.lit(lo))
@@ -130,50 +158,116 @@ def prepare_ranges(
         raise OverlappingRangesError("ranges overlap; a one-label lookup would be ambiguous")
 
     n = int(stats["n"])
-    if bits is None:
-        budget = replication_budget if replication_budget is not None else 8 * n + (1 << 20)
-        fitting = [b for b in _CANDIDATE_BITS if b >= DEFAULT_BITS and stats[f"b{b}"] <= budget]
-        bits = fitting[0] if fitting else _CANDIDATE_BITS[-1]
-        # Many narrow ranges starting in one bin would give every point there
-        # many candidates; go narrower while the replication budget allows.
-        # The crowd at the default width comes with the measuring job; a
-        # narrower width is measured only when it is needed.
-        crowd = int(stats[f"crowd{bits}"]) if bits in _CROWD_BITS else 0
-        while bits > _CANDIDATE_BITS[0] and crowd > MAX_CROWD:
-            narrower = _CANDIDATE_BITS[_CANDIDATE_BITS.index(bits) - 1]
-            if stats[f"b{narrower}"] > budget:
-                break
-            bits = narrower
-            per_bin = usable.groupBy(F.shiftright(F.col(start), bits)).agg(F.count(F.lit(1)).alias("_c"))
-            crowd = int(per_bin.agg(F.coalesce(F.max("_c"), F.lit(0))).first()[0])
-    if bits in _CANDIDATE_BITS:
-        rows = int(stats[f"b{bits}"])
-    else:
-        rows = int(usable.select(F.sum(F.shiftright(e, bits) - F.shiftright(s, bits) + 1)).first()[0] or 0)
-
-    est_bytes = rows * (_ROW_OVERHEAD_BYTES + float(stats["payload"]))
+    payload_bytes = float(stats["payload"])
     distinct = usable.dropDuplicates([start, end, *(order or [])]) if dedupe else usable
-    bins = distinct.withColumn("_bin", F.explode(F.sequence(F.shiftright(s, bits), F.shiftright(e, bits))))
-    return BinnedRanges(bins, bits, rows, n, est_bytes <= max_broadcast_bytes, start, end)
 
+    def part(rows_df: DataFrame, b: int, rows: int) -> BinPart:
+        bins = rows_df.withColumn("_bin", F.explode(F.sequence(F.shiftright(s, b), F.shiftright(e, b))))
+        return BinPart(bins, b, rows, rows * (_ROW_OVERHEAD_BYTES + payload_bytes) <= max_broadcast_bytes)
+
+    def bin_rows(b: int) -> int:
+        if b in _CANDIDATE_BITS:
+            return int(stats[f"b{b}"])
+        return int(usable.select(F.sum(F.shiftright(e, b) - F.shiftright(s, b) + 1)).first()[0] or 0)
+
+    if bits is not None:
+        return BinnedRanges((part(distinct, bits, bin_rows(bits)),), n, start, end)
+
+    budget = replication_budget if replication_budget is not None else 8 * n + (1 << 20)
+    fitting = [b for b in _CANDIDATE_BITS if b >= DEFAULT_BITS and stats[f"b{b}"] <= budget]
+    bits = fitting[0] if fitting else _CANDIDATE_BITS[-1]
+    # Many narrow ranges starting in one bin would give every point there
+    # many candidates; go narrower while the replication budget allows.
+    # The crowd at the default width comes with the measuring job; a
+    # narrower width is measured only when it is needed.
+    crowd = int(stats[f"crowd{bits}"]) if bits in _CROWD_BITS else _crowd(usable, start, bits)
+    while bits > _CANDIDATE_BITS[0] and crowd > max_crowd:
+        narrower = _CANDIDATE_BITS[_CANDIDATE_BITS.index(bits) - 1]
+        if stats[f"b{narrower}"] > budget:
+            break
+        bits = narrower
+        crowd = _crowd(usable, start, bits)
+    if crowd <= max_crowd or bits == _CANDIDATE_BITS[0]:
+        return BinnedRanges((part(distinct, bits, bin_rows(bits)),), n, start, end)
+
+    fine, narrow_rows = _fine_width(usable, s, e, start, bits, max_crowd)
+    narrow = (e - s) < F.lit(1 << (fine + _NARROW_SPAN_BITS))
+    wide_rows = max(bin_rows(bits) - narrow_rows, 0)
+    parts = (part(distinct.where(narrow), fine, narrow_rows), part(distinct.where(~narrow), bits, wide_rows))
+    return BinnedRanges(parts, n, start, end)
+
+
+_NARROW_SPAN_BITS = 3
+
+
+def _crowd(usable: DataFrame, start: str, bits: int) -> int:
+    """Most ranges starting in one ``2**bits`` bin."""
+    per_bin = usable.groupBy(F.shiftright(F.col(start), bits)).agg(F.count(F.lit(1)).alias("_c"))
+    return int(per_bin.agg(F.coalesce(F.max("_c"), F.lit(0))).first()[0])
+
+
+def _fine_width(usable: DataFrame, s: Column, e: Column, start: str, wide_bits: int, max_crowd: int) -> tuple[int, int]:
+    """The widest bin width below ``wide_bits`` at which the narrow ranges are not crowded.
+
+    A range is narrow at width ``f`` when it spans less than
+    ``2**(f + _NARROW_SPAN_BITS)`` addresses (so at most a few fine bins).
+    One job measures, for every candidate ``f``, the crowd and bin rows of
+    the ranges narrow at ``f``. Returns ``(f, bin rows of the narrow part)``.
+    """
+    candidates = [b for b in _CANDIDATE_BITS if b < wide_bits]
+    fb = F.col("_f")
+
+    def shr(value: Column) -> Column:
+        return F.call_function("shiftright", value, fb)
 
-def _match(points: DataFrame, point: str, table: BinnedRanges) -> tuple[DataFrame, DataFrame, Column]:
-    p = points.withColumn("_pbin", F.shiftright(F.col(point), table.bits))
-    r = table.side()
+    span_limit = F.call_function("shiftleft", F.lit(1).cast("long"), fb + _NARROW_SPAN_BITS)
+    tagged = usable.withColumn("_f", F.explode(F.array(*[F.lit(b) for b in candidates]))).where((e - s) < span_limit)
+    per_bin = tagged.groupBy(fb, shr(F.col(start)).alias("_sb")).agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(shr(e) - shr(s) + 1).alias("_r")
+    )
+    measured = {r["_f"]: (int(r["crowd"]), int(r["rows"])) for r in per_bin.groupBy("_f").agg(
+        F.max("_c").alias("crowd"), F.sum("_r").alias("rows")
+    ).collect()}
+    for f in sorted(candidates, reverse=True):
+        crowd, rows = measured.get(f, (0, 0))
+        if crowd <= max_crowd:
+            return f, rows
+    f = candidates[0]
+    return f, measured.get(f, (0, 0))[1]
+
+
+def _match(points: DataFrame, point: str, part: BinPart, table: BinnedRanges) -> tuple[DataFrame, DataFrame, Column]:
+    p = points.withColumn("_pbin", F.shiftright(F.col(point), part.bits))
+    r = part.side()
     cond = (p["_pbin"] == r["_bin"]) & (p[point] >= r[table.start]) & (p[point] <= r[table.end])
     return p, r, cond
 
 
 def range_join(points: DataFrame, point: str, table: BinnedRanges, how: str = "inner") -> DataFrame:
-    """Pair each point with every range containing it (``how='left'`` keeps unmatched points)."""
-    p, r, cond = _match(points, point, table)
-    return p.join(r, cond, how).drop("_pbin", "_bin")
+    """Pair each point with every range containing it (``how='left'`` keeps unmatched points).
+
+    With two parts the inner pairs of each part are unioned; a left join
+    needs disjoint ranges then and goes through ``range_lookup``.
+    """
+    if len(table.parts) == 1:
+        p, r, cond = _match(points, point, table.parts[0], table)
+        return p.join(r, cond, how).drop("_pbin", "_bin")
+    if how != "inner":
+        raise ValueError("a range table in two parts supports inner joins; use range_lookup for labels")
+    joined = None
+    for part in table.parts:
+        p, r, cond = _match(points, point, part, table)
+        one = p.join(r, cond, "inner").drop("_pbin", "_bin")
+        joined = one if joined is None else joined.unionByName(one)
+    return joined
 
 
 def range_anti_join(points: DataFrame, point: str, table: BinnedRanges) -> DataFrame:
     """Points that no range contains."""
-    p, r, cond = _match(points, point, table)
-    return p.join(r, cond, "left_anti").drop("_pbin")
+    for part in table.parts:
+        p, r, cond = _match(points, point, part, table)
+        points = p.join(r, cond, "left_anti").drop("_pbin")
+    return points
 
 
 def range_lookup(
@@ -182,12 +276,27 @@ def range_lookup(
     """Label each point with its range's ``label``, or ``default`` when none contains it.
 
     The ranges must be disjoint (prepare them with ``require_disjoint=True``),
-    so every point keeps exactly one row.
+    so every point keeps exactly one row. With two parts, the point meets
+    each part in turn and keeps the label it found.
     """
     out = out or label
-    joined = range_join(points, point, table, how="left")
-    keep = [c for c in points.columns]
-    return joined.select(*keep, F.coalesce(F.col(label), F.lit(default)).alias(out))
+    keep = list(points.columns)
+    if len(table.parts) == 1:
+        joined = range_join(points, point, table, how="left")
+        return joined.select(*keep, F.coalesce(F.col(label), F.lit(default)).alias(out))
+    current = points
+    for i, part in enumerate(table.parts):
+        p = current.withColumn("_pbin", F.shiftright(F.col(point), part.bits))
+        r = part.side().select(
+            F.col("_bin").alias(f"_b{i}"),
+            F.col(table.start).alias(f"_s{i}"),
+            F.col(table.end).alias(f"_e{i}"),
+            F.col(label).alias(f"_l{i}"),
+        )
+        cond = (p["_pbin"] == r[f"_b{i}"]) & (p[point] >= r[f"_s{i}"]) & (p[point] <= r[f"_e{i}"])
+        current = p.join(r, cond, "left").drop("_pbin", f"_b{i}", f"_s{i}", f"_e{i}")
+    labels = [F.col(f"_l{i}") for i in range(len(table.parts))]
+    return current.select(*keep, F.coalesce(*labels, F.lit(default)).alias(out))
 
 
 def overlapping_pairs(
@@ -204,15 +313,19 @@ def overlapping_pairs(
     s, e = table.start, table.end
     starts = ranges.where(F.col(s) <= F.col(e)).select(*[F.col(c).alias(right + c) for c in key])
     probe = starts.withColumn("_point", F.col(right + s))
-    a = table.side().select(*[F.col(c).alias(left + c) for c in key], "_bin")
-    p = probe.withColumn("_pbin", F.shiftright(F.col("_point"), table.bits))
     a_key = F.struct(*[F.col(left + c) for c in key])
     b_key = F.struct(*[F.col(right + c) for c in key])
-    cond = (
-        (p["_pbin"] == a["_bin"])
-        & (F.col(left + s) <= F.col("_point"))
-        & (F.col("_point") <= F.col(left + e))
-        & ((F.col(left + s) < F.col(right + s)) | (a_key < b_key))
-    )
     cols = [F.col(left + c) for c in key] + [F.col(right + c) for c in key]
-    return p.join(a, cond, "inner").select(*cols)
+    pairs = None
+    for part in table.parts:
+        a = part.side().select(*[F.col(c).alias(left + c) for c in key], "_bin")
+        p = probe.withColumn("_pbin", F.shiftright(F.col("_point"), part.bits))
+        cond = (
+            (p["_pbin"] == a["_bin"])
+            & (F.col(left + s) <= F.col("_point"))
+            & (F.col("_point") <= F.col(left + e))
+            & ((F.col(left + s) < F.col(right + s)) | (a_key < b_key))
+        )
+        one = p.join(a, cond, "inner").select(*cols)
+        pairs = one if pairs is None else pairs.unionByName(one)
+    return pairs

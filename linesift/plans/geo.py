@@ -227,19 +227,25 @@ def province_hits_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     join rather than a nested loop.
     """
     table = rule_table(parse_rules(_rule_lines(spark, data_dir)), disjoint=False)
-    table.bins.createOrReplaceTempView("v_rule_bins")
     parse_hits(_access_lines(spark, data_dir)).createOrReplaceTempView("v_hits")
-    hint = "/*+ BROADCAST(r) */" if table.broadcast else ""
+    matches = []
+    for i, part in enumerate(table.parts):
+        part.bins.createOrReplaceTempView(f"v_rule_bins_{i}")
+        hint = f"/*+ BROADCAST(r{i}) */" if part.broadcast else ""
+        matches.append(
+            f"""SELECT {hint} r{i}.province
+                FROM v_hits h JOIN v_rule_bins_{i} r{i}
+                  ON shiftright(h.ip_num, {part.bits}) = r{i}._bin
+                 AND h.ip_num BETWEEN r{i}.start_num AND r{i}.end_num"""
+        )
     return spark.sql(
         f"""
         SELECT province, counts,
                CAST(row_number() OVER (ORDER BY counts DESC, province) AS INT) AS rank
         FROM (
-          SELECT {hint} r.province, count(*) AS counts
-          FROM v_hits h JOIN v_rule_bins r
-            ON shiftright(h.ip_num, {table.bits}) = r._bin
-           AND h.ip_num BETWEEN r.start_num AND r.end_num
-          GROUP BY r.province
+          SELECT province, count(*) AS counts
+          FROM ({" UNION ALL ".join(matches)})
+          GROUP BY province
         )
         """
     )

@@ -83,3 +83,42 @@ def test_geo_plans_have_no_nested_loop_or_python(spark, sf_dir):
 def test_scans_read_only_needed_columns(spark, sf_dir):
     plan = _plan(geo.province_hits_top20(spark, sf_dir))
     assert "received_at" not in plan
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    wide=st.lists(st.tuples(st.integers(0, 40), st.integers(1, 3)), min_size=1, max_size=4),
+    narrow=st.lists(st.integers(0, 4000), min_size=3, max_size=20),
+    points=points_st,
+)
+def test_split_width_classes_match_brute_force(spark, wide, narrow, points):
+    # Made-up ranges: a few very wide ones far apart and a crowd of one-address ones.
+    ranges = {(w * 100_000_000, w * 100_000_000 + span * 70_000_000, "w") for w, span in wide}
+    ranges |= {(5_000_000_000 + x, 5_000_000_000 + x, "n") for x in narrow}
+    r = spark.createDataFrame(sorted(ranges), "start_num bigint, end_num bigint, province string")
+    pts = list(points) + [5_000_000_000 + x for x in narrow[:3]] + [w * 100_000_000 + 5 for w, _ in wide]
+    p = spark.createDataFrame([(i, x) for i, x in enumerate(pts)], "line_id bigint, ip_num bigint")
+    table = prepare_ranges(r, replication_budget=200, max_crowd=1)
+    want = sorted((i, s, e, lab) for i, x in enumerate(pts) for s, e, lab in ranges if s <= x <= e)
+    got = sorted(tuple(x) for x in range_join(p, "ip_num", table).select("line_id", "start_num", "end_num", "province").collect())
+    assert got == want
+    brute_pairs = sorted(
+        (*a, *b) for a in sorted(ranges) for b in sorted(ranges) if a < b and a[0] <= b[1] and b[0] <= a[1]
+    )
+    assert sorted(tuple(x) for x in overlapping_pairs(r, table, ["start_num", "end_num", "province"]).collect()) == brute_pairs
+    if not brute_pairs:
+        labelled = {row.line_id: row.province for row in range_lookup(p, "ip_num", table, "province", "miss").collect()}
+        assert len(labelled) == len(pts)
+        for i, x in enumerate(pts):
+            hit = [lab for s, e, lab in ranges if s <= x <= e]
+            assert labelled[i] == (hit[0] if hit else "miss")
+
+
+def test_crowded_narrow_rules_with_wide_rules_split_in_two(spark):
+    # Made-up rules: two very wide ranges and 500 one-address ranges packed together.
+    rows = [(0, 3_000_000_000, "wide"), (3_500_000_000, 16_000_000_000, "wide2")]
+    rows += [(3_100_000_000 + 3 * i, 3_100_000_000 + 3 * i, "n") for i in range(500)]
+    r = spark.createDataFrame(rows, "start_num bigint, end_num bigint, province string")
+    table = prepare_ranges(r, replication_budget=5000, require_disjoint=True)
+    assert len(table.parts) == 2
+    assert table.parts[0].bits < table.parts[1].bits
