@@ -155,6 +155,19 @@ def subject_teacher_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subject_teacher_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per (subject, teacher) and the teacher's share of the subject's visits.
+
+    Subject totals are an aggregate joined back on the subject (small, so
+    broadcast at runtime), not a window partitioned by subject, so a subject
+    holding most of the visits is not sorted in one task.
+    """
+    counts = count_subject_teacher(_visits(spark, data_dir))
+    totals = counts.groupBy(F.col("subject").alias("_subject")).agg(F.sum("counts").alias("_total"))
+    joined = counts.join(totals, counts["subject"].eqNullSafe(totals["_subject"]), "inner")
+    return joined.select("subject", "teacher", "counts", (F.col("counts") / F.col("_total")).alias("share"))
+
+
 def subject_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per subject through SQL over a view of the parsed log, most visited first.
 
@@ -277,6 +290,11 @@ SELECT * FROM ({SUBJECT_TEACHER_RANKING_SQL})
 WHERE subject IN ('javaee', 'php', 'bigdata') AND rank <= 3
 """
 
+SUBJECT_TEACHER_SHARE_SQL = f"""
+SELECT subject, teacher, counts, counts::DOUBLE / sum(counts) OVER (PARTITION BY subject) AS share
+FROM ({SUBJECT_TEACHER_COUNTS_SQL})
+"""
+
 SUBJECT_VISIT_COUNTS_SQL = f"""
 SELECT subject, counts, row_number() OVER (ORDER BY counts DESC, subject)::INTEGER AS rank
 FROM (SELECT subject, count(*)::BIGINT AS counts FROM ({VISITS_SQL}) GROUP BY subject)

@@ -23,6 +23,7 @@ CASES = [
     ("listed_subjects_top_teachers", visits.listed_subjects_top_teachers, visits.LISTED_SUBJECTS_TOP_TEACHERS_SQL),
     ("subject_visit_counts", visits.subject_visit_counts, visits.SUBJECT_VISIT_COUNTS_SQL),
     ("url_token_count", visits.url_token_count, visits.URL_TOKEN_COUNT_SQL),
+    ("subject_teacher_share", visits.subject_teacher_share, visits.SUBJECT_TEACHER_SHARE_SQL),
 ]
 
 
