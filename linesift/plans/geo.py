@@ -125,7 +125,7 @@ def parse_hits(lines: DataFrame, with_host: bool = False, on_error: str = "skip"
 
 
 def _rule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The rule file is a bounded reference table: read as is, without spreading.
+    # The rule file is a bounded lookup table: read as is, without spreading.
     return spark.read.parquet(table_path(data_dir, "rule_lines")).select("line_no", "value")
 
 
@@ -457,7 +457,7 @@ def geo_report_to_jdbc(
 
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# DuckDB SQL for the jobs above, over views named like the tables.
 RULES_SQL = r"""
 WITH s AS (
   SELECT line_no, value,

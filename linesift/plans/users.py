@@ -2,7 +2,7 @@
 
 Users are ``id,name,nation_code`` (id an integer); nations are
 ``nation_code,native_name``. Codes match exactly. The nation list is a small
-reference table: Spark broadcasts it by its measured size, and adaptive
+lookup table: Spark broadcasts it by its measured size, and adaptive
 execution falls back to a shuffle join with skew splitting if it ever grows.
 Counting per nation aggregates users before the join.
 """
@@ -40,7 +40,7 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nations(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The nation list is a small reference table: read as is, without spreading.
+    # The nation list is a small lookup table: read as is, without spreading.
     return parse_nations(spark.read.parquet(table_path(data_dir, "nation_lines")).select("value"))
 
 

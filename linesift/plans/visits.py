@@ -225,7 +225,7 @@ def approx_heavy_teachers(spark: SparkSession, data_dir: str, share: float = 0.0
 
 
 
-# Reference SQL (DuckDB) stating what the jobs above return, over views named
+# DuckDB SQL stating what the jobs above return, over views named
 # like the tables. Splitting mirrors split_fields: trailing delimiters are
 # trimmed, and a line made only of delimiters has no field.
 VISITS_SQL = """

@@ -1,4 +1,4 @@
-"""IP geolocation jobs against their reference SQL, plus hand-built rules and hits."""
+"""IP geolocation jobs against their DuckDB SQL, plus hand-built rules and hits."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, name, job, sql):
+def test_matches_duckdb_sql(spark, sf_dir, name, job, sql):
     assert rows_of(job(spark, sf_dir)) == sql_rows(duck(sf_dir), sql)
 
 

@@ -1,4 +1,4 @@
-"""Word, score, user and profile jobs against their reference SQL, plus edge cases."""
+"""Word, score, user and profile jobs against their DuckDB SQL, plus edge cases."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, name, job, sql):
+def test_matches_duckdb_sql(spark, sf_dir, name, job, sql):
     assert rows_of(job(spark, sf_dir)) == sql_rows(duck(sf_dir), sql)
 
 
