@@ -24,10 +24,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores.
 
     A small file written as one row group scans in a single task however many
-    cores there are. Parsing dominates these jobs, so such a scan is hashed
-    on its first column (an ingest id), or dealt round-robin for plain text,
-    before any work. A large input already has at least one split per core
-    and is left untouched: no shuffle is added where the scan is parallel.
+    cores there are. Parsing dominates these jobs, so such a scan is dealt
+    round-robin over the cores before any work; unlike hashing an id, this
+    stays even when one id or one line text repeats across many rows. A large
+    input already has at least one split per core and is left untouched: no
+    shuffle is added where the scan is parallel.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -36,10 +37,7 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     if splits >= cores:
         return df
-    if df.columns[0] == "value":
-        # Plain text has no id; hashing the text would send repeated lines to one task.
-        return df.repartition(cores)
-    return df.repartition(cores, df.columns[0])
+    return df.repartition(cores)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
