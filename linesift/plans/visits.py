@@ -169,18 +169,14 @@ def subject_teacher_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits per subject through SQL over a view of the parsed log, most visited first.
+    """Visits per subject counted in SQL over a view of the parsed log, with positions, most visited first.
 
-    Subjects are few, so the ordering window runs on the aggregated rows only.
+    Nothing bounds the number of subjects, so positions come from the
+    distributed ranking rather than a window over one partition.
     """
     _visits(spark, data_dir).createOrReplaceTempView("v_visits")
-    return spark.sql(
-        """
-        SELECT subject, counts,
-               CAST(row_number() OVER (ORDER BY counts DESC, subject) AS INT) AS rank
-        FROM (SELECT subject, count(*) AS counts FROM v_visits GROUP BY subject)
-        """
-    )
+    counts = spark.sql("SELECT subject, count(*) AS counts FROM v_visits GROUP BY subject")
+    return with_global_rank(counts, by_counts_then("subject"))
 
 
 def url_tokens(lines: DataFrame) -> DataFrame:

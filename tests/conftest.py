@@ -46,11 +46,6 @@ def sf_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
 def duck(sf_dir: str):
     import duckdb
 
