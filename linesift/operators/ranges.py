@@ -271,7 +271,7 @@ def range_anti_join(points: DataFrame, point: str, table: BinnedRanges) -> DataF
 
 
 def range_lookup(
-    points: DataFrame, point: str, table: BinnedRanges, label: str, default: str, out: str | None = None
+    points: DataFrame, point: str, table: BinnedRanges, label: str, default: str | Column, out: str | None = None
 ) -> DataFrame:
     """Label each point with its range's ``label``, or ``default`` when none contains it.
 
@@ -281,9 +281,10 @@ def range_lookup(
     """
     out = out or label
     keep = list(points.columns)
+    fallback = default if isinstance(default, Column) else F.lit(default)
     if len(table.parts) == 1:
         joined = range_join(points, point, table, how="left")
-        return joined.select(*keep, F.coalesce(F.col(label), F.lit(default)).alias(out))
+        return joined.select(*keep, F.coalesce(F.col(label), fallback).alias(out))
     current = points
     for i, part in enumerate(table.parts):
         p = current.withColumn("_pbin", F.shiftright(F.col(point), part.bits))
@@ -296,7 +297,7 @@ def range_lookup(
         cond = (p["_pbin"] == r[f"_b{i}"]) & (p[point] >= r[f"_s{i}"]) & (p[point] <= r[f"_e{i}"])
         current = p.join(r, cond, "left").drop("_pbin", f"_b{i}", f"_s{i}", f"_e{i}")
     labels = [F.col(f"_l{i}") for i in range(len(table.parts))]
-    return current.select(*keep, F.coalesce(*labels, F.lit(default)).alias(out))
+    return current.select(*keep, F.coalesce(*labels, fallback).alias(out))
 
 
 def overlapping_pairs(
