@@ -104,6 +104,8 @@ def test_hand_built_lookup(spark, tmp_path):
     matched = {r.province: r.counts for r in geo.province_hits_matched(spark, folder).collect()}
     assert matched == {"North": 3, "East": 1, "南": 1}
     assert sorted(r.line_no for r in geo.malformed_rule_lines(spark, folder).collect()) == [1, 8, 9]
+    cities = {(r.province, r.city): r.counts for r in geo.city_hits(spark, folder).collect()}
+    assert cities == {("North", None): 3, ("East", None): 1, ("南", None): 1, ("未知", None): 3}
     assert geo.ip_rule_overlaps(spark, folder).count() == 0
 
 
