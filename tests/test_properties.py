@@ -122,3 +122,29 @@ def test_crowded_narrow_rules_with_wide_rules_split_in_two(spark):
     table = prepare_ranges(r, replication_budget=5000, require_disjoint=True)
     assert len(table.parts) == 2
     assert table.parts[0].bits < table.parts[1].bits
+
+
+def test_range_edges(spark):
+    # Made-up ranges: NULL bounds, a backwards range, one beyond the address domain, and touching ranges.
+    r = spark.createDataFrame(
+        [(None, 5, "nullstart"), (10, None, "nullend"), (9, 3, "backwards"), (2**40, 2**40 + 5, "beyond"),
+         (100, 199, "a"), (200, 299, "b")],
+        "start_num bigint, end_num bigint, province string",
+    )
+    table = prepare_ranges(r, require_disjoint=True, order=["province"])
+    assert table.ranges == 2
+    p = spark.createDataFrame([(1, 99), (2, 100), (3, 199), (4, 200), (5, 299), (6, 300), (7, None)], "line_id bigint, ip_num bigint")
+    got = {row.line_id: row.province for row in range_lookup(p, "ip_num", table, "province", "miss").collect()}
+    assert got == {1: "miss", 2: "a", 3: "a", 4: "b", 5: "b", 6: "miss", 7: "miss"}
+
+
+def test_rank_with_null_group_and_ties(spark):
+    df = spark.createDataFrame(
+        [(None, 5, "x"), (None, 5, "y"), ("g", 1, "z"), ("g", 7, "w"), ("g", 7, "w")], "g string, v int, k string"
+    )
+    ranked = with_global_rank(df, [F.desc("v"), F.asc("k")], group=["g"]).collect()
+    by_group = {}
+    for row in ranked:
+        by_group.setdefault(row.g, []).append((row.rank, row.v, row.k))
+    assert sorted(by_group[None]) == [(1, 5, "x"), (2, 5, "y")]
+    assert sorted(by_group["g"]) == [(1, 7, "w"), (2, 7, "w"), (3, 1, "z")]
