@@ -426,33 +426,44 @@ def hits_per_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def city_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits per (province, city); the city is rule field 7, NULL for rules shorter than 8 fields.
+def hits_by_rule_field(spark: SparkSession, data_dir: str, index: int, column: str) -> DataFrame:
+    """Hits per (province, rule field ``index``) as ``province, <column>, counts``.
 
-    Rules equal in range, province and city count once and must be disjoint;
-    hits no rule covers count under the miss label with a NULL city.
+    The field is NULL for rules shorter than ``index + 1`` fields. Rules equal
+    in range, province and that field count once and must be disjoint; hits
+    no rule covers count under the miss label with a NULL field.
     """
     v = F.col("value")
     rules = keep_parsed(_rule_lines(spark, data_dir), _rule_ok(v), "skip", "rule line").select(
         nth_field(v, "|", 2).cast("long").alias("start_num"),
         nth_field(v, "|", 3).cast("long").alias("end_num"),
         nth_field(v, "|", 6).alias("province"),
-        F.when(has_fields(v, "|", 8), nth_field(v, "|", 7)).alias("city"),
+        F.when(has_fields(v, "|", index + 1), nth_field(v, "|", index)).alias(column),
     )
-    located = rules.withColumn("_loc", F.struct("province", "city"))
-    table = prepare_ranges(located, require_disjoint=True, order=["province", "city"], dedupe=True)
-    miss = F.struct(F.lit(MISS_LABEL).alias("province"), F.lit(None).cast("string").alias("city"))
+    located = rules.withColumn("_loc", F.struct("province", column))
+    table = prepare_ranges(located, require_disjoint=True, order=["province", column], dedupe=True)
+    miss = F.struct(F.lit(MISS_LABEL).alias("province"), F.lit(None).cast("string").alias(column))
     hits = parse_hits(_access_lines(spark, data_dir)).select("ip_num")
     if table.broadcast:
         labelled = range_lookup(hits, "ip_num", table, "_loc", miss).withColumn("_n", F.lit(1))
     else:
         per_ip = hits.groupBy("ip_num").agg(F.count(F.lit(1)).alias("_n"))
         labelled = range_lookup(per_ip, "ip_num", table, "_loc", miss)
-    return labelled.groupBy(F.col("_loc.province").alias("province"), F.col("_loc.city").alias("city")).agg(
+    return labelled.groupBy(F.col("_loc.province").alias("province"), F.col(f"_loc.{column}").alias(column)).agg(
         F.sum("_n").cast("long").alias("counts")
     )
 
 
+def city_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per (province, city); the city is rule field 7, NULL for rules shorter than 8 fields."""
+    return hits_by_rule_field(spark, data_dir, 7, "city")
+
+
+def isp_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per (province, ISP); the ISP is rule field 9, NULL for rules shorter than 10 fields."""
+    return hits_by_rule_field(spark, data_dir, 9, "isp")
+
+
 def rule_addresses_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province: number of distinct rules and addresses they span (overlaps not merged)."""
     rules = distinct_rules(parse_rules(_rule_lines(spark, data_dir))).where(F.col("start_num") <= F.col("end_num"))
@@ -621,18 +632,23 @@ SELECT province, count(*)::BIGINT AS rules, sum(end_num - start_num + 1)::BIGINT
 FROM ({DISTINCT_RULES_SQL}) WHERE start_num <= end_num GROUP BY province
 """
 
-CITY_HITS_SQL = f"""
+def _rule_field_hits_sql(index: int, column: str) -> str:
+    return f"""
 WITH s AS (
   SELECT CASE WHEN value <> '' AND rtrim(value, '|') = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(value, '|'), '|') END AS f
   FROM rule_lines
 ), r AS (
   SELECT DISTINCT TRY_CAST(f[3] AS BIGINT) AS start_num, TRY_CAST(f[4] AS BIGINT) AS end_num, f[7] AS province,
-         CASE WHEN len(f) >= 8 THEN f[8] END AS city
+         CASE WHEN len(f) >= {index + 1} THEN f[{index + 1}] END AS {column}
   FROM s
   WHERE len(f) >= 7 AND regexp_full_match(f[3], '[0-9]{{1,18}}') AND regexp_full_match(f[4], '[0-9]{{1,18}}')
 )
-SELECT coalesce(r.province, '未知') AS province, r.city, count(*)::BIGINT AS counts
+SELECT coalesce(r.province, '未知') AS province, r.{column}, count(*)::BIGINT AS counts
 FROM ({HITS_SQL}) h LEFT JOIN r ON h.ip_num BETWEEN r.start_num AND r.end_num
 GROUP BY 1, 2
 """
+
+
+CITY_HITS_SQL = _rule_field_hits_sql(7, "city")
+ISP_HITS_SQL = _rule_field_hits_sql(9, "isp")

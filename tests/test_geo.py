@@ -30,6 +30,7 @@ CASES = [
     ("hits_per_rule", geo.hits_per_rule, geo.HITS_PER_RULE_SQL),
     ("rule_addresses_per_province", geo.rule_addresses_per_province, geo.RULE_ADDRESSES_PER_PROVINCE_SQL),
     ("city_hits", geo.city_hits, geo.CITY_HITS_SQL),
+    ("isp_hits", geo.isp_hits, geo.ISP_HITS_SQL),
     ("hits_per_hour", traffic.hits_per_hour, traffic.HITS_PER_HOUR_SQL),
     ("province_hits_per_day", traffic.province_hits_per_day, traffic.PROVINCE_HITS_PER_DAY_SQL),
     ("late_access_lines_per_day", traffic.late_access_lines_per_day, traffic.LATE_ACCESS_LINES_PER_DAY_SQL),
