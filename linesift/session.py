@@ -8,18 +8,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "linesift") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "linesift"
+) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
     Adaptive execution re-plans joins at runtime (broadcast when a side turns
     out small, split skewed partitions otherwise) and coalesces small shuffle
-    partitions. The UI stays off: batch jobs have no use for it.
+    partitions. ``shuffle_partitions`` is only set when given (a local run
+    wants about one per core; a cluster keeps a high starting count and lets
+    coalescing shrink it). The UI stays off: batch jobs have no use for it.
     """
+    builder = SparkSession.builder.master(master).appName(app)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
