@@ -127,6 +127,7 @@ def prepare_ranges(
     coarse = usable.withColumn("_cbin", F.explode(coarse_bins))
     w = Window.partitionBy("_cbin").orderBy(F.col(start), F.col(end), *tie_break)
     clash = F.col(start) <= F.lag(F.col(end)).over(w)
+    repeat = F.lit(False)
     if dedupe:
         same = [F.col(c).eqNullSafe(F.lag(F.col(c)).over(w)) for c in [start, end, *(order or [])]]
         repeat = same[0]
@@ -135,7 +136,7 @@ def prepare_ranges(
         clash = clash & ~repeat
     # Ranges starting in the same bin, per candidate width. Partitioning by
     # the coarse bin first lets these windows reuse the coarse shuffle.
-    marked = coarse.withColumn("_clash", clash)
+    marked = coarse.withColumn("_clash", clash).withColumn("_repeat", repeat)
     for b in _CROWD_BITS:
         marked = marked.withColumn(
             f"_crowd{b}", F.count(F.lit(1)).over(Window.partitionBy("_cbin", F.shiftright(F.col(start), b)))
@@ -147,6 +148,7 @@ def prepare_ranges(
     stats = marked.agg(
         F.count(F.when(first, F.lit(1))).alias("n"),
         F.count(F.when(F.col("_clash"), F.lit(1))).alias("clashes"),
+        F.count(F.when(F.col("_repeat"), F.lit(1))).alias("repeats"),
         *[F.coalesce(F.max(f"_crowd{b}"), F.lit(0)).alias(f"crowd{b}") for b in _CROWD_BITS],
         F.coalesce(F.avg(F.when(first, payload)), F.lit(0.0)).alias("payload"),
         *[
@@ -159,7 +161,10 @@ def prepare_ranges(
 
     n = int(stats["n"])
     payload_bytes = float(stats["payload"])
-    distinct = usable.dropDuplicates([start, end, *(order or [])]) if dedupe else usable
+    # Identical ranges sit next to each other in the measuring sort, so no
+    # repeat seen there means nothing to deduplicate: skip that shuffle.
+    needs_dedupe = dedupe and int(stats["repeats"]) > 0
+    distinct = usable.dropDuplicates([start, end, *(order or [])]) if needs_dedupe else usable
 
     def part(rows_df: DataFrame, b: int, rows: int) -> BinPart:
         bins = rows_df.withColumn("_bin", F.explode(F.sequence(F.shiftright(s, b), F.shiftright(e, b))))
