@@ -130,7 +130,7 @@ def _pairs(words: Column) -> Column:
 def paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id, line, text, words`` of every line that holds a word."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.withColumn("words", _words(F.col("text"))).where(F.size("words") > 0)
+    return lines.where(F.rlike("text", F.lit(r"[\p{L}\p{N}]"))).withColumn("words", _words(F.col("text")))
 
 
 def _contained(own: Column, wording: str) -> Column:
@@ -173,22 +173,23 @@ def _licence_odds() -> Column:
     return F.log((1 - ordinary) / ordinary)
 
 
-def fit_licences(found: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) -> LicenceModel:
-    """Fit the classifier, taking ordinary text from about ``fit_paragraphs`` paragraphs of ``found``."""
-    spark = found.sparkSession
+def fit_licences(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) -> LicenceModel:
+    """Fit the classifier, taking ordinary text from about ``fit_paragraphs`` paragraphs of ``docs``."""
+    spark = docs.sparkSession
     checkpoint_root(spark)
-    # About one paragraph of as many documents.
-    share = min(1.0, fit_paragraphs / max(found.select("doc_id").distinct().count(), 1))
-    some = (F.col("line") == 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
-    ordinary = found.where(some & ~F.rlike("text", F.lit(CUES))).select("words")
+    # Four paragraphs each of a share of the documents.
+    share = fit_paragraphs / 4 / max(docs.count(), 1)
+    some = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20))
+    found = paragraphs(docs.where(some)).where("line < 4")
+    ordinary = found.where(~F.rlike("text", F.lit(CUES))).select("words").distinct()
     examples = _examples(spark, ordinary).repartition(4).checkpoint()
     aside = (F.pmod(F.xxhash64("words"), F.lit(4)) == 0) & (F.col("weight") <= 1)
     model = _steps().fit(examples.where(~aside))
     held = model.transform(examples.where(aside)).withColumn("chances", vector_to_array("probability"))
     seen = VectorAssembler(inputCols=["odds"], outputCol="seen").transform(
-        held.select(_licence_odds().alias("odds"), (F.col("label") > 0).cast("double").alias("licence"))
+        held.select("weight", _licence_odds().alias("odds"), (F.col("label") > 0).cast("double").alias("licence"))
     )
-    calibration = LogisticRegression(featuresCol="seen", labelCol="licence", regParam=1e-3, maxIter=25).fit(seen)
+    calibration = LogisticRegression(featuresCol="seen", labelCol="licence", weightCol="weight", regParam=1e-3).fit(seen)
     return LicenceModel(model, float(calibration.coefficients[0]), float(calibration.intercept))
 
 
@@ -200,15 +201,18 @@ def licence_paragraphs(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) ->
     it. Null, empty and blank texts have no paragraphs; repeated rows are
     reported alike; a table without text gives no rows.
     """
-    found = paragraphs(docs.select("doc_id", "text"))
-    fitted = fit_licences(found, fit_paragraphs)
+    docs = docs.select("doc_id", "text")
+    fitted = fit_licences(docs, fit_paragraphs)
+    found = paragraphs(docs)
     scored = fitted.classifier.transform(found.withColumn("weight", F.lit(1.0))).withColumn("chances", vector_to_array("probability"))
+    # Calibrated chances of a half or more, as a bound on the classifier's own: one look at it decides on each row.
+    most_ordinary = 1 / (1 + math.exp(-fitted.intercept / fitted.slope))
     certainty = 1 / (1 + F.exp(-(_licence_odds() * fitted.slope + fitted.intercept)))
     families = F.slice("chances", 2, len(FAMILIES) - 1)
     best = F.array_position(families, F.array_max(families)).cast("int")
     likely = (
-        scored.select("doc_id", "line", "text", "words", certainty.alias("certainty"), best.alias("best"))
-        .where("certainty >= 0.5")
+        scored.where(F.col("chances")[0] <= most_ordinary)
+        .select("doc_id", "line", "text", "words", certainty.alias("certainty"), best.alias("best"))
         .withColumn("guess", F.get(F.array(*[F.lit(f) for f in FAMILIES]), F.col("best")))
         .withColumn("own", _pairs(F.col("words")))
     )

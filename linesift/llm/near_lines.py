@@ -18,14 +18,14 @@ a group costs as much as it has members, never a pair per two members. Each
 match is verified by edit distance on the texts.
 
 One edit leaves at least one half of a line as it was. Lines that share no half
-with a line of about their length therefore have no near copy; they are left
-out before deletions are emitted, which loses nothing and keeps the emitted
-keys to the few lines that can match.
+with a line of about their length therefore have no near copy, and where a half
+is shared, the edit lies in the other. Deletions are emitted only there, which
+loses nothing and keeps the keys to the few places that can match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -50,11 +50,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def deletion_keys(line: str) -> np.ndarray:
-    """Keys of all one-character deletions of ``line`` and of the line itself.
+def deletion_keys(line: str, spans: Iterable[tuple[int, int, int]]) -> np.ndarray:
+    """Keys of one-character deletions of ``line`` for spans of ``kind, start, end``.
 
-    The lowest two bits tell the kind: 0 for a deletion matched at the same
-    position, 1 for a deletion that a whole line may equal, 2 for the whole
+    The lowest two bits of a key tell its kind: 0 for deletions matched at the
+    same position, 1 for deletions that a whole line may equal, 2 for the whole
     line. Kinds 1 and 2 look for each other: ``key ^ 3``.
     """
     codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
@@ -63,21 +63,23 @@ def deletion_keys(line: str) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_mix(codes + np.uint64(1)) * powers)])
     # What follows a deleted character moves one place down: one power less.
     deleted = sums[:-1] + (sums[-1] - sums[1:]) * np.uint64(_INVERSE)
-    places = _mix(np.arange(1, n + 1, dtype=np.uint64))
-    clear = ~np.uint64(3)
-    return np.concatenate(
-        [
-            _mix(deleted ^ places) & clear,
-            _mix(deleted) & clear | np.uint64(_LONGER),
-            _mix(sums[-1:]) & clear | np.uint64(_WHOLE),
-        ]
-    ).view(np.int64)
+    keys = []
+    for kind, start, end in spans:
+        if kind == _WHOLE:
+            hashes = sums[-1:]
+        elif kind == _LONGER:
+            hashes = deleted[start:end]
+        else:
+            hashes = deleted[start:end] ^ _mix(np.arange(start + 1, end + 1, dtype=np.uint64))
+        keys.append(_mix(hashes) & ~np.uint64(3) | np.uint64(kind))
+    return np.unique(np.concatenate(keys)).view(np.int64)
 
 
 def _emit_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for rank, line in zip(batch["rank"], batch["line"], strict=True):
-            yield pd.DataFrame({"key": deletion_keys(line), "rank": np.int32(rank)})
+        for rank, line, spans in zip(batch["rank"], batch["line"], batch["spans"], strict=True):
+            keys = deletion_keys(line, [(s["kind"], s["start"], s["end"]) for s in spans])
+            yield pd.DataFrame({"key": keys, "rank": np.int32(rank)})
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -92,30 +94,55 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _half_keys(line: Column) -> Column:
-    """Hashes of both halves of a line, as it stands and as the longer one of a pair."""
-    keys = []
-    for n in (F.length(line), F.length(line) - 1):
+def _halves(line: Column) -> Column:
+    """Hashed halves of a line, as it stands and as the longer one of a pair.
+
+    ``start, end`` are the places where the line can differ from another that
+    shares the half.
+    """
+    halves = []
+    for longer in (0, 1):
+        n = F.length(line) - longer
         half = F.floor(n / 2).cast("int")
-        keys.append(F.xxhash64(F.lit("head"), n, F.left(line, half)))
-        keys.append(F.xxhash64(F.lit("tail"), n, F.right(line, n - half)))
-    return F.array(*keys)
+        sides = (("head", F.left(line, half), half, n + longer), ("tail", F.right(line, n - half), F.lit(0), half + longer))
+        for side, text, start, end in sides:
+            key = F.xxhash64(F.lit(side), n, text)
+            halves.append(F.struct(key.alias("half"), F.lit(longer).alias("longer"), start.alias("start"), end.alias("end")))
+    return F.array(*halves)
 
 
 def _near_copies(lines: DataFrame, texts: DataFrame, min_chars: int) -> DataFrame:
     """(k1, k2) of the distinct lines that have an earlier line one edit away."""
-    halves = texts.where(F.col("halves").isNotNull()).select("k1", "k2", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
-    candidates = halves.join(shared, "half", "left_semi").select("k1", "k2", "first").distinct()
-    ranked = with_global_rank(candidates, ["first"]).select("k1", "k2", "rank")
+    halves = texts.where(F.col("halves").isNotNull()).select("k1", "k2", "first", F.explode("halves").alias("at"))
+    halves = halves.select("k1", "k2", "first", "at.*")
+    sharing = halves.groupBy("half").agg(F.sum("longer").alias("long"), F.sum(1 - F.col("longer")).alias("short"))
+
+    def span(kind: int, needed: Column) -> Column:
+        return F.when(needed, F.struct(F.lit(kind).alias("kind"), "start", "end"))
+
+    standing = F.col("longer") == 0
+    spans = F.array_compact(
+        F.array(
+            span(_SAME, standing & (F.col("short") > 1)),
+            span(_WHOLE, standing & (F.col("long") > 0)),
+            span(_LONGER, ~standing & (F.col("short") > 0)),
+        )
+    )
+    candidates = (
+        halves.join(sharing.where("short > 1 or (short = 1 and long > 0)"), "half")
+        .select("k1", "k2", "first", F.explode(spans).alias("span"))
+        .groupBy("k1", "k2", "first")
+        .agg(F.collect_set("span").alias("spans"))
+    )
+    ranked = with_global_rank(candidates, ["first"]).select("k1", "k2", "spans", "rank")
     worded = (
         lines.where(F.length("line") >= min_chars)
         .join(broadcast_if_small(ranked), ["k1", "k2"])
         .groupBy("k1", "k2", "rank")
-        .agg(F.first("line").alias("line"))
+        .agg(F.first("line").alias("line"), F.first("spans").alias("spans"))
         .checkpoint()
     )
-    keys = worded.select("rank", "line").repartition("rank").mapInPandas(_emit_keys, "key long, rank int")
+    keys = worded.select("rank", "line", "spans").repartition("rank").mapInPandas(_emit_keys, "key long, rank int")
     earliest = keys.groupBy(F.col("key").alias("wanted")).agg(F.min("rank").alias("partner"))
     sought = F.when(F.col("key").bitwiseAND(3) == _SAME, F.col("key")).otherwise(F.col("key").bitwiseXOR(3))
     pairs = (
@@ -147,7 +174,7 @@ def repeated_lines(
     checkpoint_root(docs.sparkSession)
     lines = _lines(docs, id_col, text_col)
     place = F.struct("id", "doc", "no")
-    halves = F.when(F.length("line") >= min_near_chars, _half_keys(F.col("line")))
+    halves = F.when(F.length("line") >= min_near_chars, _halves(F.col("line")))
     texts = (
         lines.select("k1", "k2", F.struct(place.alias("first"), halves.alias("halves")).alias("at"))
         .groupBy("k1", "k2")

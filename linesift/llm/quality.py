@@ -89,7 +89,7 @@ def _with_views(described: DataFrame, features: PipelineModel) -> DataFrame:
 
 def _fit(table: DataFrame, view: str) -> LogisticRegressionModel:
     names = {f"{kind}Col": f"{view}_{kind}" for kind in ("rawPrediction", "probability", "prediction")}
-    return LogisticRegression(featuresCol=f"{view}_view", labelCol="good", regParam=1e-4, maxIter=25, **names).fit(table)
+    return LogisticRegression(featuresCol=f"{view}_view", labelCol="good", regParam=1e-4, maxIter=15, **names).fit(table)
 
 
 def _margin(view: str) -> Column:
@@ -100,7 +100,7 @@ def _margin(view: str) -> Column:
 def _calibrate(scored: DataFrame, view: str) -> tuple[float, float]:
     """Slope and intercept that turn margins into log odds that held-out labels bear out."""
     table = VectorAssembler(inputCols=["margin"], outputCol="seen").transform(scored.withColumn("margin", _margin(view)))
-    model = LogisticRegression(featuresCol="seen", labelCol="good", regParam=1e-3, maxIter=25).fit(table.select("seen", "good"))
+    model = LogisticRegression(featuresCol="seen", labelCol="good", regParam=1e-3, maxIter=15).fit(table.select("seen", "good"))
     return float(model.coefficients[0]), float(model.intercept)
 
 

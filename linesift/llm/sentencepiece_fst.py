@@ -13,8 +13,9 @@ merges, so there the weight sits between arcs: two neighbouring pieces weigh
 nothing if merging could have left that boundary, and infinitely much
 otherwise. Exactly one path is then finite, the one that merging produces.
 
-No piece holds a space after another character, so a path passes every such
-place; texts are cut there and each distinct word is solved once.
+No piece holds a space after another character, or a line break, so a path
+passes every such place; texts are cut there and each distinct word is solved
+once.
 """
 
 from __future__ import annotations
@@ -34,11 +35,10 @@ from sentencepiece import sentencepiece_model_pb2
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words whose paths a worker remembers, some hundred bytes each.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 _UNIGRAM, _BPE = 1, 2
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
 
 class PieceTransducer:
@@ -66,9 +66,13 @@ class PieceTransducer:
             elif piece.type == _UNKNOWN:
                 self.unknown, text = i, " ⁇ ".encode()
             self.texts.append(text)
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
-            raise ValueError("pieces that hold a space after another character cannot be compiled")
+        if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p) for p in self.ids):
+            raise ValueError("pieces that hold a line break, or a space after another character, cannot be compiled")
         self.longest = max(map(len, self.ids), default=1)
+        #: Length of the longest piece by its first three characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[:3]] = max(self.reach.get(piece[:3], 0), len(piece))
         #: How merging builds a piece: its last two parts.
         self.parts: dict[str, tuple[str, str]] = {}
         if self.merges:
@@ -105,38 +109,62 @@ class PieceTransducer:
 
     def path(self, word: str) -> tuple[int, ...]:
         """Ids of the least-weight path through one word."""
+        found: list[int] = []
+        for piece in self._merged(word) if self.merges else self._lightest(word):
+            if piece in self.ids:
+                found.append(self.ids[piece])
+            elif self.bytes:
+                found += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
+            else:
+                found.append(self.unknown)
+        return tuple(found)
+
+    def _merged(self, word: str) -> list[str]:
+        """The one finite path of a merge model.
+
+        It is walked with the longest piece first. A place from which no piece
+        leads on is closed: every start of a word has one finite path only, so
+        another way to the same place cannot do better.
+        """
+        parts, apart, reach = self.parts, self._apart, self.reach
+        n, at, last = len(word), 0, ""
+        path: list[str] = []
+        closed: set[int] = set()
+        while at < n:
+            for end in range(min(n, at + reach.get(word[at : at + 3], 2)), at, -1):
+                piece = word[at:end]
+                if (piece in parts or end == at + 1) and end not in closed and (not last or apart(last, piece)):
+                    path.append(piece)
+                    at, last = end, piece
+                    break
+            else:
+                closed.add(at)
+                at -= len(path.pop())
+                last = path[-1] if path else ""
+        return path
+
+    def _lightest(self, word: str) -> list[str]:
+        """The lightest path of a unigram model; characters without a piece weigh more than any piece."""
         n = len(word)
         weights, last = [0.0] + [math.inf] * n, [""] * (n + 1)
         for end in range(1, n + 1):
             for start in range(max(0, end - self.longest), end):
                 piece = word[start:end]
-                if weights[start] == math.inf or not (piece in self.ids or end - start == 1):
-                    continue
-                if not self.merges:
+                if piece in self.ids or end - start == 1:
                     weight = weights[start] - self.scores.get(piece, -1e6)
-                elif self._built(piece) and (not start or self._apart(last[start], piece)):
-                    weight = 0.0
-                else:
-                    continue
-                if weight < weights[end]:
-                    weights[end], last[end] = weight, piece
-        found: list[int] = []
+                    if weight < weights[end]:
+                        weights[end], last[end] = weight, piece
+        path = []
         while n:
-            piece = last[n]
-            if piece in self.ids:
-                found.append(self.ids[piece])
-            elif self.bytes:
-                found += [self.bytes[b] for b in reversed(piece.encode("utf-8", "replace"))]
-            else:
-                found.append(self.unknown)
-            n -= len(piece)
-        return tuple(reversed(found))
+            path.append(last[n])
+            n -= len(last[n])
+        return path[::-1]
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; an empty text has none."""
         ids: list[int] = []
         if text:
-            for word in _WORDS(self.prefix + text.replace(" ", SPACE)):
+            for word in self._words(self.prefix + text.replace(" ", SPACE)):
                 ids += self._remembered(word)
         return np.array(ids, dtype=np.int32)
 
@@ -148,9 +176,10 @@ class PieceTransducer:
     def _prepare(self) -> None:
         self._remembered = lru_cache(REMEMBERED)(self.path)
         self._apart = lru_cache(REMEMBERED)(self._boundary)
+        self._words = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+").findall
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("_remembered", "_apart")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_remembered", "_apart", "_words")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
