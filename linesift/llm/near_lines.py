@@ -95,30 +95,30 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _halves(line: Column) -> Column:
-    """Hashed halves of a line, as it stands and as the longer one of a pair.
-
-    ``start, end`` are the places where the line can differ from another that
-    shares the half.
-    """
-    halves = []
+    """Hashes of a line's head and tail, then of its head and tail as the longer one of a pair."""
+    hashes = []
     for longer in (0, 1):
         n = F.length(line) - longer
         half = F.floor(n / 2).cast("int")
-        sides = (("head", F.left(line, half), half, n + longer), ("tail", F.right(line, n - half), F.lit(0), half + longer))
-        for side, text, start, end in sides:
-            key = F.xxhash64(F.lit(side), n, text)
-            halves.append(F.struct(key.alias("half"), F.lit(longer).alias("longer"), start.alias("start"), end.alias("end")))
-    return F.array(*halves)
+        hashes += [F.xxhash64(F.lit("head"), n, F.left(line, half)), F.xxhash64(F.lit("tail"), n, F.right(line, n - half))]
+    return F.array(*hashes)
 
 
 def _near_copies(lines: DataFrame, texts: DataFrame, min_chars: int) -> DataFrame:
     """(k1, k2) of the distinct lines that have an earlier line one edit away."""
-    halves = texts.where(F.col("halves").isNotNull()).select("k1", "k2", "first", F.explode("halves").alias("at"))
-    halves = halves.select("k1", "k2", "first", "at.*")
+    halves = texts.where(F.col("halves").isNotNull()).select(
+        "k1", "k2", "first", "chars", F.posexplode("halves").alias("side", "half")
+    )
+    halves = halves.withColumn("longer", F.shiftright("side", 1))
+    middle = F.floor((F.col("chars") - F.col("longer")) / 2).cast("int")
+    # Where the line can differ from another that shares the half.
+    head = F.col("side").bitwiseAND(1) == 0
+    start = F.when(head, middle).otherwise(0).alias("start")
+    end = F.when(head, F.col("chars")).otherwise(middle + F.col("longer")).alias("end")
     sharing = halves.groupBy("half").agg(F.sum("longer").alias("long"), F.sum(1 - F.col("longer")).alias("short"))
 
     def span(kind: int, needed: Column) -> Column:
-        return F.when(needed, F.struct(F.lit(kind).alias("kind"), "start", "end"))
+        return F.when(needed, F.struct(F.lit(kind).alias("kind"), start, end))
 
     standing = F.col("longer") == 0
     spans = F.array_compact(
@@ -176,10 +176,10 @@ def repeated_lines(
     place = F.struct("id", "doc", "no")
     halves = F.when(F.length("line") >= min_near_chars, _halves(F.col("line")))
     texts = (
-        lines.select("k1", "k2", F.struct(place.alias("first"), halves.alias("halves")).alias("at"))
+        lines.select("k1", "k2", F.struct(place.alias("first"), F.length("line").alias("chars"), halves.alias("halves")).alias("at"))
         .groupBy("k1", "k2")
         .agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("n"))
-        .select("k1", "k2", "n", "at.first", "at.halves")
+        .select("k1", "k2", "n", "at.*")
         .checkpoint()
     )
     near = _near_copies(lines, texts, min_near_chars).withColumn("near", F.lit(True))
@@ -212,17 +212,17 @@ def dedup_lines(
     stays null. Other columns pass through whatever their names.
     """
     removed = repeated_lines(docs, id_col, text_col, min_near_chars)
-    rid, rdoc, rlist, lines = (free_name(docs, c) for c in ("removed_id", "removed_doc", "removed_list", "all_lines"))
-    removed = removed.toDF(rid, rdoc, rlist)
-    text = F.col(text_col)
-    # The text is split below the join, once, whatever the number of lines looked up above it.
-    joined = docs.withColumn(lines, F.split(text, "\n")).join(
-        removed, F.col(id_col).eqNullSafe(F.col(rid)) & (F.xxhash64(text) == F.col(rdoc)), "left"
+    rid, rdoc, rlist, lines, doc = (
+        free_name(docs, c) for c in ("removed_id", "removed_doc", "removed_list", "all_lines", "text_hash")
     )
+    removed = removed.toDF(rid, rdoc, rlist)
+    # Only the split text crosses the join; the text is put together again above it.
+    split = docs.withColumns({lines: F.split(text_col, "\n"), doc: F.xxhash64(text_col)}).drop(text_col)
+    joined = split.join(removed, F.col(id_col).eqNullSafe(F.col(rid)) & (F.col(doc) == F.col(rdoc)), "left")
     gone = F.coalesce(F.array_sort(rlist), F.array().cast("array<int>"))
     stays = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     cleaned = F.array_join(F.transform(stays, lambda i: F.get(F.col(lines), i)), "\n")
-    columns = [F.when(text.isNotNull(), cleaned).alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    columns = [F.when(F.col(lines).isNotNull(), cleaned).alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return joined.select(*columns, *([gone.alias(removed_col)] if removed_col else []))
 
 

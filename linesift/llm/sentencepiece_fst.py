@@ -13,9 +13,9 @@ merges, so there the weight sits between arcs: two neighbouring pieces weigh
 nothing if merging could have left that boundary, and infinitely much
 otherwise. Exactly one path is then finite, the one that merging produces.
 
-No piece holds a space after another character, or a line break, so a path
-passes every such place; texts are cut there and each distinct word is solved
-once.
+No piece holds a space after another character, a line break beside one, or
+anything but a letter after a Latin letter, so a path passes every such place.
+Texts are cut there into short parts, and frequent parts are solved once.
 """
 
 from __future__ import annotations
@@ -23,23 +23,30 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Words whose paths a worker remembers, some hundred bytes each.
+#: Parts of texts whose paths a worker remembers, some hundred bytes each.
 REMEMBERED = 1 << 17
+#: Documents encoded before their ids are handed on.
+SLICE_ROWS = 256
 
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
+_LATIN = "A-Za-z\u00c0-\u024f"
+_CROSSING = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.|[{_LATIN}][^{_LATIN}]")
+_PARTS = re.compile(f"\n|{SPACE}*[^{_LATIN}{SPACE}\n]*[{_LATIN}]+|{SPACE}*[^{_LATIN}{SPACE}\n]+|{SPACE}+").findall
+
 
 class PieceTransducer:
     """A compiled SentencePiece model (unigram or BPE, identity normaliser)."""
@@ -66,13 +73,14 @@ class PieceTransducer:
             elif piece.type == _UNKNOWN:
                 self.unknown, text = i, " ⁇ ".encode()
             self.texts.append(text)
-        if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p) for p in self.ids):
-            raise ValueError("pieces that hold a line break, or a space after another character, cannot be compiled")
+        if any(_CROSSING.search(p) for p in self.ids):
+            raise ValueError("a piece spans a place where texts are cut")
         self.longest = max(map(len, self.ids), default=1)
-        #: Length of the longest piece by its first three characters.
-        self.reach: dict[str, int] = {}
-        for piece in self.ids:
-            self.reach[piece[:3]] = max(self.reach.get(piece[:3], 0), len(piece))
+        #: Lengths of pieces by their first three characters, longest first.
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        for size in range(3, self.longest + 1):
+            for start in {p[:3] for p in self.ids if len(p) == size}:
+                self.lengths[start] = (size, *self.lengths.get(start, (2, 1)))
         #: How merging builds a piece: its last two parts.
         self.parts: dict[str, tuple[str, str]] = {}
         if self.merges:
@@ -126,14 +134,15 @@ class PieceTransducer:
         leads on is closed: every start of a word has one finite path only, so
         another way to the same place cannot do better.
         """
-        parts, apart, reach = self.parts, self._apart, self.reach
+        parts, apart, lengths = self.parts, self._apart, self.lengths
         n, at, last = len(word), 0, ""
         path: list[str] = []
         closed: set[int] = set()
         while at < n:
-            for end in range(min(n, at + reach.get(word[at : at + 3], 2)), at, -1):
+            for size in lengths.get(word[at : at + 3], (2, 1)):
+                end = at + size
                 piece = word[at:end]
-                if (piece in parts or end == at + 1) and end not in closed and (not last or apart(last, piece)):
+                if (piece in parts or size == 1) and end <= n and end not in closed and (not last or apart(last, piece)):
                     path.append(piece)
                     at, last = end, piece
                     break
@@ -164,7 +173,7 @@ class PieceTransducer:
         """Piece ids of a text; an empty text has none."""
         ids: list[int] = []
         if text:
-            for word in self._words(self.prefix + text.replace(" ", SPACE)):
+            for word in _PARTS(self.prefix + text.replace(" ", SPACE)):
                 ids += self._remembered(word)
         return np.array(ids, dtype=np.int32)
 
@@ -176,10 +185,9 @@ class PieceTransducer:
     def _prepare(self) -> None:
         self._remembered = lru_cache(REMEMBERED)(self.path)
         self._apart = lru_cache(REMEMBERED)(self._boundary)
-        self._words = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+").findall
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("_remembered", "_apart", "_words")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("_remembered", "_apart")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -194,33 +202,37 @@ def load_transducer(model_path: str | None = None) -> PieceTransducer:
 
 
 def with_pieces(
-    df: DataFrame, transducer: PieceTransducer, text_col: str = "text", ids_col: str = "piece_ids"
+    df: DataFrame,
+    transducer: PieceTransducer,
+    text_col: str = "text",
+    ids_col: str = "piece_ids",
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """Add ``ids_col``: the piece ids of the whole text; null for a null text, empty for an empty one.
 
-    The compiled model (about a megabyte) is broadcast, so only the driver
-    needs the model file.
+    ``decoded_col`` also adds the text read back from those ids. The compiled
+    model (about a megabyte) is broadcast, so only the driver needs the model
+    file. Other columns pass through whatever their names.
     """
     shared = df.sparkSession.sparkContext.broadcast(transducer)
+    place = df.columns.index(text_col)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = shared.value
-        return pd.Series([None if t is None else compiled.encode(t) for t in texts], dtype=object)
-
-    return df.withColumn(ids_col, encode(F.col(text_col)))
-
-
-def decoded_text(spark: SparkSession, transducer: PieceTransducer, ids: Column) -> Column:
-    """The text that piece ids stand for; null ids give null."""
-    shared = spark.sparkContext.broadcast(transducer)
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        compiled = shared.value
-        return pd.Series([None if r is None else compiled.decode(r.tolist()) for r in rows], dtype=object)
-
-    return decode(ids)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                rows = batch.slice(start, SLICE_ROWS)
+                ids = [None if t is None else compiled.encode(t) for t in rows.column(place).to_pylist()]
+                added = [pa.array(ids, pa.list_(pa.int32()))]
+                if decoded_col:
+                    added.append(pa.array([None if i is None else compiled.decode(i.tolist()) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *added], names=names)
+
+    schema = StructType([*df.schema.fields, StructField(ids_col, ArrayType(IntegerType()))])
+    if decoded_col:
+        schema = schema.add(decoded_col, StringType())
+    names = schema.names
+    return df.mapInArrow(encode, schema)
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
@@ -230,7 +242,5 @@ def encode_documents(docs: DataFrame) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: ``doc_id, piece_ids, decoded``."""
-    transducer = load_transducer()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = with_pieces(docs, transducer).select("doc_id", "piece_ids")
-    return encoded.withColumn("decoded", decoded_text(spark, transducer, F.col("piece_ids")))
+    return with_pieces(docs, load_transducer(), decoded_col="decoded").drop("text")

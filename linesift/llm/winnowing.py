@@ -20,9 +20,9 @@ from linesift.llm.tables import free_name
 K_WORDS = 5
 WINDOW = 4
 
-#: Scripts that do not put spaces between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
+#: Blocks of scripts without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"[^\s{UNSPACED}]+|[{UNSPACED}]"
 
 
 def with_fingerprint(

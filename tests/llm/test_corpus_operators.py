@@ -74,8 +74,7 @@ def test_pieces_equal_the_library_and_decode(spark, transducer):
     texts = ["", " ", "  two  spaces ", "    " * 20 + "x", "the end of the line", "\x00"]
     texts += ["".join(rnd.choice(letters) for _ in range(rnd.randrange(80))) for _ in range(400)]
     table = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "id long, text string")
-    encoded = sentencepiece_fst.with_pieces(table, transducer)
-    rows = encoded.withColumn("back", sentencepiece_fst.decoded_text(spark, transducer, F.col("piece_ids"))).collect()
+    rows = sentencepiece_fst.with_pieces(table, transducer, decoded_col="back").collect()
     for row in rows:
         assert row["back"] == row["text"]
         assert row["piece_ids"] == (None if row["text"] is None else library.encode(row["text"]))
