@@ -29,9 +29,11 @@ from linesift.functions.ipv4 import IP_NUM_MAX
 
 DEFAULT_BITS = 16
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-_CANDIDATE_BITS = (8, 12, 16, 20, 24, 28, 32)
+_CANDIDATE_BITS = (8, 12, 16, 20, 24, 28, 32, 40, 48)
 _CROWD_BITS = (DEFAULT_BITS,)
 COARSE_BITS = 24
+#: From ``2**_COARSE_TOP`` on, the overlap check uses bins of ``2**_FAR_BITS``, so that no range meets many.
+_COARSE_TOP, _FAR_BITS = 34, 48
 MAX_CROWD = 64
 _ROW_OVERHEAD_BYTES = 64
 
@@ -90,9 +92,10 @@ def prepare_ranges(
     dedupe: bool = False,
     max_crowd: int = MAX_CROWD,
 ) -> BinnedRanges:
-    """Cut ``ranges`` into bins over ``domain``; ranges outside it or with start > end are dropped.
+    """Cut ``ranges`` into bins over ``domain``, where the points lie; ranges with start > end are dropped.
 
-    Points outside ``domain`` can never match. ``bits`` fixes the bin width;
+    Ranges outside ``domain`` get no bins, since no point can match them, but
+    the check for disjoint ranges covers them all. ``bits`` fixes the bin width;
     by default the narrowest width whose bin table stays within
     ``replication_budget`` rows (default ``8 * #ranges + 2**20``) is chosen,
     starting from 16 bits. With ``require_disjoint`` the ranges must not
@@ -102,7 +105,7 @@ def prepare_ranges(
     paying a shuffle for a distinct.
 
     One job over the ranges measures everything: the ranges are cut into
-    coarse ``2**COARSE_BITS`` bins (a handful per range), neighbours in
+    coarse bins (see ``_coarse_bin``), neighbours in
     (start, end, ``order``) order are compared inside each coarse bin, and
     each range adds its bin counts for every candidate width from the row of
     its first coarse bin. Any two overlapping ranges share a coarse bin, and
@@ -118,13 +121,15 @@ def prepare_ranges(
     lo, hi = domain
     s = F.greatest(F.col(start), F.lit(lo))
     e = F.least(F.col(end), F.lit(hi))
-    usable = ranges.where((F.col(start) <= F.col(end)) & (F.col(end) >= lo) & (F.col(start) <= hi))
+    valid = ranges.where(F.col(start) <= F.col(end))
+    inside = (F.col(end) >= lo) & (F.col(start) <= hi)
+    usable = valid.where(inside)
 
     strings = [c for c, t in usable.dtypes if t == "string"]
     payload = sum((F.coalesce(F.length(F.col(c)), F.lit(0)) for c in strings), F.lit(0))
     tie_break = [F.col(c) for c in (order or [])]
-    coarse_bins = F.sequence(F.shiftright(s, COARSE_BITS), F.shiftright(e, COARSE_BITS))
-    coarse = usable.withColumn("_cbin", F.explode(coarse_bins))
+    coarse_bins = F.sequence(_coarse_bin(F.col(start)), _coarse_bin(F.col(end)))
+    coarse = valid.withColumn("_cbin", F.explode(coarse_bins))
     w = Window.partitionBy("_cbin").orderBy(F.col(start), F.col(end), *tie_break)
     clash = F.col(start) <= F.lag(F.col(end)).over(w)
     repeat = F.lit(False)
@@ -141,9 +146,7 @@ def prepare_ranges(
         marked = marked.withColumn(
             f"_crowd{b}", F.count(F.lit(1)).over(Window.partitionBy("_cbin", F.shiftright(F.col(start), b)))
         )
-    marked = marked.withColumn(
-        "_first", F.col("_cbin") == F.shiftright(s, COARSE_BITS)
-    )
+    marked = marked.withColumn("_first", inside & (F.col("_cbin") == _coarse_bin(F.col(start))))
     first = F.col("_first")
     stats = marked.agg(
         F.count(F.when(first, F.lit(1))).alias("n"),
@@ -152,7 +155,7 @@ def prepare_ranges(
         *[F.coalesce(F.max(f"_crowd{b}"), F.lit(0)).alias(f"crowd{b}") for b in _CROWD_BITS],
         F.coalesce(F.avg(F.when(first, payload)), F.lit(0.0)).alias("payload"),
         *[
-            F.coalesce(F.sum(F.when(first, F.shiftright(e, b) - F.shiftright(s, b) + 1)), F.lit(0)).alias(f"b{b}")
+            F.coalesce(F.sum(F.when(first, _bins_touched(s, e, b))), F.lit(0.0)).alias(f"b{b}")
             for b in _CANDIDATE_BITS
         ],
     ).first()
@@ -173,7 +176,7 @@ def prepare_ranges(
     def bin_rows(b: int) -> int:
         if b in _CANDIDATE_BITS:
             return int(stats[f"b{b}"])
-        return int(usable.select(F.sum(F.shiftright(e, b) - F.shiftright(s, b) + 1)).first()[0] or 0)
+        return int(usable.select(F.sum(_bins_touched(s, e, b))).first()[0] or 0)
 
     if bits is not None:
         return BinnedRanges((part(distinct, bits, bin_rows(bits)),), n, start, end)
@@ -197,7 +200,7 @@ def prepare_ranges(
 
     fine, narrow_rows = _fine_width(usable, s, e, start, bits, max_crowd)
     narrow = (e - s) < F.lit(1 << (fine + _NARROW_SPAN_BITS))
-    wide_rows = max(bin_rows(bits) - narrow_rows, 0)
+    wide_rows = int(usable.where(~narrow).select(F.sum(_bins_touched(s, e, bits))).first()[0] or 0)
     parts = (part(distinct.where(narrow), fine, narrow_rows), part(distinct.where(~narrow), bits, wide_rows))
     return BinnedRanges(parts, n, start, end)
 
@@ -205,6 +208,21 @@ def prepare_ranges(
 _NARROW_SPAN_BITS = 3
 
 
+def _coarse_bin(x: Column) -> Column:
+    """A bin number that never falls as ``x`` grows: fine up to ``2**_COARSE_TOP``, wide on either side."""
+    far = F.shiftright(x, _FAR_BITS)
+    return (
+        F.when(x < 0, far)
+        .when(x < (1 << _COARSE_TOP), F.shiftright(x, COARSE_BITS))
+        .otherwise(far + (1 << (_COARSE_TOP - COARSE_BITS)))
+    )
+
+
+def _bins_touched(s: Column, e: Column, bits: int) -> Column:
+    """How many ``2**bits`` bins a range meets, as a double: sums over wide ranges exceed a BIGINT."""
+    return (F.shiftright(e, bits) - F.shiftright(s, bits) + 1).cast("double")
+
+
 def _crowd(usable: DataFrame, start: str, bits: int) -> int:
     """Most ranges starting in one ``2**bits`` bin."""
     per_bin = usable.groupBy(F.shiftright(F.col(start), bits)).agg(F.count(F.lit(1)).alias("_c"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import ip_is_valid, ip_to_num, valid_ip_to_num
@@ -36,8 +36,9 @@ from linesift.operators.ranges import (
     range_lookup,
 )
 from linesift.operators.ranking import top_k, top_n_per_group
+from linesift.session import checkpoint_root
 from linesift.sources import jdbc
-from linesift.sources.tables import read_lines, read_table, table_path
+from linesift.sources.tables import id_columns, read_lines, read_table, table_path
 
 # Province given to hits that no rule covers, as the geolocation reports write it.
 MISS_LABEL = "未知"
@@ -46,6 +47,8 @@ WEIGHTED_MISS_LABEL = "unknow"
 WEIGHT_PER_HIT = 3
 
 RULE_KEY = ["start_num", "end_num", "province"]
+# Range numbers have up to 18 digits, more than any address folds to.
+RULE_NUM_MAX = 10**18 - 1
 
 
 def _by_counts_then(key: str) -> list[Column]:
@@ -55,11 +58,6 @@ def _by_counts_then(key: str) -> list[Column]:
 # ---------------------------------------------------------------- parsing
 
 
-def _ids(lines: DataFrame, name: str) -> list[Column]:
-    """The ingest id column when the lines carry one; plain text lines have none."""
-    return [F.col(name)] if name in lines.columns else []
-
-
 def _rule_ok(value: Column) -> Column:
     return (
         has_fields(value, "|", 7)
@@ -72,7 +70,7 @@ def parse_rules(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     """Rule lines as ``line_no, start_num, end_num, province``; malformed lines skipped (or fail the job)."""
     v = F.col("value")
     return keep_parsed(lines, _rule_ok(v), on_error, "rule line").select(
-        *_ids(lines, "line_no"),
+        *id_columns(lines, "line_no"),
         nth_field(v, "|", 2).cast("long").alias("start_num"),
         nth_field(v, "|", 3).cast("long").alias("end_num"),
         nth_field(v, "|", 6).alias("province"),
@@ -81,7 +79,7 @@ def parse_rules(lines: DataFrame, on_error: str = "skip") -> DataFrame:
 
 def malformed_rules(lines: DataFrame) -> DataFrame:
     """Rule lines that give no usable range, as stored."""
-    return lines.where(~F.coalesce(_rule_ok(F.col("value")), F.lit(False))).select("line_no", "value")
+    return lines.where(~F.coalesce(_rule_ok(F.col("value")), F.lit(False))).select(*id_columns(lines, "line_no"), "value")
 
 
 def distinct_rules(rules: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def distinct_rules(rules: DataFrame) -> DataFrame:
 def parse_access(lines: DataFrame) -> DataFrame:
     """``line_id, ip`` for access lines with at least two fields; ip exactly as written."""
     v = F.col("value")
-    return lines.where(has_fields(v, "|", 2)).select("line_id", nth_field(v, "|", 1).alias("ip"))
+    return lines.where(has_fields(v, "|", 2)).select(*id_columns(lines), nth_field(v, "|", 1).alias("ip"))
 
 
 def encode_access(lines: DataFrame) -> DataFrame:
@@ -106,7 +104,7 @@ def _usable(value: Column) -> Column:
 
 def malformed_access(lines: DataFrame) -> DataFrame:
     """Access lines with no usable address, as stored."""
-    return lines.where(~F.coalesce(_usable(F.col("value")), F.lit(False))).select("line_id", "value")
+    return lines.where(~F.coalesce(_usable(F.col("value")), F.lit(False))).select(*id_columns(lines), "value")
 
 
 def parse_hits(lines: DataFrame, with_host: bool = False, on_error: str = "skip") -> DataFrame:
@@ -115,7 +113,7 @@ def parse_hits(lines: DataFrame, with_host: bool = False, on_error: str = "skip"
     Lines without one are skipped, or fail the job with ``on_error='fail'``.
     """
     v = F.col("value")
-    cols = [*_ids(lines, "line_id"), valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num")]
+    cols = [*id_columns(lines, "line_id"), valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num")]
     if with_host:
         cols.append(F.when(has_fields(v, "|", 3), nth_field(v, "|", 2)).alias("host"))
     return keep_parsed(lines, _usable(v), on_error, "access line").select(*cols)
@@ -125,7 +123,6 @@ def parse_hits(lines: DataFrame, with_host: bool = False, on_error: str = "skip"
 
 
 def _rule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The rule file is a bounded lookup table: read as is, without spreading.
     return spark.read.parquet(table_path(data_dir, "rule_lines")).select("line_no", "value")
 
 
@@ -151,12 +148,18 @@ def hits_by_province(
     combined per address number (a partial aggregate absorbs hot addresses),
     and only distinct addresses meet the rules in the shuffle join.
     """
+    counted = labelled_counts(hits, table, miss=miss)
+    return counted.withColumn("counts", (F.col("counts") * weight).cast("long"))
+
+
+def labelled_counts(hits: DataFrame, table: BinnedRanges, *by: str, miss: str = MISS_LABEL) -> DataFrame:
+    """``counts`` of hits per province and the columns ``by``, looked up as ``hits_by_province`` describes."""
     if table.broadcast:
-        labelled = range_lookup(hits.select("ip_num"), "ip_num", table, "province", miss)
-        return labelled.groupBy("province").agg((F.count(F.lit(1)) * weight).cast("long").alias("counts"))
-    per_ip = hits.groupBy("ip_num").agg(F.count(F.lit(1)).alias("_n"))
+        labelled = range_lookup(hits.select("ip_num", *by), "ip_num", table, "province", miss)
+        return labelled.groupBy(*by, "province").agg(F.count(F.lit(1)).alias("counts"))
+    per_ip = hits.groupBy("ip_num", *by).agg(F.count(F.lit(1)).alias("_n"))
     labelled = range_lookup(per_ip, "ip_num", table, "province", miss)
-    return labelled.groupBy("province").agg((F.sum("_n") * weight).cast("long").alias("counts"))
+    return labelled.groupBy(*by, "province").agg(F.sum("_n").cast("long").alias("counts"))
 
 
 def _lookup_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, BinnedRanges]:
@@ -208,7 +211,7 @@ def ip_province_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def ip_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unordered pair of distinct rules sharing an address, once."""
     rules = distinct_rules(parse_rules(_rule_lines(spark, data_dir)))
-    table = prepare_ranges(rules)
+    table = prepare_ranges(rules, domain=(0, RULE_NUM_MAX))
     pairs = overlapping_pairs(rules, table, RULE_KEY)
     return pairs.select(
         F.col("a_start_num").alias("a_start"),
@@ -251,42 +254,46 @@ def province_hits_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_touching(rules: DataFrame) -> DataFrame:
+    """Disjoint rules with neighbours of one province joined where one ends right before the next starts."""
+    in_order = Window.partitionBy("province").orderBy("start_num")
+    starts_anew = F.coalesce(F.col("start_num") != F.lag("end_num").over(in_order) + 1, F.lit(True)).cast("long")
+    runs = rules.withColumn("_new", starts_anew).withColumn("_run", F.sum("_new").over(in_order))
+    merged = runs.groupBy("province", "_run").agg(F.min("start_num").alias("start_num"), F.max("end_num").alias("end_num"))
+    return merged.select(*RULE_KEY)
+
+
 def register_ip2province(
     spark: SparkSession,
     rules: DataFrame,
     name: str = "ip2Province",
     miss: str = MISS_LABEL,
-    max_rules: int = 2_000_000,
 ) -> None:
     """Register SQL function ``name(BIGINT) -> STRING`` mapping an address number to its province.
 
-    The distinct, disjoint rules are sorted by start and shipped to executors
-    as a broadcast of three arrays; each Arrow batch is looked up with one
-    vectorised binary search. The rule count is checked against
-    ``max_rules`` before anything is collected; larger rule sets belong in
-    the join-based lookup (``range_lookup``).
+    Touching rules of one province are merged, and what is left is sorted by
+    start and broadcast as arrays of numbers: about 20 bytes per merged range.
+    Each Arrow batch is looked up with one vectorised binary search.
     """
-    distinct = distinct_rules(rules).where(F.col("start_num") <= F.col("end_num"))
-    n = prepare_ranges(distinct, require_disjoint=True, order=["province"]).ranges
-    if n > max_rules:
-        raise ValueError(f"{n} rules exceed max_rules={max_rules}; use the join-based lookup")
-    pdf = distinct.orderBy("start_num").toPandas()
-    starts = pdf["start_num"].to_numpy(dtype=np.int64)
-    ends = pdf["end_num"].to_numpy(dtype=np.int64)
-    labels = pdf["province"].to_numpy(dtype=object)
-    shared = spark.sparkContext.broadcast((starts, ends, labels))
+    valid = distinct_rules(rules).where(F.col("start_num") <= F.col("end_num"))
+    prepare_ranges(valid, require_disjoint=True, order=["province"])
+    pdf = merge_touching(valid).toPandas().sort_values("start_num")
+    codes, names = pd.factorize(pdf["province"])
+    starts, ends = (pdf[c].to_numpy(dtype=np.int64) for c in ("start_num", "end_num"))
+    # The last label is the one for misses.
+    labels = np.array([*names, miss], dtype=object)
+    shared = spark.sparkContext.broadcast((starts, ends, codes.astype(np.int32), labels))
 
     @F.pandas_udf("string")
     def ip2province(ip: pd.Series) -> pd.Series:
-        s, e, lab = shared.value
-        missing = ip.isna().to_numpy()
+        s, e, code, label = shared.value
         values = ip.fillna(-1).astype(np.int64).to_numpy()
-        idx = np.searchsorted(s, values, side="right") - 1
-        safe = np.clip(idx, 0, max(len(s) - 1, 0))
-        hit = (idx >= 0) & (len(s) > 0) & (values <= (e[safe] if len(s) else values - 1))
-        out = np.where(hit, lab[safe] if len(s) else miss, miss).astype(object)
-        out[missing] = None
-        return pd.Series(out)
+        place = np.searchsorted(s, values, side="right") - 1
+        found = np.full(len(values), len(label) - 1)
+        covered = place >= 0
+        covered[covered] = values[covered] <= e[place[covered]]
+        found[covered] = code[place[covered]]
+        return pd.Series(label[found], dtype=object).where(ip.notna().to_numpy(), None)
 
     spark.udf.register(name, ip2province)
 
@@ -489,7 +496,9 @@ def geo_report_to_jdbc(
     """
     rules = parse_rules(read_lines(spark, rule_path))
     ranges = rule_table(rules, disjoint=True)
-    report = hits_by_province(parse_hits(read_lines(spark, log_path)), ranges).select("province", "counts")
+    checkpoint_root(spark)
+    # Stored, so that the rows returned are those written and the job runs once.
+    report = hits_by_province(parse_hits(read_lines(spark, log_path)), ranges).select("province", "counts").checkpoint()
     jdbc.append_by_position(spark, report, url, table, properties)
     return report
 

@@ -14,7 +14,7 @@ from linesift.functions.numbers import parse_integer
 from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field
 from linesift.operators.ranking import top_k, with_global_rank
-from linesift.sources.tables import read_table
+from linesift.sources.tables import id_columns, read_table
 
 
 def score_order() -> list:
@@ -29,7 +29,7 @@ def parse_scores(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     fv = parse_integer(nth_field(v, " ", 2), "int")
     ok = has_fields(v, " ", 3) & age.isNotNull() & fv.isNotNull()
     return keep_parsed(lines, ok, on_error, "score line").select(
-        "line_id", nth_field(v, " ", 0).alias("name"), age.alias("age"), fv.alias("fv")
+        *id_columns(lines), nth_field(v, " ", 0).alias("name"), age.alias("age"), fv.alias("fv")
     )
 
 

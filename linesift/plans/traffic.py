@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import valid_ip_to_num
 from linesift.functions.splitting import has_fields, nth_field
-from linesift.operators.ranges import range_lookup
 from linesift.plans import geo
 from linesift.sources.tables import read_table
 
 
+def _stamp_parts(stamp: Column) -> list[Column]:
+    """Year, month, day, hour, minute and second; NULL when the first 14 characters are not such digits."""
+    valid = stamp.rlike(r"^[0-9]{12}[0-5][0-9]")
+    places = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
+    return [F.when(valid, F.substring(stamp, start, size)).cast("int") for start, size in places]
+
+
 def event_time(stamp: Column) -> Column:
-    """The event time of a stamp, or NULL when its first 14 characters are not a valid time."""
-    head = F.substring(stamp, 1, 14)
-    return F.when(stamp.rlike(r"^[0-9]{14}"), F.try_to_timestamp(head, F.lit("yyyyMMddHHmmss")))
+    """The UTC date and time that a stamp states, or NULL if it states none; the session's time zone plays no part."""
+    return F.try_make_timestamp_ntz(*_stamp_parts(stamp))
 
 
 def timed_hits(lines: DataFrame) -> DataFrame:
@@ -52,15 +57,11 @@ def hits_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_hits_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per (event day, province), misses under the miss label.
 
-    Hits are first combined per (day, address), so the lookup sees each
-    address once per day however hot it is.
+    The day is taken before the lookup, so only partial counts are shuffled.
     """
     table = geo.rule_table(geo.parse_rules(geo._rule_lines(spark, data_dir)), disjoint=True)
-    per_ip = timed_hits(geo._access_lines(spark, data_dir)).groupBy(F.to_date("event_at").alias("day"), "ip_num").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    labelled = range_lookup(per_ip, "ip_num", table, "province", geo.MISS_LABEL)
-    return labelled.groupBy("day", "province").agg(F.sum("_n").cast("long").alias("hits"))
+    hits = timed_hits(geo._access_lines(spark, data_dir)).select("ip_num", F.to_date("event_at").alias("day"))
+    return geo.labelled_counts(hits, table, "day").withColumnRenamed("counts", "hits")
 
 
 TIMED_HITS_SQL = f"""
@@ -89,10 +90,13 @@ def late_access_lines_per_day(spark: SparkSession, data_dir: str, late_after_hou
     a valid stamp counts, whether or not its address is usable.
     """
     lines = read_table(spark, data_dir, "access_lines").select("value", "received_at")
+    stamp = nth_field(F.col("value"), "|", 0)
     stamped = lines.select(
-        event_time(nth_field(F.col("value"), "|", 0)).alias("event_at"), F.col("received_at")
+        event_time(stamp).alias("event_at"),
+        F.try_make_timestamp(*_stamp_parts(stamp), F.lit("UTC")).alias("happened"),
+        "received_at",
     ).where(F.col("event_at").isNotNull())
-    late = F.col("received_at") > F.col("event_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
+    late = F.col("received_at") > F.col("happened") + F.make_dt_interval(hours=F.lit(late_after_hours))
     per_day = stamped.groupBy(F.to_date("event_at").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(late, F.lit(1))).alias("late_lines")
     )
@@ -108,9 +112,7 @@ def province_host_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(geo._usable(v) & has_fields(v, "|", 3))
         .select(valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num"), nth_field(v, "|", 2).alias("host"))
     )
-    per = hits.groupBy("ip_num", "host").agg(F.count(F.lit(1)).alias("_n"))
-    labelled = range_lookup(per, "ip_num", table, "province", geo.MISS_LABEL)
-    return labelled.groupBy("province", "host").agg(F.sum("_n").cast("long").alias("hits"))
+    return geo.labelled_counts(hits, table, "host").select("province", "host", F.col("counts").alias("hits"))
 
 
 LATE_ACCESS_LINES_PER_DAY_SQL = r"""

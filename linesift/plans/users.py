@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linesift.functions.numbers import parse_integer
 from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field
-from linesift.sources.tables import read_table, table_path
+from linesift.sources.tables import id_columns, read_table, table_path
 
 
 def parse_users(lines: DataFrame, on_error: str = "skip") -> DataFrame:
@@ -23,7 +23,7 @@ def parse_users(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     v = F.col("value")
     uid = parse_integer(nth_field(v, ",", 0), "long")
     return keep_parsed(lines, has_fields(v, ",", 3) & uid.isNotNull(), on_error, "user line").select(
-        "line_id", uid.alias("id"), nth_field(v, ",", 1).alias("name"), nth_field(v, ",", 2).alias("enation")
+        *id_columns(lines), uid.alias("id"), nth_field(v, ",", 1).alias("name"), nth_field(v, ",", 2).alias("enation")
     )
 
 
@@ -40,7 +40,6 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nations(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The nation list is a small lookup table: read as is, without spreading.
     return parse_nations(spark.read.parquet(table_path(data_dir, "nation_lines")).select("value"))
 
 

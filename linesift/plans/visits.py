@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field, split_fields
 from linesift.operators.ranking import top_k, top_n_per_group, with_global_rank
-from linesift.sources.tables import read_table
+from linesift.sources.tables import id_columns, read_table
 
 
 def by_counts_then(key: str) -> list:
@@ -34,7 +34,7 @@ def parse_visits(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     """Parsed visits: ``line_id, scheme, subject, teacher``; short lines are skipped (or fail the job)."""
     v = F.col("value")
     return keep_parsed(lines, has_fields(v, "/", 4), on_error, "visit line").select(
-        "line_id",
+        *id_columns(lines),
         nth_field(v, "/", 0).alias("scheme"),
         F.substring_index(nth_field(v, "/", 2), ".", 1).alias("subject"),
         nth_field(v, "/", 3).alias("teacher"),
@@ -43,7 +43,7 @@ def parse_visits(lines: DataFrame, on_error: str = "skip") -> DataFrame:
 
 def malformed_visits(lines: DataFrame) -> DataFrame:
     """Lines with fewer than four fields (NULL lines included), as stored."""
-    return lines.where(~F.coalesce(has_fields(F.col("value"), "/", 4), F.lit(False))).select("line_id", "value")
+    return lines.where(~F.coalesce(has_fields(F.col("value"), "/", 4), F.lit(False))).select(*id_columns(lines), "value")
 
 
 def count_subject_teacher(visits: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ from linesift.functions.splitting import split_fields
 from linesift.operators.ranking import top_k
 from linesift.session import fresh_folder
 from linesift.sources.files import write_text
-from linesift.sources.tables import read_lines, read_table
+from linesift.sources.tables import id_columns, read_lines, read_table
 
 
 def tokens(lines: DataFrame) -> DataFrame:
     """``line_id, pos, token``: one row per token occurrence, ``pos`` 0-based within the line."""
-    return lines.select("line_id", F.posexplode(split_fields(F.col("value"), " ")).alias("pos", "token"))
+    return lines.select(*id_columns(lines), F.posexplode(split_fields(F.col("value"), " ")).alias("pos", "token"))
 
 
 def count_tokens(lines: DataFrame) -> DataFrame:

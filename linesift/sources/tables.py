@@ -16,28 +16,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables, spread over the cluster's cores."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Read table ``name`` from a folder of Parquet tables."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A small file written as one row group scans in a single task however many
-    cores there are. Parsing dominates these jobs, so such a scan is dealt
-    round-robin over the cores before any work; unlike hashing an id, this
-    stays even when one id or one line text repeats across many rows. A large
-    input already has at least one split per core and is left untouched: no
-    shuffle is added where the scan is parallel.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a remote session exposes neither; leave the scan as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
+def id_columns(lines: DataFrame, name: str = "line_id") -> list[str]:
+    """The ingest id column when the lines carry one; plain text lines have none."""
+    return [name] if name in lines.columns else []
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,5 +32,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     columns; anything else is read as text files, one ``value`` row per line.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.parquet(path))
-    return spread(spark.read.text(path))
+        return spark.read.parquet(path)
+    return spark.read.text(path)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import ip_to_num
-from linesift.operators.ranges import OverlappingRangesError
+from linesift.operators.ranges import OverlappingRangesError, prepare_ranges
 from linesift.plans import geo, traffic
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -165,3 +167,55 @@ def test_reports_from_text_folders(spark, tmp_path):
     report = dict(geo.geo_report_to_jdbc(spark, rules_txt, log_txt, url, props).collect())
     assert report == {"North": 3, "East": 1, "南": 1, "未知": 3}
     assert dict(spark.read.jdbc(url, "access_log", properties=props).collect()) == report
+
+
+def _rules(spark, rows):
+    return spark.createDataFrame(rows, "start_num bigint, end_num bigint, province string")
+
+
+def test_overlaps_beyond_any_address_are_found(spark, tmp_path):
+    # Made-up rules: the first two overlap far above what an address folds to, the third spans nearly everything below.
+    numbers = [(100000000000, 100000000009, "A"), (100000000005, 100000000007, "B"), (5, 90000000000, "C")]
+    lines = [(i, f"a|b|{s}|{e}|x|y|{p}|z") for i, (s, e, p) in enumerate(numbers)]
+    spark.createDataFrame(lines, "line_no bigint, value string").write.parquet(str(tmp_path / "rule_lines.parquet"))
+    pairs = [tuple(r) for r in geo.ip_rule_overlaps(spark, str(tmp_path)).collect()]
+    assert pairs == [(*numbers[0], *numbers[1])]
+    with pytest.raises(OverlappingRangesError):
+        geo.rule_table(_rules(spark, numbers), disjoint=True)
+    assert geo.rule_table(_rules(spark, numbers[1:]), disjoint=True).ranges == 1
+
+
+def test_each_width_class_states_its_own_bin_rows(spark):
+    # Made-up ranges: wide ones, a crowd of narrow ones and many of medium width.
+    rows = [(i << 28, ((i + 1) << 28) - 1, "w") for i in range(10, 50)]
+    rows += [(i * 4, i * 4 + 1, "n") for i in range(200)] + [(i << 12, (i << 12) + 3000, "m") for i in range(1, 30_000)]
+    table = prepare_ranges(_rules(spark, rows), replication_budget=200_000)
+    assert [part.rows for part in table.parts] == [part.bins.count() for part in table.parts]
+
+
+def test_sql_function_with_touching_rules(spark):
+    # Made-up rules: two touching ones of a province, one touching of another, a gap, one more.
+    rules = _rules(spark, [(10, 19, "A"), (20, 29, "A"), (30, 30, "B"), (40, 49, "A")])
+    assert rows_of(geo.merge_touching(rules)) == [(10, 29, "A"), (30, 30, "B"), (40, 49, "A")]
+    geo.register_ip2province(spark, rules, "province_of")
+    asked = spark.createDataFrame([(n,) for n in (9, 10, 20, 29, 30, 31, 49, 50, None)], "n bigint")
+    got = {r.n: r.p for r in asked.selectExpr("n", "province_of(n) AS p").collect()}
+    miss = geo.MISS_LABEL
+    assert got == {9: miss, 10: "A", 20: "A", 29: "A", 30: "B", 31: miss, 49: "A", 50: miss, None: None}
+
+
+def test_event_times_do_not_depend_on_the_session_time_zone(spark, tmp_path):
+    # Made-up log lines in the hour that New York skips, and one that landed late.
+    lines = [("20260308023000000000000|1.2.3.4|h|", "2026-03-08 02:31:00Z"), ("20260308013000000000000|1.2.3.4|h|", "2026-03-08 03:00:00Z")]
+    table = spark.createDataFrame(lines, "value string, at string").selectExpr("1L AS line_id", "value", "CAST(at AS TIMESTAMP) AS received_at")
+    table.write.parquet(str(tmp_path / "access_lines.parquet"))
+    found = []
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found.append([rows_of(job(spark, str(tmp_path))) for job in (traffic.hits_per_hour, traffic.late_access_lines_per_day)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    day = datetime.date(2026, 3, 8)
+    assert found[0] == found[1] == [[(day, 1, 1), (day, 2, 1)], [(day, 2, 1, 0.5)]]

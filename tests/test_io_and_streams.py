@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linesift.plans import geo, people, words
+from linesift.sources import files, jdbc
 from linesift.sources.tables import read_table
 from linesift.streaming import counts as streaming
 from tests.conftest import rows_of
@@ -106,7 +107,7 @@ def test_stream_province_totals_into_a_table(spark, sf_dir, tmp_path):
     lines.write.parquet(source)
     url, props = _db()
     stream = streaming.line_stream(spark, source, lines.schema)
-    streaming.run_complete_to_jdbc(streaming.province_counts(stream, table), url, "access_log", props, str(tmp_path / "ck"))
+    streaming.run_upsert_to_jdbc(streaming.province_counts(stream, table), url, "access_log", props, str(tmp_path / "ck"))
     got = rows_of(spark.read.jdbc(url, "access_log", properties=props))
     assert got == rows_of(geo.hits_by_province(geo.parse_hits(lines), table))
 
@@ -138,3 +139,32 @@ def test_stream_top3_incremental_equals_batch(spark, sf_dir, tmp_path):
             visits.count_subject_teacher(visits.parse_visits(seen)), ["subject"], visits.by_counts_then("teacher"), 3
         )
         assert rows_of(top) == rows_of(want.select("subject", "teacher", "counts", "rank"))
+
+
+def test_csv_read_back_keeps_odd_names_and_empty_exports(spark, tmp_path):
+    # Made-up names with characters that CSV has to quote.
+    rows = [(1, 'two\nlines', 1), (2, 'a "b", c\\d', 2), (3, "plain", 3)]
+    people_rows = spark.createDataFrame(rows, "id bigint, name string, age int")
+    files.write_csv(people_rows.coalesce(1), str(tmp_path / "some"))
+    assert rows_of(people.person_csv_readback(spark, str(tmp_path / "some"))) == [(str(i), n, str(a)) for i, n, a in rows]
+    files.write_csv(people_rows.where("id > 5"), str(tmp_path / "none"))
+    assert people.person_csv_readback(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_streamed_totals_update_their_own_rows_over_a_restart(spark, tmp_path):
+    url, props = _db()
+    source, checkpoint = str(tmp_path / "src"), str(tmp_path / "ckpt")
+
+    def run(words_in):
+        spark.createDataFrame([(w,) for w in words_in], "value string").write.mode("append").parquet(source)
+        stream = streaming.line_stream(spark, source, spark.read.parquet(source).schema)
+        streaming.run_upsert_to_jdbc(streaming.word_counts(stream), url, "totals", props, checkpoint)
+        return rows_of(spark.read.jdbc(url, "totals", properties=props))
+
+    assert run(["a b", "a"]) == [("a", 2), ("b", 1)]
+    # A row that the stream does not know stays as it is.
+    other = spark.createDataFrame([("other", 7)], "token string, counts bigint")
+    jdbc.append_by_position(spark, other, url, "totals", props)
+    assert run(["b c"]) == [("a", 2), ("b", 2), ("c", 1), ("other", 7)]
+    with pytest.raises(ValueError):
+        jdbc.append_by_position(spark, other.select("token"), url, "totals", props)

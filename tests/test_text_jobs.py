@@ -85,15 +85,24 @@ def test_profile_json_types(spark):
             ('{"id":4,"name":5,"age":"7"}',),
             ('{"id":5,',),
             ("[1,2]",),
+            ('{"id":6} trailing',),
+            ('{"id":7}]',),
+            ('{"id":8},{"id":9}',),
+            ('{"id":10,"a<b":1,"a, b(":{"c":[1]}}',),
+            ('{"id":1,"id":11}',),
+            (None,),
         ],
         "value string",
     )
-    got, rejected, _ = profiles.load_profiles_json(lines)
-    rows = sorted(tuple(r) for r in got.collect())
+    objects, rejected = profiles.json_objects(lines)
+    rows = sorted(tuple(r) for r in profiles.profile_rows(objects).collect())
     assert rows == [
         (1, "ann", 30, None, ["a", "b"]),
         (2, None, 22, "X", None),
         (3, "cy", None, None, None),
         (4, None, None, None, None),
+        (10, None, None, None, None),
+        (11, None, None, None, None),
     ]
-    assert rejected.count() == 2
+    assert rejected.count() == 6
+    assert "a<b" in profiles.inferred_schema(objects)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linesift.plans import visits
+from linesift.sources.tables import read_lines
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = [
@@ -119,3 +120,12 @@ def test_strict_parsing_fails_on_a_malformed_line(spark):
         visits.parse_visits(lines, on_error="fail").count()
     with pytest.raises(ValueError):
         visits.parse_visits(lines, on_error="ignore")
+
+
+def test_plain_text_logs_parse_like_line_tables(spark, tmp_path):
+    # Made-up visit lines for the test.
+    lines = _lines(spark, ["http://bigdata.e.test/ann", "http://go.e.test/", "http://go.e.test/bo"])
+    lines.select("value").write.text(str(tmp_path / "log"))
+    text = read_lines(spark, str(tmp_path / "log"))
+    assert rows_of(visits.parse_visits(text)) == rows_of(visits.parse_visits(lines).drop("line_id"))
+    assert visits.malformed_visits(text).count() == 1
