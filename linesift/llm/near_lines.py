@@ -29,7 +29,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesift.llm.tables import broadcast_if_small, free_name
@@ -55,7 +55,7 @@ def deletion_keys(line: str, spans: Iterable[tuple[int, int, int]]) -> np.ndarra
 
     The lowest two bits of a key tell its kind: 0 for deletions matched at the
     same position, 1 for deletions that a whole line may equal, 2 for the whole
-    line. Kinds 1 and 2 look for each other: ``key ^ 3``.
+    line. Kinds 1 and 2 look for each other, 0 for its like.
     """
     codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     n = len(codes)
@@ -143,15 +143,15 @@ def _near_copies(lines: DataFrame, texts: DataFrame, min_chars: int) -> DataFram
         .checkpoint()
     )
     keys = worded.select("rank", "line", "spans").repartition("rank").mapInPandas(_emit_keys, "key long, rank int")
-    earliest = keys.groupBy(F.col("key").alias("wanted")).agg(F.min("rank").alias("partner"))
-    sought = F.when(F.col("key").bitwiseAND(3) == _SAME, F.col("key")).otherwise(F.col("key").bitwiseXOR(3))
-    pairs = (
-        keys.withColumn("wanted", sought)
-        .join(earliest, "wanted")
-        .where("partner < rank")
-        .select("rank", "partner")
-        .distinct()
-    )
+    kind = F.col("key").bitwiseAND(3)
+    # Few distinct lines share a key: they differ in one character at one place, or all but one have a character more.
+    meeting = Window.partitionBy(F.when(kind == _SAME, F.col("key")).otherwise(F.col("key").bitwiseOR(3)))
+
+    def earliest(wanted: int) -> Column:
+        return F.min(F.when(kind == wanted, F.col("rank"))).over(meeting)
+
+    partner = F.when(kind == _SAME, earliest(_SAME)).when(kind == _LONGER, earliest(_WHOLE)).otherwise(earliest(_LONGER))
+    pairs = keys.select("rank", partner.alias("partner")).where("partner < rank").distinct()
     other = worded.select(F.col("rank").alias("partner"), F.col("line").alias("earlier"))
     return (
         pairs.join(worded, "rank")
@@ -191,7 +191,7 @@ def repeated_lines(
     )
     return (
         lines.select("k1", "k2", place.alias("place"))
-        .join(copied, ["k1", "k2"])
+        .join(broadcast_if_small(copied), ["k1", "k2"])
         .where("near or place > first")
         .groupBy("place.id", "place.doc")
         .agg(F.collect_set("place.no").alias("removed"))
