@@ -25,6 +25,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ from sentencepiece import sentencepiece_model_pb2
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Parts of texts whose paths a worker remembers, some hundred bytes each.
-REMEMBERED = 1 << 17
+#: Parts of texts whose paths a worker remembers, some three hundred bytes each.
+REMEMBERED = 1 << 18
 #: Documents encoded before their ids are handed on.
 SLICE_ROWS = 256
 
@@ -171,11 +172,8 @@ class PieceTransducer:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; an empty text has none."""
-        ids: list[int] = []
-        if text:
-            for word in _PARTS(self.prefix + text.replace(" ", SPACE)):
-                ids += self._remembered(word)
-        return np.array(ids, dtype=np.int32)
+        words = _PARTS(self.prefix + text.replace(" ", SPACE)) if text else []
+        return np.fromiter(chain.from_iterable(map(self._remembered, words)), dtype=np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of piece ids, without the space that the normaliser put in front."""
