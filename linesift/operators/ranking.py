@@ -46,8 +46,9 @@ def with_global_rank(
     rank_col: str = "rank",
     group: Sequence[str] = (),
     tiebreak: Sequence[ColumnLike] = (),
+    rank_type: str = "int",
 ) -> DataFrame:
-    """Add a dense 1-based INT position under ``order``, restarting in every ``group``.
+    """Add a dense 1-based position of type ``rank_type`` under ``order``, restarting in every ``group``.
 
     Rows equal in every ordering column get distinct positions in an arbitrary
     order. ``tiebreak`` columns (say a unique line id) are appended to the
@@ -86,4 +87,4 @@ def with_global_rank(
             "_pos", F.col("_pos") - F.col("_first") + 1
         )
     out_cols = [c for c in df.columns]
-    return positioned.select(*out_cols, F.col("_pos").cast("int").alias(rank_col))
+    return positioned.select(*out_cols, F.col("_pos").cast(rank_type).alias(rank_col))

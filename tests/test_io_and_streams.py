@@ -100,6 +100,21 @@ def test_stream_resumes_without_loss_or_double_count(spark, sf_dir, tmp_path):
     assert total == dict(words.count_tokens(lines).collect())
 
 
+def test_snapshots_replace_folders_and_totals_survive_restarts(spark, tmp_path):
+    source, sink, ckpt = tmp_path / "src", tmp_path / "sink", str(tmp_path / "ckpt")
+    for run in range(2):
+        for n in range(9):
+            row = spark.createDataFrame([(f"all w{n % 3}",)], "value string").coalesce(1)
+            row.write.mode("append").parquet(str(source))
+        stream = streaming.line_stream(spark, str(source), row.schema)
+        streaming.run_update_counts(streaming.word_counts(stream), str(sink), ckpt, keys=["token"], compact_every=2)
+        total = dict(streaming.current_counts(spark, str(sink), ["token"]).collect())
+        assert total == {"all": 9 * (run + 1)} | {f"w{n}": 3 * (run + 1) for n in range(3)}
+        # Per run: the updates since the last snapshot but one, two snapshots and the empty one.
+        assert len(list((sink / "updates").glob("batch=*"))) <= 4 * (run + 1)
+        assert len(list((sink / "snapshots").glob("upto=*"))) <= 2 * (run + 1) + 1
+
+
 def test_stream_province_totals_into_a_table(spark, sf_dir, tmp_path):
     table = geo.rule_table(geo.parse_rules(read_table(spark, sf_dir, "rule_lines")), disjoint=True)
     lines = read_table(spark, sf_dir, "access_lines")
@@ -128,7 +143,7 @@ def test_stream_top3_incremental_equals_batch(spark, sf_dir, tmp_path):
     lines = read_table(spark, sf_dir, "visit_lines")
     ids = sorted(r.line_id for r in lines.select("line_id").distinct().collect())
     source = str(tmp_path / "src")
-    folders = [str(tmp_path / p) for p in ("sink", "pub", "ckpt")]
+    folders = [str(tmp_path / p) for p in ("pub", "ckpt")]
     for lo, hi in [(0, len(ids) // 3), (len(ids) // 3, 2 * len(ids) // 3), (2 * len(ids) // 3, len(ids))]:
         part = lines.where(F.col("line_id").between(ids[lo], ids[hi - 1]))
         part.write.mode("append").parquet(source)
