@@ -185,6 +185,8 @@ def fit_licences(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) -> Licen
     examples = _examples(spark, ordinary).repartition(4).checkpoint()
     aside = (F.pmod(F.xxhash64("words"), F.lit(4)) == 0) & (F.col("weight") <= 1)
     model = _steps().fit(examples.where(~aside))
+    if examples.where(aside).select(F.col("label") > 0).distinct().count() < 2:
+        return LicenceModel(model, 1.0, 0.0)  # too little text to calibrate on
     held = model.transform(examples.where(aside)).withColumn("chances", vector_to_array("probability"))
     seen = VectorAssembler(inputCols=["odds"], outputCol="seen").transform(
         held.select("weight", _licence_odds().alias("odds"), (F.col("label") > 0).cast("double").alias("licence"))

@@ -79,7 +79,7 @@ def _emit_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for rank, line, spans in zip(batch["rank"], batch["line"], batch["spans"], strict=True):
             keys = deletion_keys(line, [(s["kind"], s["start"], s["end"]) for s in spans])
-            yield pd.DataFrame({"key": keys, "rank": np.int32(rank)})
+            yield pd.DataFrame({"key": keys, "rank": np.int64(rank)})
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -134,7 +134,7 @@ def _near_copies(lines: DataFrame, texts: DataFrame, min_chars: int) -> DataFram
         .groupBy("k1", "k2", "first")
         .agg(F.collect_set("span").alias("spans"))
     )
-    ranked = with_global_rank(candidates, ["first"]).select("k1", "k2", "spans", "rank")
+    ranked = with_global_rank(candidates, ["first"], rank_type="long").select("k1", "k2", "spans", "rank")
     worded = (
         lines.where(F.length("line") >= min_chars)
         .join(broadcast_if_small(ranked), ["k1", "k2"])
@@ -142,7 +142,7 @@ def _near_copies(lines: DataFrame, texts: DataFrame, min_chars: int) -> DataFram
         .agg(F.first("line").alias("line"), F.first("spans").alias("spans"))
         .checkpoint()
     )
-    keys = worded.select("rank", "line", "spans").repartition("rank").mapInPandas(_emit_keys, "key long, rank int")
+    keys = worded.select("rank", "line", "spans").repartition("rank").mapInPandas(_emit_keys, "key long, rank long")
     kind = F.col("key").bitwiseAND(3)
     # Few distinct lines share a key: they differ in one character at one place, or all but one have a character more.
     meeting = Window.partitionBy(F.when(kind == _SAME, F.col("key")).otherwise(F.col("key").bitwiseOR(3)))

@@ -57,6 +57,8 @@ def test_quality_on_held_out_documents(spark):
     assert len(got) == 301
     kept = quality.keep_good_documents(docs, labels.where("quality = 1"))
     assert kept.columns == docs.columns and kept.count() == 301  # one class teaches nothing, so all stay
+    assert quality.keep_good_documents(docs.limit(0), labels).count() == 0
+    assert quality.keep_good_documents(docs, labels.limit(0)).count() == 301
 
 
 @pytest.fixture(scope="module")
@@ -184,6 +186,12 @@ def test_licence_families(spark):
     assert got == {(1000 + i, 1): family for i, family in enumerate(stated.values())}
 
 
+def test_licences_of_tables_with_little_text(spark):
+    table = spark.createDataFrame([(1, "Released under the MIT License."), (2, None)], "doc_id long, text string")
+    assert [(r["doc_id"], r["family"]) for r in licences.licence_paragraphs(table).collect()] == [(1, "MIT")]
+    assert licences.licence_paragraphs(table.limit(0)).count() == 0
+
+
 RECORDS = [
     ({"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}], "id": 4}, [("user", "a"), ("assistant", "b")]),
     ({"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}, [("user", "a"), ("assistant", "b")]),
