@@ -1,12 +1,14 @@
-"""Licence statements in documents, found paragraph by paragraph.
+"""Licence statements in documents, found line by line and across line ends.
 
-A logistic regression over sparse counts of words and word pairs sorts every paragraph
+A logistic regression over sparse counts of words and word pairs sorts every passage
 into a licence family, into ``unknown`` (it speaks of a licence, but of none
-of the families) or into ordinary text. It is trained on known wordings of
+of the families) or into ordinary text. The passages are each line by itself
+and the surroundings of each line end within a paragraph, so that a notice
+wrapped over any number of lines is also seen in one piece. It is trained on known wordings of
 each family, whole, cut and set in the midst of ordinary text, and on ordinary
 paragraphs of the corpus. Held-out examples calibrate its certainty; a family
 that falls short of it becomes ``unknown``, and so does one whose known
-wordings the paragraph does not actually contain.
+wordings the passage does not actually contain.
 
 Everything runs as DataFrame and ML column operations inside the JVM.
 """
@@ -20,12 +22,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, NGram, Normalizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesift.session import checkpoint_root
 
-#: Known wordings of each family, in which a paragraph must contain one nearly whole.
+#: Known wordings of each family, of which a passage must contain one nearly whole.
 WORDINGS: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
@@ -58,6 +60,7 @@ WORDINGS: dict[str, tuple[str, ...]] = {
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 3",
         "This library is distributed under the terms of the GNU Lesser General Public License",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by",
     ),
     "MIT": (
         "Released under the MIT License",
@@ -104,8 +107,15 @@ CUES = r"(?i)licen[cs]|copyright|rights reserved|public domain|redistribut"
 
 #: About so many ordinary paragraphs are used for fitting.
 FIT_PARAGRAPHS = 4000
-#: Share of a wording's word pairs that a paragraph must contain to confirm its family.
+#: Share of a wording's word pairs that a passage must contain to confirm its family.
 CONTAINED = 0.8
+#: Words on either side of a line end that are read together: the longest wording (21 words) with some words put in.
+REACH = 32
+#: The words that follow a line end, up to a line without words.
+_FOLLOWING = (
+    r"\n(?=([^\p{L}\p{N}\n]*+[\p{L}\p{N}]++"
+    rf"(?:[^\p{{L}}\p{{N}}\n]*+(?:\n[^\p{{L}}\p{{N}}\n]*+)?[\p{{L}}\p{{N}}]++){{0,{REACH - 1}}})?)"
+)
 
 
 class LicenceModel(NamedTuple):
@@ -133,8 +143,60 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.where(F.rlike("text", F.lit(r"[\p{L}\p{N}]"))).withColumn("words", _words(F.col("text")))
 
 
+def passages(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, line, last, text, words`` of every line that holds a word, and of every line end between two such lines.
+
+    A passage over a line end has the last words of ``line`` and the first of what follows, as far as line ``last``.
+    ``row`` tells rows of ``docs`` apart.
+    """
+    split = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        F.split("text", "\n").alias("lines"),
+        F.regexp_extract_all("text", F.lit(_FOLLOWING), F.lit(1)).alias("next"),
+    )
+    lines = split.select("row", "doc_id", F.posexplode(F.arrays_zip("lines", "next")).alias("line", "at"))
+    lines = lines.select("row", "doc_id", "line", F.col("at.lines").alias("text"), F.col("at.next").alias("next"))
+    worded = lines.where(F.rlike("text", F.lit(r"[\p{L}\p{N}]"))).withColumn("words", _words(F.col("text")))
+    alone = F.struct(F.col("line").alias("last"), "text", "words")
+    ending = F.slice("words", F.greatest(F.size("words") - REACH, F.lit(0)) + 1, REACH)
+    joined = F.struct(
+        (F.col("line") + F.size(F.split("next", "\n"))).alias("last"),
+        F.concat_ws("\n", "text", "next").alias("text"),
+        F.concat(ending, _words(F.col("next"))).alias("words"),
+    )
+    both = F.when(F.col("next") != "", F.array(alone, joined)).otherwise(F.array(alone))
+    return worded.select("row", "doc_id", "line", F.explode(both).alias("passage")).select("row", "doc_id", "line", "passage.*")
+
+
+def _without_overlaps(found: DataFrame) -> DataFrame:
+    """One row per statement, of passages that may show the same one several times.
+
+    The shortest passage of a family stands for those that start earlier and
+    hold it too. What is unknown by itself goes if it is part of a notice of a
+    known family.
+    """
+    near = Window.partitionBy("row").orderBy("line")
+    passage = F.struct("line", "last", "family")
+    joined = F.col("last") > F.col("line")
+
+    def inner(other: Column) -> Column:
+        starts_later = (other["line"] > F.col("line")) | (other["last"] == other["line"])
+        alike = (F.col("family") == UNKNOWN) | (other["family"] == F.col("family"))
+        return (other["line"] <= F.col("last")) & starts_later & alike
+
+    def outer(other: Column) -> Column:
+        return (other["last"] >= F.col("line")) & (other["last"] > other["line"]) & (other["family"] != UNKNOWN)
+
+    # A passage reaches at most as many lines ahead as it has words there.
+    ahead = found.withColumn("others", F.collect_list(passage).over(near.rangeBetween(0, REACH)))
+    shortest = ahead.where(~(joined & F.exists("others", inner))).drop("others")
+    behind = shortest.withColumn("others", F.collect_list(passage).over(near.rangeBetween(-REACH, 0)))
+    return behind.where(~((F.col("family") == UNKNOWN) & F.exists("others", outer))).drop("others")
+
+
 def _contained(own: Column, wording: str) -> Column:
-    """Share of the word pairs of ``wording`` among a paragraph's own."""
+    """Share of the word pairs of ``wording`` among a passage's own."""
     parts = _pairs(_words(F.lit(wording)))
     return F.size(F.array_intersect(parts, own)) / F.size(parts)
 
@@ -168,7 +230,7 @@ def _steps() -> Pipeline:
 
 
 def _licence_odds() -> Column:
-    """Log odds that a paragraph is not ordinary text."""
+    """Log odds that a passage is not ordinary text."""
     ordinary = F.greatest(F.least(F.col("chances")[0], F.lit(1 - 1e-9)), F.lit(1e-9))
     return F.log((1 - ordinary) / ordinary)
 
@@ -196,16 +258,18 @@ def fit_licences(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) -> Licen
 
 
 def licence_paragraphs(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) -> DataFrame:
-    """Every paragraph (line) that states a licence: ``doc_id, line, family, certainty, contained, text``.
+    """Every licence statement: ``doc_id, line, family, certainty, contained, text``.
 
-    ``certainty`` is the calibrated chance that the paragraph states a licence,
+    ``line`` is the line that it stands in or, if it is wrapped over several,
+    starts in; ``text`` is that line, with the words that follow if wrapped.
+    ``certainty`` is the calibrated chance that this text states a licence,
     ``contained`` the largest share of one of the family's wordings found in
-    it. Null, empty and blank texts have no paragraphs; repeated rows are
+    it. Null, empty and blank texts state nothing; repeated rows are
     reported alike; a table without text gives no rows.
     """
     docs = docs.select("doc_id", "text")
     fitted = fit_licences(docs, fit_paragraphs)
-    found = paragraphs(docs)
+    found = passages(docs)
     scored = fitted.classifier.transform(found.withColumn("weight", F.lit(1.0))).withColumn("chances", vector_to_array("probability"))
     # Calibrated chances of a half or more, as a bound on the classifier's own: one look at it decides on each row.
     most_ordinary = 1 / (1 + math.exp(-fitted.intercept / fitted.slope))
@@ -214,7 +278,7 @@ def licence_paragraphs(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) ->
     best = F.array_position(families, F.array_max(families)).cast("int")
     likely = (
         scored.where(F.col("chances")[0] <= most_ordinary)
-        .select("doc_id", "line", "text", "words", certainty.alias("certainty"), best.alias("best"))
+        .select("row", "doc_id", "line", "last", "text", "words", certainty.alias("certainty"), best.alias("best"))
         .withColumn("guess", F.get(F.array(*[F.lit(f) for f in FAMILIES]), F.col("best")))
         .withColumn("own", _pairs(F.col("words")))
     )
@@ -227,7 +291,8 @@ def licence_paragraphs(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) ->
     ]
     confirmed = likely.withColumn("contained", F.coalesce(*shares, F.lit(0.0)))
     family = F.when(F.col("contained") >= CONTAINED, F.col("guess")).otherwise(UNKNOWN)
-    return confirmed.select("doc_id", "line", family.alias("family"), "certainty", "contained", "text")
+    stated = _without_overlaps(confirmed.withColumn("family", family))
+    return stated.select("doc_id", "line", "family", "certainty", "contained", "text")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

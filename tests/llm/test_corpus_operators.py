@@ -186,6 +186,35 @@ def test_licence_families(spark):
     assert got == {(1000 + i, 1): family for i, family in enumerate(stated.values())}
 
 
+WRAPPED = {
+    "GPL": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "LGPL": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "BSD": """ * Redistribution and use in source and binary
+ * forms, with or without modification,
+ * are permitted provided that the following
+ * conditions are met:""",
+}
+
+
+def test_licence_notices_wrapped_over_lines(spark):
+    rnd = random.Random(3)
+    words = ["river", "stone", "light", "carry", "under", "the", "a", "of", "work", "free"]
+    plain = [" ".join(rnd.choice(words) for _ in range(rnd.randrange(3, 30))) for _ in range(300)]
+    docs = list(enumerate(plain))
+    docs += [(1000 + i, f"{plain[i]}\n{notice}\n\n{plain[i + 9]}") for i, notice in enumerate(WRAPPED.values())]
+    docs += [(2000, "Released under the\n\nMIT License and more")]
+    found = licences.licence_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    got = sorted((r["doc_id"], r["line"], r["family"]) for r in found if r["doc_id"] < 2000)
+    assert got == [(1000 + i, 1, family) for i, family in enumerate(WRAPPED)]
+    assert all("\n" not in r["text"] for r in found if r["doc_id"] == 2000)
+
+
 def test_licences_of_tables_with_little_text(spark):
     table = spark.createDataFrame([(1, "Released under the MIT License."), (2, None)], "doc_id long, text string")
     assert [(r["doc_id"], r["family"]) for r in licences.licence_paragraphs(table).collect()] == [(1, "MIT")]
