@@ -137,10 +137,14 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(F.transform(places, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1))))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, text, words`` of every line that holds a word."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.where(F.rlike("text", F.lit(r"[\p{L}\p{N}]"))).withColumn("words", _words(F.col("text")))
+def ordinary_lines(docs: DataFrame, wanted: int) -> DataFrame:
+    """Distinct ``words`` of about ``wanted`` lines without licence talk, from all over the texts."""
+    split = docs.select("doc_id", F.split("text", "\n").alias("lines")).where("lines is not null")
+    total = split.agg(F.sum(F.size("lines"))).first()[0] or 1
+    some = F.pmod(F.xxhash64("doc_id", "line"), F.lit(1 << 40)) < math.ceil(wanted / total * (1 << 40))
+    lines = split.select("doc_id", F.posexplode("lines").alias("line", "text")).where(some)
+    plain = F.rlike("text", F.lit(r"[\p{L}\p{N}]")) & ~F.rlike("text", F.lit(CUES))
+    return lines.where(plain).select(_words(F.col("text")).alias("words")).distinct()
 
 
 def passages(docs: DataFrame) -> DataFrame:
@@ -239,12 +243,7 @@ def fit_licences(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) -> Licen
     """Fit the classifier, taking ordinary text from about ``fit_paragraphs`` paragraphs of ``docs``."""
     spark = docs.sparkSession
     checkpoint_root(spark)
-    # Four paragraphs each of a share of the documents.
-    share = fit_paragraphs / 4 / max(docs.count(), 1)
-    some = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20))
-    found = paragraphs(docs.where(some)).where("line < 4")
-    ordinary = found.where(~F.rlike("text", F.lit(CUES))).select("words").distinct()
-    examples = _examples(spark, ordinary).repartition(4).checkpoint()
+    examples = _examples(spark, ordinary_lines(docs, fit_paragraphs)).repartition(4).checkpoint()
     aside = (F.pmod(F.xxhash64("words"), F.lit(4)) == 0) & (F.col("weight") <= 1)
     model = _steps().fit(examples.where(~aside))
     if examples.where(aside).select(F.col("label") > 0).distinct().count() < 2:

@@ -215,6 +215,15 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert all("\n" not in r["text"] for r in found if r["doc_id"] == 2000)
 
 
+def test_ordinary_lines_come_from_whole_texts(spark):
+    docs = [(i, "\n".join(f"{i} {line}" for line in range(50))) for i in range(100)] + [(None, None), (200, "All rights reserved")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    places = [int(r["words"][1]) for r in licences.ordinary_lines(table, 1000).collect()]
+    assert 800 < len(places) < 1200
+    assert all(150 < sum(start <= p < start + 10 for p in places) < 250 for start in range(0, 50, 10))
+    assert licences.ordinary_lines(table, 10**6).count() == 5000
+
+
 def test_licences_of_tables_with_little_text(spark):
     table = spark.createDataFrame([(1, "Released under the MIT License."), (2, None)], "doc_id long, text string")
     assert [(r["doc_id"], r["family"]) for r in licences.licence_paragraphs(table).collect()] == [(1, "MIT")]
