@@ -7,7 +7,8 @@ Each round, either labels the unlabelled documents it is sure of for the other
 to learn from. Labelled documents kept aside calibrate both, and the calibrated
 views are combined, taking them as independent given the quality.
 
-The classifiers are fitted on a bounded sample; every document is scored.
+Every unlabelled document is looked at in each round; the classifiers are fitted
+on a bounded sample of those that got a label.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesift.llm.tables import broadcast_if_small
 from linesift.session import checkpoint_root
 
-#: About so many labelled, and at most about so many unlabelled, documents are used for fitting.
+#: At most about so many labelled documents, and as many that a view is sure of, are used for fitting.
 FIT_ROWS = 10_000
 ROUNDS = 2
 #: A pseudo-label needs this probability.
@@ -109,6 +111,23 @@ def _share(part: float) -> Column:
     return F.pmod(F.xxhash64(F.lit("fit"), "id"), F.lit(1 << 20)) < math.ceil(part * (1 << 20))
 
 
+def _surely_labelled(
+    unlabelled: DataFrame, features: PipelineModel, models: dict[str, LogisticRegressionModel], wanted: int
+) -> dict[str, DataFrame]:
+    """For each view, about ``wanted`` of all the documents it is sure of (or all, if fewer), labelled ``good`` by it."""
+    sure = {view: F.abs(_margin(view)) > math.log(SURE / (1 - SURE)) for view in _VIEWS}
+    scored = _with_views(unlabelled, features)
+    for view in _VIEWS:
+        scored = models[view].transform(scored)
+    counts = scored.agg(*[F.count_if(sure[view]).alias(view) for view in _VIEWS]).first()
+    labelled = {}
+    for view in _VIEWS:
+        some = _with_views(unlabelled.where(_share(wanted / max(counts[view], 1))), features)
+        found = models[view].transform(some).where(sure[view]).withColumn("good", (_margin(view) > 0).cast("double"))
+        labelled[view] = found.select("id", "good", "text_view", "page_view").repartition(_FIT_PARTITIONS).checkpoint()
+    return labelled
+
+
 def fit_views(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, rounds: int = ROUNDS) -> CoTrained | None:
     """Co-train both views on ``labels`` (``doc_id``, ``quality`` 0 or 1); None if they lack either class.
 
@@ -126,13 +145,11 @@ def fit_views(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, roun
     features = _feature_steps().fit(described)
     columns = ["id", "good", "text_view", "page_view"]
 
-    # Both sides of these joins are samples of bounded size.
+    # A sample of bounded size.
     chosen = F.broadcast(known.where(_share(fit_rows / max(known.count(), 1))))
     labelled = _with_views(described.join(chosen, "id"), features).select(*columns)
     labelled = labelled.repartition(_FIT_PARTITIONS).checkpoint()
-    some = _share(fit_rows / max(docs.count(), 1))
-    unlabelled = described.where(some).join(known.where(some), "id", "left_anti").withColumn("good", F.lit(None).cast("double"))
-    pool = _with_views(unlabelled, features).select(*columns).repartition(_FIT_PARTITIONS).checkpoint()
+    unlabelled = described.join(broadcast_if_small(known.select("id")), "id", "left_anti")
 
     aside = F.pmod(F.xxhash64(F.lit("aside"), "id"), F.lit(4)) == 0
     train, held = labelled.where(~aside), labelled.where(aside)
@@ -143,10 +160,8 @@ def fit_views(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, roun
     taught = dict.fromkeys(_VIEWS, train)
     for _ in range(rounds):
         models = {view: _fit(taught[view], view) for view in _VIEWS}
-        for view, other in (_VIEWS, _VIEWS[::-1]):
-            margin = _margin(view)
-            sure = models[view].transform(pool).where(F.abs(margin) > math.log(SURE / (1 - SURE)))
-            taught[other] = train.union(sure.withColumn("good", (margin > 0).cast("double")).select(*columns))
+        sure = _surely_labelled(unlabelled, features, models, fit_rows)
+        taught = {other: train.union(sure[view].select(*columns)) for view, other in (_VIEWS, _VIEWS[::-1])}
     models = {view: _fit(taught[view], view) for view in _VIEWS}
     calibrations = {view: _calibrate(models[view].transform(held), view) for view in _VIEWS}
     return CoTrained(features, models, calibrations, math.log(counts[True, 1.0] / counts[True, 0.0]))

@@ -61,6 +61,22 @@ def test_quality_on_held_out_documents(spark):
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == 301
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark, monkeypatch):
+    rows = quality_rows(1200)
+    docs = spark.createDataFrame([r[:4] for r in rows], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(r[0], r[5]) for r in rows if r[0] < 1000], "doc_id long, quality int")
+    taught = []
+    fit = quality._fit
+
+    def counted(table, view):
+        taught.append(table.where("id >= 1000").count())
+        return fit(table, view)
+
+    monkeypatch.setattr(quality, "_fit", counted)
+    quality.fit_views(docs, labels, fit_rows=200, rounds=1)
+    assert taught[:2] == [0, 0] and max(taught) > 100
+
+
 @pytest.fixture(scope="module")
 def transducer():
     if "TOKENIZER_DIR" not in os.environ:
