@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in blocks of about so many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
+_WORDS_AT_ONCE = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -62,12 +63,15 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word."""
-        if not len(self):
-            return np.empty(0, dtype=np.uint64)
         lengths = np.diff(self.cuts)
-        powers = np.cumprod(np.full(lengths.max(), _BASE, dtype=np.uint64))
-        from_end = np.repeat(self.cuts[1:] - 1, lengths) - np.arange(len(self.data))
-        return mix(np.add.reduceat(_BYTE_VALUES[self.data] * powers[from_end], self.cuts[:-1]))
+        powers = np.cumprod(np.full(lengths.max(initial=0), _BASE, dtype=np.uint64))
+        sums = np.empty(len(self), dtype=np.uint64)
+        for first in range(0, len(self), _WORDS_AT_ONCE):  # bytes take up to 30 times their room here
+            cuts = self.cuts[first : first + _WORDS_AT_ONCE + 1]
+            ends = np.repeat(cuts[1:] - 1, lengths[first : first + _WORDS_AT_ONCE])
+            parts = _BYTE_VALUES[self.data[cuts[0] : cuts[-1]]] * powers[ends - np.arange(cuts[0], cuts[-1])]
+            sums[first : first + _WORDS_AT_ONCE] = np.add.reduceat(parts, cuts[:-1] - cuts[0])
+        return mix(sums)
 
     def texts(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The words from ``first`` up to, not including, ``last``, joined by one space, for each pair."""

@@ -35,6 +35,8 @@ TOP = 2_000
 #: A phrase goes when a longer one accounts for this many percent of it.
 CONTAINED_PERCENT = 80
 SCALE = 2_000_000
+#: Parts in which a language's phrases are ranked before they meet.
+SHARES = 32
 #: One place in so many starts a new chunk.
 TRIGGER_EVERY = 16
 
@@ -122,7 +124,7 @@ def _count_phrases(n: int, frequent):
         for batch in batches:
             held.append(batch)
             size += batch.nbytes
-            if size >= 4 * BLOCK_BYTES:  # the more chunks are counted together, the fewer counts leave the task
+            if size >= 3 * BLOCK_BYTES:  # the more chunks are counted together, the fewer counts leave the task
                 found = _phrases_of(pa.Table.from_batches(held), n, wanted)
                 held, size = [], 0
                 if found:
@@ -229,7 +231,10 @@ def mine_phrases(
     accounted = F.expr(f"cast(longer as {wide}) * 100 >= cast(a as {wide}) * {contained_percent}")
     kept = scored.join(inside, ["lang", "phrase"], "left").where(~F.coalesce(accounted, F.lit(False)))
     best = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    ranked = top_n_per_group(best, ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")], top)
+    # The best of each share come first, so that one language never fills a task.
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    shares = best.withColumn("share", F.pmod(F.hash("phrase"), F.lit(SHARES)))
+    ranked = top_n_per_group(top_n_per_group(shares, ["lang", "share"], order, top), ["lang"], order, top)
     return ranked.join(F.broadcast(totals), "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score"
     )
