@@ -32,6 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linesift.llm.slot_filter import hash_may_occur
 from linesift.llm.tables import broadcast_if_small, free_name
 from linesift.operators.ranking import with_global_rank
 from linesift.session import checkpoint_root
@@ -215,15 +216,20 @@ def dedup_lines(
     rid, rdoc, rlist, lines, doc = (
         free_name(docs, c) for c in ("removed_id", "removed_doc", "removed_list", "all_lines", "text_hash")
     )
-    removed = removed.toDF(rid, rdoc, rlist)
+    removed = removed.toDF(rid, rdoc, rlist).checkpoint()
+    hashed = docs.withColumn(doc, F.xxhash64(text_col))
+    # Texts that surely keep all lines need no shuffle.
+    loses = hash_may_occur(removed.select(rdoc), F.col(doc))
+    none = F.array().cast("array<int>")
+    whole = hashed.where(~loses).select(*docs.columns, *([none.alias(removed_col)] if removed_col else []))
     # Only the split text crosses the join; the text is put together again above it.
-    split = docs.withColumns({lines: F.split(text_col, "\n"), doc: F.xxhash64(text_col)}).drop(text_col)
+    split = hashed.where(loses).withColumn(lines, F.split(text_col, "\n")).drop(text_col)
     joined = split.join(removed, F.col(id_col).eqNullSafe(F.col(rid)) & (F.col(doc) == F.col(rdoc)), "left")
-    gone = F.coalesce(F.array_sort(rlist), F.array().cast("array<int>"))
+    gone = F.coalesce(F.array_sort(rlist), none)
     stays = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
     cleaned = F.array_join(F.transform(stays, lambda i: F.get(F.col(lines), i)), "\n")
     columns = [F.when(F.col(lines).isNotNull(), cleaned).alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    return joined.select(*columns, *([gone.alias(removed_col)] if removed_col else []))
+    return whole.union(joined.select(*columns, *([gone.alias(removed_col)] if removed_col else [])))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

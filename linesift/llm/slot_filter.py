@@ -8,7 +8,8 @@ or count. More hashes make the filter let more pass, never larger or wrong.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOT_BITS = 27
@@ -29,3 +30,14 @@ def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False for every hash that was surely not given to ``build_filter``."""
     slots = hashes >> np.uint64(64 - SLOT_BITS)
     return (table[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
+
+
+def hash_may_occur(hashes: DataFrame, wanted: Column) -> Column:
+    """False where ``wanted``, never null, is surely not in the one column of ``hashes``."""
+    table = hashes.sparkSession.sparkContext.broadcast(build_filter(hashes))
+
+    @F.arrow_udf("boolean")
+    def occurs(values: pa.Array) -> pa.Array:
+        return pa.array(may_hold(table.value, values.to_numpy().view(np.uint64)))
+
+    return occurs(wanted)
