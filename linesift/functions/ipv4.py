@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _VALID = r"^[0-9]{1,3}(\.[0-9]{1,3}){0,3}\.?\z"
+_VALID_MANY_DOTS = r"^[0-9]{1,3}(\.[0-9]{1,3}){0,3}\.*\z"
 
 # The largest number the fold can produce: four parts of 999.
 IP_NUM_MAX = 0
@@ -19,9 +20,9 @@ for _ in range(4):
     IP_NUM_MAX = (IP_NUM_MAX << 8) | 999
 
 
-def ip_is_valid(ip: Column) -> Column:
-    """True when ``ip`` has the shape described above; False for NULL."""
-    return F.coalesce(ip.rlike(_VALID), F.lit(False))
+def ip_is_valid(ip: Column, many_dots: bool = False) -> Column:
+    """True when ``ip`` has the shape described above; False for NULL. ``many_dots`` accepts any number of trailing dots."""
+    return F.coalesce(ip.rlike(_VALID_MANY_DOTS if many_dots else _VALID), F.lit(False))
 
 
 def _fold(ip: Column) -> Column:
@@ -44,9 +45,9 @@ def _fold(ip: Column) -> Column:
     return F.when(dots == 0, fold(1)).when(dots == 1, fold(2)).when(dots == 2, fold(3)).otherwise(fold(4))
 
 
-def ip_to_num(ip: Column) -> Column:
+def ip_to_num(ip: Column, many_dots: bool = False) -> Column:
     """Fold an address into a BIGINT; NULL when the address is not valid."""
-    return F.when(ip_is_valid(ip), _fold(ip))
+    return F.when(ip_is_valid(ip, many_dots), _fold(ip))
 
 
 def valid_ip_to_num(ip: Column) -> Column:

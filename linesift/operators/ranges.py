@@ -323,6 +323,46 @@ def range_lookup(
     return current.select(*keep, F.coalesce(*labels, fallback).alias(out))
 
 
+def merge_ranges(ranges: DataFrame, group: list[str], start: str = "start_num", end: str = "end_num") -> DataFrame:
+    """The fewest ranges per ``group`` that cover the same whole numbers: ``*group, start, end``.
+
+    Ranges that overlap, repeat, contain or directly follow one another are
+    joined; those with start > end cover nothing. A range starts a new run when
+    it lies beyond all before it. That is found per group and coarse bin of the
+    starts; what earlier bins reach is one number per bin, so a group that holds
+    most of the ranges is spread over tasks.
+    """
+    keys = [*group, "_cell"]
+    cells = ranges.where(F.col(start) <= F.col(end)).select(*group, start, end).withColumn("_cell", _coarse_bin(F.col(start)))
+
+    def others(order: Column, *by: str):
+        return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def with_cells(rows: DataFrame, facts: DataFrame) -> DataFrame:
+        named = facts.toDF(*[f"_of_{c}" if c in keys else c for c in facts.columns])
+        same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
+        return rows.join(named, same).drop(*[f"_of_{c}" for c in keys])
+
+    reach = cells.groupBy(*keys).agg(F.max(end).alias("_max"))
+    earlier = reach.select(*keys, F.max("_max").over(others(F.asc("_cell"), *group)).alias("_earlier"))
+    inside = Window.partitionBy(*keys).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.greatest(F.max(end).over(inside), F.col("_earlier"))
+    firsts = with_cells(cells, earlier).withColumn("_before", before)
+    firsts = firsts.where(F.col("_before").isNull() | (F.col(start) > F.col("_before") + 1))
+
+    # A run ends where everything before the next run ends; the last one ends with its group.
+    next_in_cell = F.lead("_before").over(Window.partitionBy(*keys).orderBy(start))
+    heads = firsts.groupBy(*keys).agg(F.min_by("_before", start).alias("_head"))
+    heads = reach.select(*keys, "_max").join(heads.toDF(*[f"_h_{c}" for c in heads.columns]), [F.col(c).eqNullSafe(F.col(f"_h_{c}")) for c in keys], "left")
+    following = Window.partitionBy(*group).orderBy("_cell").rowsBetween(1, Window.unboundedFollowing)
+    later = heads.select(
+        *keys,
+        F.coalesce(F.first("_h__head", ignorenulls=True).over(following), F.max("_max").over(Window.partitionBy(*group))).alias("_later"),
+    )
+    runs = with_cells(firsts.withColumn("_next", next_in_cell), later)
+    return runs.select(*group, start, F.coalesce("_next", "_later").alias(end))
+
+
 def overlapping_pairs(
     ranges: DataFrame, table: BinnedRanges, key: list[str], left: str = "a_", right: str = "b_"
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import ip_is_valid, ip_to_num, valid_ip_to_num
@@ -29,6 +29,7 @@ from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field
 from linesift.operators.ranges import (
     BinnedRanges,
+    merge_ranges,
     overlapping_pairs,
     prepare_ranges,
     range_anti_join,
@@ -46,6 +47,9 @@ MISS_LABEL = "未知"
 WEIGHTED_MISS_LABEL = "unknow"
 WEIGHT_PER_HIT = 3
 
+#: Rules that the SQL function takes along to every task, some 200 MB.
+FUNCTION_RULES = 10_000_000
+
 RULE_KEY = ["start_num", "end_num", "province"]
 # Range numbers have up to 18 digits, more than any address folds to.
 RULE_NUM_MAX = 10**18 - 1
@@ -94,8 +98,8 @@ def parse_access(lines: DataFrame) -> DataFrame:
 
 
 def encode_access(lines: DataFrame) -> DataFrame:
-    """``line_id, ip, ip_num``; ip_num is NULL when the address does not fold."""
-    return parse_access(lines).withColumn("ip_num", ip_to_num(F.col("ip")))
+    """``line_id, ip, ip_num``; ip_num is NULL when the address does not fold. All trailing dots are dropped."""
+    return parse_access(lines).withColumn("ip_num", ip_to_num(F.col("ip"), many_dots=True))
 
 
 def _usable(value: Column) -> Column:
@@ -254,30 +258,24 @@ def province_hits_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_touching(rules: DataFrame) -> DataFrame:
-    """Disjoint rules with neighbours of one province joined where one ends right before the next starts."""
-    in_order = Window.partitionBy("province").orderBy("start_num")
-    starts_anew = F.coalesce(F.col("start_num") != F.lag("end_num").over(in_order) + 1, F.lit(True)).cast("long")
-    runs = rules.withColumn("_new", starts_anew).withColumn("_run", F.sum("_new").over(in_order))
-    merged = runs.groupBy("province", "_run").agg(F.min("start_num").alias("start_num"), F.max("end_num").alias("end_num"))
-    return merged.select(*RULE_KEY)
-
-
 def register_ip2province(
     spark: SparkSession,
     rules: DataFrame,
     name: str = "ip2Province",
     miss: str = MISS_LABEL,
-) -> None:
+    max_rules: int = FUNCTION_RULES,
+) -> bool:
     """Register SQL function ``name(BIGINT) -> STRING`` mapping an address number to its province.
 
-    Touching rules of one province are merged, and what is left is sorted by
-    start and broadcast as arrays of numbers: about 20 bytes per merged range.
-    Each Arrow batch is looked up with one vectorised binary search.
+    The rules are sorted by start and broadcast as arrays of numbers, about 20
+    bytes each; every Arrow batch is looked up with one vectorised binary
+    search. Returns False, with nothing registered, for more than ``max_rules``
+    rules: those are for a join (see ``hits_by_province``).
     """
     valid = distinct_rules(rules).where(F.col("start_num") <= F.col("end_num"))
-    prepare_ranges(valid, require_disjoint=True, order=["province"])
-    pdf = merge_touching(valid).toPandas().sort_values("start_num")
+    if prepare_ranges(valid, domain=(0, RULE_NUM_MAX), require_disjoint=True, order=["province"]).ranges > max_rules:
+        return False
+    pdf = valid.toPandas().sort_values("start_num")
     codes, names = pd.factorize(pdf["province"])
     starts, ends = (pdf[c].to_numpy(dtype=np.int64) for c in ("start_num", "end_num"))
     # The last label is the one for misses.
@@ -296,25 +294,34 @@ def register_ip2province(
         return pd.Series(label[found], dtype=object).where(ip.notna().to_numpy(), None)
 
     spark.udf.register(name, ip2province)
+    return True
 
 
-def province_hits_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_hits_sql_function(spark: SparkSession, data_dir: str, max_rules: int = FUNCTION_RULES) -> DataFrame:
     """Hits per province in SQL through the registered function ``ip2Province``.
 
     The SQL first combines hits per address number, so the function runs once
-    per distinct address rather than once per hit.
+    per distinct address rather than once per hit. More than ``max_rules`` rules
+    are joined to the hits instead, with the same result.
     """
-    register_ip2province(spark, parse_rules(_rule_lines(spark, data_dir)))
-    parse_hits(_access_lines(spark, data_dir)).select("ip_num").createOrReplaceTempView("v_log")
+    rules = parse_rules(_rule_lines(spark, data_dir))
+    hits = parse_hits(_access_lines(spark, data_dir)).select("ip_num")
+    if register_ip2province(spark, rules, max_rules=max_rules):
+        hits.createOrReplaceTempView("v_log")
+        counts = spark.sql(
+            """
+            SELECT ip2Province(ip_num) AS province, CAST(sum(n) AS BIGINT) AS counts
+            FROM (SELECT ip_num, count(*) AS n FROM v_log GROUP BY ip_num)
+            GROUP BY ip2Province(ip_num)
+            """
+        )
+    else:
+        counts = hits_by_province(hits, rule_table(rules, disjoint=True))
+    counts.createOrReplaceTempView("v_province_counts")
     return spark.sql(
         """
-        SELECT province, counts,
-               CAST(row_number() OVER (ORDER BY counts DESC, province) AS INT) AS rank
-        FROM (
-          SELECT ip2Province(ip_num) AS province, CAST(sum(n) AS BIGINT) AS counts
-          FROM (SELECT ip_num, count(*) AS n FROM v_log GROUP BY ip_num)
-          GROUP BY ip2Province(ip_num)
-        )
+        SELECT province, counts, CAST(row_number() OVER (ORDER BY counts DESC, province) AS INT) AS rank
+        FROM v_province_counts
         """
     )
 
@@ -471,6 +478,23 @@ def isp_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits_by_rule_field(spark, data_dir, 9, "isp")
 
 
+def hits_per_area_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per telephone area code (rule field 10), ``''`` for rules without one; misses under the miss label."""
+    v = F.col("value")
+    rules = keep_parsed(_rule_lines(spark, data_dir), _rule_ok(v), "skip", "rule line").select(
+        nth_field(v, "|", 2).cast("long").alias("start_num"),
+        nth_field(v, "|", 3).cast("long").alias("end_num"),
+        F.when(has_fields(v, "|", 11), nth_field(v, "|", 10)).otherwise("").alias("province"),
+    )
+    hits = encode_access(_access_lines(spark, data_dir)).where(F.col("ip_num").isNotNull())
+    return labelled_counts(hits, rule_table(rules, disjoint=True)).withColumnRenamed("province", "area_code")
+
+
+def compact_ip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest ranges per province that cover the same numbers as the rules."""
+    return merge_ranges(parse_rules(_rule_lines(spark, data_dir)), ["province"])
+
+
 def rule_addresses_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province: number of distinct rules and addresses they span (overlaps not merged)."""
     rules = distinct_rules(parse_rules(_rule_lines(spark, data_dir))).where(F.col("start_num") <= F.col("end_num"))
@@ -525,7 +549,7 @@ SELECT line_no, value FROM rule_lines WHERE line_no NOT IN (SELECT line_no FROM
 
 DISTINCT_RULES_SQL = f"SELECT DISTINCT start_num, end_num, province FROM ({RULES_SQL})"
 
-ACCESS_SQL = r"""
+_ACCESS_SQL = r"""
 WITH s AS (
   SELECT line_id, value,
          CASE WHEN value <> '' AND rtrim(value, '|') = '' THEN []::VARCHAR[]
@@ -533,16 +557,41 @@ WITH s AS (
   FROM access_lines
 )
 SELECT line_id, value, f[2] AS ip, f[3] AS host, len(f) AS nf,
-       CASE WHEN regexp_full_match(f[2], '[0-9]{1,3}(\.[0-9]{1,3}){0,3}\.?')
+       CASE WHEN regexp_full_match(f[2], '[0-9]{1,3}(\.[0-9]{1,3}){0,3}DOTS')
             THEN list_reduce(list_transform(string_split(rtrim(f[2], '.'), '.'), lambda x: x::BIGINT),
                              lambda a, b: (a << 8) | b)
        END AS ip_num
 FROM s WHERE len(f) >= 2
 """
+ACCESS_SQL = _ACCESS_SQL.replace("DOTS", r"\.?")
+#: Accepts addresses with any number of trailing dots.
+ACCESS_MANY_DOTS_SQL = _ACCESS_SQL.replace("DOTS", r"\.*")
 
 PARSE_ACCESS_LOG_SQL = f"SELECT line_id, ip FROM ({ACCESS_SQL})"
 
-ENCODE_IPV4_SQL = f"SELECT line_id, ip, ip_num FROM ({ACCESS_SQL})"
+ENCODE_IPV4_SQL = f"SELECT line_id, ip, ip_num FROM ({ACCESS_MANY_DOTS_SQL})"
+
+HITS_PER_AREA_CODE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT r.start_num, r.end_num, CASE WHEN len(string_split(rtrim(l.value, '|'), '|')) >= 11
+                                          THEN string_split(l.value, '|')[11] ELSE '' END AS area_code
+  FROM ({RULES_SQL}) r JOIN rule_lines l USING (line_no)
+)
+SELECT coalesce(r.area_code, '未知') AS area_code, count(*)::BIGINT AS counts
+FROM ({ACCESS_MANY_DOTS_SQL}) h LEFT JOIN r ON h.ip_num BETWEEN r.start_num AND r.end_num
+WHERE h.ip_num IS NOT NULL GROUP BY 1
+"""
+
+COMPACT_IP_RULES_SQL = f"""
+WITH marked AS (
+  SELECT *, start_num > 1 + coalesce(max(end_num) OVER (
+              PARTITION BY province ORDER BY start_num, end_num ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -2) AS anew
+  FROM ({RULES_SQL}) WHERE start_num <= end_num
+), runs AS (
+  SELECT *, sum(anew::INT) OVER (PARTITION BY province ORDER BY start_num, end_num ROWS UNBOUNDED PRECEDING) AS run FROM marked
+)
+SELECT province, min(start_num) AS start_num, max(end_num) AS end_num FROM runs GROUP BY province, run
+"""
 
 HITS_SQL = f"SELECT line_id, ip_num, host, nf FROM ({ACCESS_SQL}) WHERE ip_num IS NOT NULL"
 

@@ -9,27 +9,16 @@ are a valid date and time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import valid_ip_to_num
 from linesift.functions.splitting import has_fields, nth_field
+from linesift.functions.stamps import stamp_instant, stamp_local
 from linesift.plans import geo
 from linesift.sources.tables import read_table
 
 
-def _stamp_parts(stamp: Column) -> list[Column]:
-    """Year, month, day, hour, minute and second; NULL when the first 14 characters are not such digits."""
-    valid = stamp.rlike(r"^[0-9]{12}[0-5][0-9]")
-    places = [(1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)]
-    return [F.when(valid, F.substring(stamp, start, size)).cast("int") for start, size in places]
-
-
-def event_time(stamp: Column) -> Column:
-    """The UTC date and time that a stamp states, or NULL if it states none; the session's time zone plays no part."""
-    return F.try_make_timestamp_ntz(*_stamp_parts(stamp))
-
-
 def timed_hits(lines: DataFrame) -> DataFrame:
     """``ip_num, event_at``: hits with a usable address and a valid event stamp."""
     v = F.col("value")
@@ -40,7 +29,7 @@ def timed_hits(lines: DataFrame) -> DataFrame:
         lines.where(usable)
         .select(
             valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num"),
-            event_time(nth_field(v, "|", 0)).alias("event_at"),
+            stamp_local(nth_field(v, "|", 0)).alias("event_at"),
         )
         .where(F.col("event_at").isNotNull())
     )
@@ -92,9 +81,7 @@ def late_access_lines_per_day(spark: SparkSession, data_dir: str, late_after_hou
     lines = read_table(spark, data_dir, "access_lines").select("value", "received_at")
     stamp = nth_field(F.col("value"), "|", 0)
     stamped = lines.select(
-        event_time(stamp).alias("event_at"),
-        F.try_make_timestamp(*_stamp_parts(stamp), F.lit("UTC")).alias("happened"),
-        "received_at",
+        stamp_local(stamp).alias("event_at"), stamp_instant(stamp).alias("happened"), "received_at"
     ).where(F.col("event_at").isNotNull())
     late = F.col("received_at") > F.col("happened") + F.make_dt_interval(hours=F.lit(late_after_hours))
     per_day = stamped.groupBy(F.to_date("event_at").alias("day")).agg(

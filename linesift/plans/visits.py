@@ -12,13 +12,13 @@ the distributed ranking operators instead of single-partition windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesift.functions.policy import keep_parsed
 from linesift.functions.splitting import has_fields, nth_field, split_fields
 from linesift.operators.ranking import top_k, top_n_per_group, with_global_rank
-from linesift.sources.tables import id_columns, read_table
+from linesift.sources.tables import id_columns, read_lines, read_table
 
 
 def by_counts_then(key: str) -> list:
@@ -30,14 +30,15 @@ def by_counts_then(key: str) -> list:
 LISTED_SUBJECTS = ("javaee", "php", "bigdata")
 
 
-def parse_visits(lines: DataFrame, on_error: str = "skip") -> DataFrame:
-    """Parsed visits: ``line_id, scheme, subject, teacher``; short lines are skipped (or fail the job)."""
+def parse_visits(lines: DataFrame, on_error: str = "skip", *keep: Column) -> DataFrame:
+    """Parsed visits: ``line_id, scheme, subject, teacher`` and the columns ``keep``; short lines are skipped (or fail the job)."""
     v = F.col("value")
     return keep_parsed(lines, has_fields(v, "/", 4), on_error, "visit line").select(
         *id_columns(lines),
         nth_field(v, "/", 0).alias("scheme"),
         F.substring_index(nth_field(v, "/", 2), ".", 1).alias("subject"),
         nth_field(v, "/", 3).alias("teacher"),
+        *keep,
     )
 
 
@@ -155,6 +156,33 @@ def subject_teacher_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_log_top_teachers(spark: SparkSession, log_path: str, n: int = 3) -> DataFrame:
+    """The ``n`` most visited teachers of every subject, from a folder of plain text logs, one URL per line."""
+    counts = count_subject_teacher(parse_visits(read_lines(spark, log_path)))
+    return top_n_per_group(counts, ["subject"], by_counts_then("teacher"), n).select(
+        "subject", "teacher", "counts", "rank"
+    )
+
+
+def teacher_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ranking of teachers within subjects, with their rank on the calendar day before and the change.
+
+    Days are UTC dates of arrival. A positive change is a rise; both columns are
+    NULL for teachers without visits on the day before.
+    """
+    lines = read_table(spark, data_dir, "visit_lines").select("line_id", "value", "received_at")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    visits = parse_visits(lines, "skip", day.alias("day"))
+    counts = visits.groupBy("day", "subject", "teacher").agg(F.count(F.lit(1)).alias("counts"))
+    ranked = with_global_rank(counts, by_counts_then("teacher"), group=["day", "subject"])
+    days = Window.partitionBy("subject", "teacher").orderBy("day")
+    follows = F.lag("day").over(days) == F.date_sub("day", 1)
+    previous = F.when(follows, F.lag("rank").over(days))
+    return ranked.select("day", "subject", "teacher", "counts", "rank", previous.alias("previous_rank")).withColumn(
+        "change", F.col("previous_rank") - F.col("rank")
+    )
+
+
 def subject_teacher_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per (subject, teacher) and the teacher's share of the subject's visits.
 
@@ -276,6 +304,17 @@ FROM ({SUBJECT_TEACHER_COUNTS_SQL})
 
 SUBJECT_TOP3_TEACHERS_SQL = f"SELECT * FROM ({SUBJECT_TEACHER_RANKING_SQL}) WHERE rank <= 3"
 
+TEACHER_RANK_CHANGES_SQL = f"""
+WITH c AS (
+  SELECT received_at::TIMESTAMP::DATE AS day, subject, teacher, count(*)::BIGINT AS counts
+  FROM ({VISITS_SQL.replace("SELECT line_id", "SELECT received_at, line_id")}) GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY day, subject ORDER BY counts DESC, teacher)::INTEGER AS rank FROM c
+)
+SELECT r.*, p.rank AS previous_rank, p.rank - r.rank AS change
+FROM r LEFT JOIN r p ON p.day + 1 = r.day AND p.subject = r.subject AND p.teacher = r.teacher
+"""
+
 SUBJECT_TOP3_TEACHERS_LISTED_SQL = f"""
 SELECT subject, list({{'teacher': teacher, 'counts': counts}} ORDER BY rank) AS top
 FROM ({SUBJECT_TOP3_TEACHERS_SQL}) GROUP BY subject

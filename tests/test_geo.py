@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import ip_to_num
-from linesift.operators.ranges import OverlappingRangesError, prepare_ranges
+from linesift.functions.stamps import stamp_local
+from linesift.operators.ranges import OverlappingRangesError, merge_ranges, prepare_ranges
 from linesift.plans import geo, traffic
 from tests.conftest import duck, rows_of, sql_rows
 
@@ -33,6 +35,8 @@ CASES = [
     ("rule_addresses_per_province", geo.rule_addresses_per_province, geo.RULE_ADDRESSES_PER_PROVINCE_SQL),
     ("city_hits", geo.city_hits, geo.CITY_HITS_SQL),
     ("isp_hits", geo.isp_hits, geo.ISP_HITS_SQL),
+    ("hits_per_area_code", geo.hits_per_area_code, geo.HITS_PER_AREA_CODE_SQL),
+    ("compact_ip_rules", geo.compact_ip_rules, geo.COMPACT_IP_RULES_SQL),
     ("hits_per_hour", traffic.hits_per_hour, traffic.HITS_PER_HOUR_SQL),
     ("province_hits_per_day", traffic.province_hits_per_day, traffic.PROVINCE_HITS_PER_DAY_SQL),
     ("late_access_lines_per_day", traffic.late_access_lines_per_day, traffic.LATE_ACCESS_LINES_PER_DAY_SQL),
@@ -130,13 +134,11 @@ def test_no_nested_loop_in_range_join(spark, sf_dir):
 
 
 def test_event_time_rejects_bad_stamps(spark):
-    from pyspark.sql import functions as F
-
     df = spark.createDataFrame(
-        [("20260302000029381130487",), ("2026030200002",), ("20261302000029",), ("x0260302000029",), ("",)], "s string"
+        [("20260302000029381130487",), ("2026030200002",), ("20261302000029",), ("x0260302000029",), ("",), ("00000302000029",), ("20260302000060",)], "s string"
     )
-    got = [r[0] for r in df.select(traffic.event_time(F.col("s")).cast("string")).collect()]
-    assert got == ["2026-03-02 00:00:29", None, None, None, None]
+    got = [r[0] for r in df.select(stamp_local(F.col("s")).cast("string")).collect()]
+    assert got == ["2026-03-02 00:00:29", *[None] * 6]
 
 
 def test_sql_function_handles_null_and_empty_rules(spark):
@@ -169,6 +171,35 @@ def test_reports_from_text_folders(spark, tmp_path):
     assert dict(spark.read.jdbc(url, "access_log", properties=props).collect()) == report
 
 
+def test_every_trailing_dot_is_dropped(spark):
+    lines = spark.createDataFrame([(1, "s|1.2.3..|h"), (2, "s|...|h"), (3, "s|1..2|h")], "line_id bigint, value string")
+    assert [r.ip_num for r in geo.encode_access(lines).orderBy("line_id").collect()] == [66051, None, None]
+
+
+def test_more_rules_than_the_sql_function_takes(spark, sf_dir):
+    few = geo.province_hits_sql_function(spark, sf_dir, max_rules=1)
+    assert rows_of(few) == rows_of(geo.province_hits_sql_function(spark, sf_dir))
+
+
+@pytest.mark.parametrize("top", [60, 1 << 26, 10**18 - 1000])
+def test_merged_ranges_are_the_fewest(spark, top):
+    rnd = random.Random(top)
+    rows = []
+    for i in range(250):
+        start = rnd.randrange(top)
+        rows.append((start, start + rnd.randrange(-1, max(3, top // 900)), None if i % 9 == 0 else rnd.choice("ab")))
+    want = []
+    for group in ("a", "b", None):
+        runs = []
+        for start, end in sorted((s, e) for s, e, g in rows if g == group and s <= e):
+            if runs and start <= runs[-1][1] + 1:
+                runs[-1][1] = max(runs[-1][1], end)
+            else:
+                runs.append([start, end])
+        want += [(group, *run) for run in runs]
+    assert rows_of(merge_ranges(_rules(spark, rows), ["province"])) == sorted(want, key=repr)
+
+
 def _rules(spark, rows):
     return spark.createDataFrame(rows, "start_num bigint, end_num bigint, province string")
 
@@ -196,7 +227,7 @@ def test_each_width_class_states_its_own_bin_rows(spark):
 def test_sql_function_with_touching_rules(spark):
     # Made-up rules: two touching ones of a province, one touching of another, a gap, one more.
     rules = _rules(spark, [(10, 19, "A"), (20, 29, "A"), (30, 30, "B"), (40, 49, "A")])
-    assert rows_of(geo.merge_touching(rules)) == [(10, 29, "A"), (30, 30, "B"), (40, 49, "A")]
+    assert rows_of(merge_ranges(rules, ["province"])) == [("A", 10, 29), ("A", 40, 49), ("B", 30, 30)]
     geo.register_ip2province(spark, rules, "province_of")
     asked = spark.createDataFrame([(n,) for n in (9, 10, 20, 29, 30, 31, 49, 50, None)], "n bigint")
     got = {r.n: r.p for r in asked.selectExpr("n", "province_of(n) AS p").collect()}

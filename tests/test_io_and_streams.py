@@ -49,6 +49,41 @@ def test_export_round_trip(spark, people_db, tmp_path):
         people.person_export_json_csv(spark, url, props, json_path, str(tmp_path / "c2"))
 
 
+def test_profiles_update_the_people_table(spark, people_db, tmp_path):
+    url, props = people_db
+    # Made-up profiles: news, repeats, values of other types, ids that are none and text that is no JSON.
+    values = [
+        '{"id":1,"name":"Ann"}',
+        ' {"id":1,"age":14,"name":"ANN"} ',
+        '{"id":2,"name":null,"age":40}',
+        '{"id":3,"age":47.0,"name":7}',
+        '{"id":5,"age":3000000000}',
+        '{"id":6,"name":""}',
+        '{"id":7}',
+        '{"id":8,"name":"hal","age":1e1}',
+        '{"id":"9","name":"x"}',
+        '{"id":9.0}',
+        '{"id":10',
+    ]
+    lines = spark.createDataFrame(list(enumerate(values)), "line_id bigint, value string")
+    got = people.merge_profiles(spark, lines, url, props, str(tmp_path / "rejected"))
+    want = [
+        (1, "ANN", 14, "updated"),
+        (2, "bo", 40, "unchanged"),
+        (3, "陈", 46, "unchanged"),
+        (4, "di", 47, "unchanged"),
+        (5, "ed", None, "unchanged"),
+        (6, "", 30, "updated"),
+        (7, None, None, "inserted"),
+        (8, "hal", None, "inserted"),
+    ]
+    assert rows_of(got) == want
+    assert rows_of(spark.read.jdbc(url, "people", properties=props)) == [w[:3] for w in want]
+    assert sorted(r.line_id for r in spark.read.parquet(str(tmp_path / "rejected")).collect()) == [8, 9, 10]
+    again = people.merge_profiles(spark, lines, url, props, str(tmp_path / "again"))
+    assert rows_of(again) == [(*w[:3], "unchanged") for w in want]
+
+
 def test_overflowing_age_fails(spark):
     df = spark.createDataFrame([(1, "x", -(2**31))], "id bigint, name string, age int")
     with pytest.raises(Exception):
@@ -123,7 +158,7 @@ def test_stream_province_totals_into_a_table(spark, sf_dir, tmp_path):
     url, props = _db()
     stream = streaming.line_stream(spark, source, lines.schema)
     streaming.run_upsert_to_jdbc(streaming.province_counts(stream, table), url, "access_log", props, str(tmp_path / "ck"))
-    got = rows_of(spark.read.jdbc(url, "access_log", properties=props))
+    got = rows_of(spark.read.jdbc(url, "access_log", properties=props).select("province", "counts"))
     assert got == rows_of(geo.hits_by_province(geo.parse_hits(lines), table))
 
 
@@ -174,12 +209,14 @@ def test_streamed_totals_update_their_own_rows_over_a_restart(spark, tmp_path):
         spark.createDataFrame([(w,) for w in words_in], "value string").write.mode("append").parquet(source)
         stream = streaming.line_stream(spark, source, spark.read.parquet(source).schema)
         streaming.run_upsert_to_jdbc(streaming.word_counts(stream), url, "totals", props, checkpoint)
-        return rows_of(spark.read.jdbc(url, "totals", properties=props))
+        return rows_of(spark.read.jdbc(url, "totals", properties=props).select("token", "counts"))
 
-    assert run(["a b", "a"]) == [("a", 2), ("b", 1)]
+    # Tokens that databases often take for equal, or for too long.
+    odd = [("A", 1), ("a\t", 1), ("x" * 40_000, 1)]
+    assert run(["a b", "a", *[w for w, _ in odd]]) == sorted([("a", 2), ("b", 1), *odd], key=repr)
     # A row that the stream does not know stays as it is.
-    other = spark.createDataFrame([("other", 7)], "token string, counts bigint")
+    other = spark.createDataFrame([("other", 7, "-")], "token string, counts bigint, digest string")
     jdbc.append_by_position(spark, other, url, "totals", props)
-    assert run(["b c"]) == [("a", 2), ("b", 2), ("c", 1), ("other", 7)]
+    assert run(["b c"]) == sorted([("a", 2), ("b", 2), ("c", 1), ("other", 7), *odd], key=repr)
     with pytest.raises(ValueError):
         jdbc.append_by_position(spark, other.select("token"), url, "totals", props)

@@ -89,7 +89,7 @@ def test_profile_json_types(spark):
             ('{"id":7}]',),
             ('{"id":8},{"id":9}',),
             ('{"id":10,"a<b":1,"a, b(":{"c":[1]}}',),
-            ('{"id":1,"id":11}',),
+            ('{"id":1,"id":11,"only_here":true}',),
             (None,),
         ],
         "value string",
@@ -105,4 +105,6 @@ def test_profile_json_types(spark):
         (11, None, None, None, None),
     ]
     assert rejected.count() == 6
-    assert "a<b" in profiles.inferred_schema(objects)
+    schema = {r["key"]: r["type"] for r in profiles.inferred_schema(objects).collect()}
+    assert set(schema) == {"id", "name", "age", "city", "tags", "a<b", "a, b(", "only_here"}
+    assert schema["id"] == "BIGINT" and schema["only_here"] == "BOOLEAN"

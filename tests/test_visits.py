@@ -24,6 +24,7 @@ CASES = [
     ("listed_subjects_top_teachers", visits.listed_subjects_top_teachers, visits.LISTED_SUBJECTS_TOP_TEACHERS_SQL),
     ("subject_visit_counts", visits.subject_visit_counts, visits.SUBJECT_VISIT_COUNTS_SQL),
     ("url_token_count", visits.url_token_count, visits.URL_TOKEN_COUNT_SQL),
+    ("teacher_rank_changes", visits.teacher_rank_changes, visits.TEACHER_RANK_CHANGES_SQL),
     ("subject_teacher_share", visits.subject_teacher_share, visits.SUBJECT_TEACHER_SHARE_SQL),
 ]
 
@@ -129,3 +130,26 @@ def test_plain_text_logs_parse_like_line_tables(spark, tmp_path):
     text = read_lines(spark, str(tmp_path / "log"))
     assert rows_of(visits.parse_visits(text)) == rows_of(visits.parse_visits(lines).drop("line_id"))
     assert visits.malformed_visits(text).count() == 1
+
+
+def test_rank_changes_need_the_day_before(spark, tmp_path):
+    # Made-up visits: bo overtakes ann, ann misses the third day, and days change at midnight UTC.
+    visits_made = [("ann", 2, "01T00:00"), ("bo", 1, "01T23:59"), ("bo", 2, "02T00:00"), ("ann", 1, "02T12:00"), ("bo", 1, "03T01:00"), ("ann", 1, "04T01:00")]
+    rows = [(f"http://s.x/{who}", f"2026-03-{at}:00Z") for who, n, at in visits_made for _ in range(n)]
+    table = spark.createDataFrame(rows, "value string, at string").selectExpr("1L AS line_id", "value", "CAST(at AS TIMESTAMP) AS received_at")
+    table.write.parquet(str(tmp_path / "visit_lines.parquet"))
+    got = visits.teacher_rank_changes(spark, str(tmp_path)).orderBy("day", "rank").collect()
+    assert [(r.day.day, r.teacher, r.counts, r["rank"], r.previous_rank, r.change) for r in got] == [
+        (1, "ann", 2, 1, None, None),
+        (1, "bo", 1, 2, None, None),
+        (2, "bo", 2, 1, 2, 1),
+        (2, "ann", 1, 2, 1, -1),
+        (3, "bo", 1, 1, 1, 0),
+        (4, "ann", 1, 1, None, None),
+    ]
+
+
+def test_ranking_from_text_files(spark, sf_dir, tmp_path):
+    read_lines(spark, f"{sf_dir}/visit_lines.parquet").select("value").write.text(str(tmp_path / "log"))
+    got = visits.text_log_top_teachers(spark, str(tmp_path / "log"))
+    assert rows_of(got) == sql_rows(duck(sf_dir), visits.SUBJECT_TOP3_TEACHERS_SQL)
