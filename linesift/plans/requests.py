@@ -32,9 +32,11 @@ def _text_field(value: Column, name: str) -> Column:
     return F.when(has_fields(value, "|", place + 1), nth_field(value, "|", place)).alias(name)
 
 
-def parse_requests(lines: DataFrame, *fields: str) -> DataFrame:
+def parse_requests(lines: DataFrame, *fields: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """``line_id, event_time, ip_num`` and the text ``fields`` of every request; other lines are skipped.
 
+    Columns of ``lines`` named in ``keep`` come along.
+
     Fields that a line does not reach are NULL; empty ones before a filled one are ''.
     """
     v = F.col("value")
@@ -42,6 +44,7 @@ def parse_requests(lines: DataFrame, *fields: str) -> DataFrame:
         lines.where(_has_address(v))
         .select(
             *id_columns(lines),
+            *keep,
             stamp_instant(nth_field(v, "|", 0)).alias("event_time"),
             valid_ip_to_num(nth_field(v, "|", 1)).alias("ip_num"),
             *[_text_field(v, name) for name in fields],

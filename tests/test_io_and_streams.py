@@ -11,6 +11,7 @@ from linesift.plans import geo, people, words
 from linesift.sources import files, jdbc
 from linesift.sources.tables import read_table
 from linesift.streaming import counts as streaming
+from linesift.streaming import hourly
 from tests.conftest import rows_of
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -220,3 +221,30 @@ def test_streamed_totals_update_their_own_rows_over_a_restart(spark, tmp_path):
     assert run(["b c"]) == sorted([("a", 2), ("b", 2), ("c", 1), ("other", 7), *odd], key=repr)
     with pytest.raises(ValueError):
         jdbc.append_by_position(spark, other.select("token"), url, "totals", props)
+
+
+def test_hourly_hits_over_restarts(spark, tmp_path):
+    source, sink, state = (str(tmp_path / x) for x in ("src", "sink", "state"))
+    # Made-up lines: copies, one whose clock is years ahead, one just in time and one just too late.
+    runs = [
+        [(1, "20260302100000|1.2.3.4|h", "02 10:00:01"), (1, "20260302100000|1.2.3.4|h", "02 10:00:01"), (2, "20300101000000|1|h", "02 10:05:00")],
+        [(3, "20260302105959|1.2|h", "02 10:59:59"), (2, "20300101000000|1|h", "02 10:05:00"), (4, "20260302|1.2|h", "02 11:00:00")],
+        [(5, "20260302103000|1.2.3|h", "04 10:59:59"), (6, "20260302103000|9.9.9.9|h", "04 11:00:00")],
+        [(7, "20260304110000|1.2.3|h", "04 11:00:00"), (6, "20260302103000|9.9.9.9|h", "04 11:00:00")],
+    ]
+    counted = []
+    for rows in runs:
+        lines = spark.createDataFrame(rows, "line_id bigint, value string, at string").selectExpr(
+            "line_id", "value", "CAST('2026-03-' || at AS TIMESTAMP) AS received_at"
+        )
+        lines.write.mode("append").parquet(source)
+        stream = streaming.line_stream(spark, source, lines.schema, files_per_batch=100)
+        hourly.run_hourly_hits(stream, sink, state, compact_every=2)
+        counted.append([(r.hour_start.year, r.hour_start.day, r.hits) for r in hourly.hourly_hits(spark, sink).orderBy("hour_start").collect()])
+    assert counted == [
+        [(2026, 2, 1), (2030, 1, 1)],
+        [(2026, 2, 2), (2030, 1, 1)],
+        [(2026, 2, 3), (2030, 1, 1)],
+        [(2026, 2, 3), (2026, 4, 1), (2030, 1, 1)],
+    ]
+    assert [r.line_id for r in hourly.late_hits(spark, sink).collect()] == [6]
