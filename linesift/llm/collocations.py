@@ -7,10 +7,10 @@ owns the phrases that start before the next chunk does: every phrase occurrence
 belongs to exactly one chunk. Equal chunks are stored once with their frequency,
 and phrases are counted inside the distinct chunks, weighted by it.
 
-Phrases are counted by length. A phrase is frequent only if the two phrases one
-word shorter inside it are, so each length passes over what a filter of the last
-length's frequent phrases rules out. Counts are exact whatever that filter lets
-pass.
+Phrases are counted by length, first as hashes. A phrase is frequent only if the
+two phrases one word shorter inside it are, so each length passes over what a
+filter of the last length's frequent phrases rules out. The texts of what is left
+are then counted exactly, whatever the filters let pass.
 """
 
 from __future__ import annotations
@@ -77,38 +77,33 @@ def _cut_texts(overlap: int):
     return cut
 
 
-def _phrases_of(table: pa.Table, n: int, frequent: np.ndarray | None) -> pa.RecordBatch | None:
-    """Phrases of ``n`` words that start in the chunks of ``table``, with the frequencies of their chunks added up."""
-    words = split_words(table["chunk"].combine_chunks(), _NOT_SPACE)
-    langs = table["lang"].combine_chunks().dictionary_encode()
-    own, times = table["own"].to_numpy(), table["times"].to_numpy()
-    rows = words.rows
-    lang = _lang_hashes(langs.dictionary)[langs.indices.to_numpy()]
-    size = len(words) - n + 1
-    if size <= 0:
-        return None
-    place = np.arange(len(words)) - np.searchsorted(rows, np.arange(len(own)))[rows]
-    fits = (rows[:size] == rows[n - 1 :]) & (place[:size] < own[rows[:size]])
-    hashes = words.hashes()
-    if frequent is not None:
-        shorter = may_hold(frequent, run_hashes(hashes, n - 1) ^ lang[rows[: len(words) - n + 2]])
-        fits &= shorter[:-1] & shorter[1:]
-    at = np.flatnonzero(fits)
-    if not len(at):
-        return None
-    keys = run_hashes(hashes, n)[at] ^ lang[rows[at]]
-    order = np.argsort(keys)
-    heads = np.flatnonzero(np.append(True, np.diff(keys[order].view(np.int64)) != 0))
-    counts = np.add.reduceat(times[rows[at[order]]], heads)
-    at = at[order[heads]]
-    return pa.RecordBatch.from_arrays(
-        [
-            langs.dictionary.take(langs.indices.take(pa.array(rows[at]))),
-            words.texts(at, at + n).cast(pa.string()),
-            pa.array(counts, pa.int64()),
-        ],
-        ["lang", "phrase", "n"],
-    )
+class _Chunks:
+    """The words of some chunks, and where phrases that the chunks own start."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self.words = split_words(table["chunk"].combine_chunks(), _NOT_SPACE)
+        self.langs = table["lang"].combine_chunks().dictionary_encode()
+        self.times = table["times"].to_numpy()
+        rows, own = self.words.rows, table["own"].to_numpy()
+        self.owned = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(own)))[rows] < own[rows]
+        self.hashes = self.words.hashes()
+        self.lang = _lang_hashes(self.langs.dictionary)[self.langs.indices.to_numpy()][rows]
+
+    def keys(self, n: int) -> np.ndarray:
+        """A hash of the language and the ``n`` words from each word on."""
+        runs = run_hashes(self.hashes, n)
+        return runs ^ self.lang[: len(runs)]
+
+    def summed(self, n: int, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each distinct phrase of ``n`` words that ``fits`` starts first, its hash and its count."""
+        rows = self.words.rows
+        at = np.flatnonzero(fits & self.owned[: len(fits)] & (rows[: len(fits)] == rows[n - 1 :][: len(fits)]))
+        keys = self.keys(n)[at]
+        order = np.argsort(keys)
+        keys = keys[order]
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        counts = np.add.reduceat(self.times[rows[at[order]]], heads) if len(at) else np.empty(0, dtype=np.int64)
+        return at[order[heads]], keys[heads], counts
 
 
 def _lang_hashes(langs: pa.Array) -> np.ndarray:
@@ -117,33 +112,47 @@ def _lang_hashes(langs: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(digests), dtype=np.uint64)
 
 
-def _count_phrases(n: int, frequent):
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunks]:
+    """Batches in larger lots: the more chunks are counted together, the fewer counts leave the task."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= 3 * BLOCK_BYTES:
+            yield _Chunks(pa.Table.from_batches(held))
+            held, size = [], 0
+    if size:
+        yield _Chunks(pa.Table.from_batches(held))
+
+
+def _count_hashes(n: int, shorter):
+    """Counts per hash of ``n`` words, where both runs one word shorter are in the filter ``shorter``."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = None if frequent is None else frequent.value
-        held, size = [], 0
-        for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size >= 3 * BLOCK_BYTES:  # the more chunks are counted together, the fewer counts leave the task
-                found = _phrases_of(pa.Table.from_batches(held), n, wanted)
-                held, size = [], 0
-                if found:
-                    yield found
-        if held and (found := _phrases_of(pa.Table.from_batches(held), n, wanted)):
-            yield found
+        for chunks in _gathered(batches):
+            fits = np.ones(max(0, len(chunks.words) - n + 1), dtype=bool)
+            if shorter is not None:
+                known = may_hold(shorter.value, chunks.keys(n - 1))
+                fits = known[:-1] & known[1:]
+            _, keys, counts = chunks.summed(n, fits)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["hash", "n"])
 
     return count
 
 
-def _phrase_hashes(n: int):
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column("lang").dictionary_encode()
-            lang = _lang_hashes(langs.dictionary)[langs.indices.to_numpy()]
-            runs = run_hashes(split_words(batch.column("phrase"), _NOT_SPACE).hashes(), n)[::n]
-            yield pa.RecordBatch.from_arrays([pa.array((runs ^ lang).view(np.int64))], ["hash"])
+def _count_texts(filters: list):
+    """Counts of the phrases that the filters, one per number of words, let pass."""
 
-    return hashed
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunks in _gathered(batches):
+            for n, frequent in enumerate(filters, 1):
+                at, _, counts = chunks.summed(n, may_hold(frequent.value, chunks.keys(n)))
+                langs = chunks.langs.dictionary.take(chunks.langs.indices.take(pa.array(chunks.words.rows[at])))
+                phrases = chunks.words.texts(at, at + n).cast(pa.string())
+                size = pa.array(np.full(len(at), n), pa.int32())
+                yield pa.RecordBatch.from_arrays([langs, phrases, size, pa.array(counts, pa.int64())], ["lang", "phrase", "words", "n"])
+
+    return count
 
 
 def chunk_dictionary(docs: DataFrame, text_col: str, lang_col: str, max_words: int) -> DataFrame:
@@ -159,19 +168,13 @@ def chunk_dictionary(docs: DataFrame, text_col: str, lang_col: str, max_words: i
 
 def frequent_phrases(chunks: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``lang, phrase, words, f`` of every phrase of up to ``max_words`` words that occurs ``min_count`` times."""
-    spark = chunks.sparkSession
-    levels, wanted = [], None
+    filters: list = []
     for n in range(1, max_words + 1):
-        counted = chunks.mapInArrow(_count_phrases(n, wanted), "lang string, phrase string, n long")
-        level = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count).checkpoint()
-        levels.append(level.select("lang", "phrase", F.lit(n).alias("words"), "f"))
-        if n < max_words:
-            hashes = level.select("lang", "phrase").mapInArrow(_phrase_hashes(n), "hash long")
-            wanted = spark.sparkContext.broadcast(build_filter(hashes))
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.union(level)
-    return found
+        counted = chunks.mapInArrow(_count_hashes(n, filters[-1] if filters else None), "hash long, n long")
+        frequent = counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        filters.append(chunks.sparkSession.sparkContext.broadcast(build_filter(frequent.select("hash"))))
+    counted = chunks.mapInArrow(_count_texts(filters), "lang string, phrase string, words int, n long")
+    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count).checkpoint()
 
 
 def mine_phrases(
