@@ -8,7 +8,8 @@ wrapped over any number of lines is also seen in one piece. It is trained on kno
 each family, whole, cut and set in the midst of ordinary text, and on ordinary
 paragraphs of the corpus. Held-out examples calibrate its certainty; a family
 that falls short of it becomes ``unknown``, and so does one whose known
-wordings the passage does not actually contain.
+wordings the passage does not actually contain, the words that tell the family
+from its neighbours included.
 
 Everything runs as DataFrame and ML column operations inside the JVM.
 """
@@ -16,6 +17,7 @@ Everything runs as DataFrame and ML column operations inside the JVM.
 from __future__ import annotations
 
 import math
+import re
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,60 +29,105 @@ from pyspark.sql import functions as F
 
 from linesift.session import checkpoint_root
 
-#: Known wordings of each family, of which a passage must contain one nearly whole.
+#: Known wordings of each family, of which a passage must contain one nearly whole, and what is in brackets word by word:
+#: that part tells the family from others.
 WORDINGS: dict[str, tuple[str, ...]] = {
+    "AGPL": (
+        "This program is licensed under the [GNU Affero General Public License], version 3",
+        "you can redistribute it and/or modify it under the terms of the [GNU Affero General Public License] as published by",
+    ),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
-        "This project is distributed under the Apache 2.0 license",
-        "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Licensed under the [Apache License, Version 2.0]",
+        "This project is distributed under the [Apache 2.0 license]",
+        "[You may not use this file except in compliance with the License]. You may obtain a copy of the License at",
     ),
     "BSD": (
-        "Released under the BSD License",
-        "Licensed under the 3-Clause BSD License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Released under the [BSD License]",
+        "Licensed under the 3-Clause [BSD License]",
+        "Redistribution and use in source and binary forms, with or without [modification, are permitted]",
     ),
     "CC-BY": (
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "Licensed under [CC BY 4.0]",
+        "This work is licensed under a Creative [Commons Attribution 4.0] International License",
     ),
     "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Licensed under [CC BY-NC 4.0]",
+        "This work is licensed under a Creative [Commons Attribution-NonCommercial 4.0] International License",
+    ),
+    "CC-BY-NC-ND": (
+        "Licensed under [CC BY-NC-ND 4.0]",
+        "This work is licensed under a Creative [Commons Attribution-NonCommercial-NoDerivatives 4.0] International License",
+    ),
+    "CC-BY-NC-SA": (
+        "Licensed under [CC BY-NC-SA 4.0]",
+        "This work is licensed under a Creative [Commons Attribution-NonCommercial-ShareAlike 4.0] International License",
+    ),
+    "CC-BY-ND": (
+        "Licensed under [CC BY-ND 4.0]",
+        "This work is licensed under a Creative [Commons Attribution-NoDerivatives 4.0] International License",
     ),
     "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-        "Text is available under the Creative Commons Attribution-ShareAlike License",
+        "Licensed under [CC BY-SA 4.0]",
+        "This work is licensed under a Creative [Commons Attribution-ShareAlike 4.0] International License",
+        "Text is available under the Creative [Commons Attribution-ShareAlike License]",
+    ),
+    "EPL": (
+        "Licensed under the [Eclipse Public License], version 2.0",
+        "This program is made available under the terms of the [Eclipse Public License]",
     ),
     "GPL": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "Licensed under the GNU General Public License, version 2",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by",
+        "This work is licensed under the [GNU General Public License], version 3",
+        "Licensed under the [GNU General Public License], version 2",
+        "you can redistribute it and/or modify it under the terms of the [GNU General Public License] as published by",
+    ),
+    "ISC": (
+        "Released under the [ISC License]",
+        "Permission to [use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted]",
     ),
     "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 3",
-        "This library is distributed under the terms of the GNU Lesser General Public License",
-        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by",
+        "Licensed under the [GNU Lesser General Public License], version 3",
+        "This library is distributed under the terms of the [GNU Lesser General Public License]",
+        "you can redistribute it and/or modify it under the terms of the [GNU Lesser General Public License] as published by",
     ),
     "MIT": (
-        "Released under the MIT License",
-        "This software is licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Released under the [MIT License]",
+        "This software is licensed under the [MIT License]",
+        "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software",
     ),
     "MPL": (
-        "Licensed under the Mozilla Public License, version 2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "Licensed under the [Mozilla Public License], version 2.0",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License]",
     ),
     "proprietary": (
-        "All rights reserved",
-        "No part of this publication may be reproduced without the prior written permission of the publisher",
+        "[All rights reserved]",
+        "No part of this publication [may be reproduced without] the prior written permission of the publisher",
     ),
     "public-domain": (
-        "This work is dedicated to the public domain",
-        "Released into the public domain",
-        "The author has waived all copyright and related rights under CC0 1.0",
+        "This work is dedicated to the [public domain]",
+        "Released into the [public domain]",
+        "The author [has waived all copyright] and related rights under CC0 1.0",
     ),
 }
+#: Short identifiers of the families in lines such as "SPDX-License-Identifier: MIT".
+IDENTIFIERS: dict[str, tuple[str, ...]] = {
+    "AGPL": ("AGPL-3.0",),
+    "Apache-2.0": ("Apache-2.0",),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "CC-BY": ("CC-BY-3.0", "CC-BY-4.0"),
+    "CC-BY-NC": ("CC-BY-NC-4.0",),
+    "CC-BY-NC-ND": ("CC-BY-NC-ND-4.0",),
+    "CC-BY-NC-SA": ("CC-BY-NC-SA-4.0",),
+    "CC-BY-ND": ("CC-BY-ND-4.0",),
+    "CC-BY-SA": ("CC-BY-SA-3.0", "CC-BY-SA-4.0"),
+    "EPL": ("EPL-1.0", "EPL-2.0"),
+    "GPL": ("GPL-2.0", "GPL-3.0"),
+    "ISC": ("ISC",),
+    "LGPL": ("LGPL-2.1", "LGPL-3.0"),
+    "MIT": ("MIT",),
+    "MPL": ("MPL-2.0",),
+    "public-domain": ("CC0-1.0", "Unlicense"),
+}
+_TAG = "SPDX-License-Identifier: "
 #: Licence talk that belongs to no family.
 OTHER_WORDINGS = (
     "Released under a custom license",
@@ -90,6 +137,7 @@ OTHER_WORDINGS = (
     "See the license for details about permitted use",
     "Distributed under the Example Software License, version 1.0",
     "The license of this software does not allow redistribution",
+    "SPDX-License-Identifier: LicenseRef-Example",
 )
 #: Sentences that share words with licences without being any.
 ORDINARY_WORDINGS = (
@@ -199,15 +247,28 @@ def _without_overlaps(found: DataFrame) -> DataFrame:
     return behind.where(~((F.col("family") == UNKNOWN) & F.exists("others", outer))).drop("others")
 
 
-def _contained(own: Column, wording: str) -> Column:
-    """Share of the word pairs of ``wording`` among a passage's own."""
-    parts = _pairs(_words(F.lit(wording)))
-    return F.size(F.array_intersect(parts, own)) / F.size(parts)
+def _contained(own: Column, spoken: Column, wording: str) -> Column:
+    """Share of the word pairs of ``wording`` among a passage's own; 0 unless its words, ``spoken``, have the decisive part."""
+    parts = _pairs(_words(F.lit(_plain(wording))))
+    decisive = " ".join(re.findall(r"\w+", wording[wording.index("[") : wording.index("]")].lower()))
+    return F.when(F.contains(spoken, F.lit(f" {decisive} ")), F.size(F.array_intersect(parts, own)) / F.size(parts)).otherwise(0.0)
+
+
+def _tagged(text: Column, identifiers: tuple[str, ...]) -> Column:
+    """1 if a licence tag in ``text`` names one of the ``identifiers`` and nothing else."""
+    names = "|".join(re.escape(name) for name in identifiers)
+    pattern = rf"(?i)SPDX-License-Identifier:\s*(?:{names})(?:-only|-or-later|\+)?(?![\w.+-]|\s+(?:OR|AND|WITH)\b)"
+    return F.when(F.rlike(text, F.lit(pattern)), 1.0).otherwise(0.0)
+
+
+def _plain(wording: str) -> str:
+    return wording.replace("[", "").replace("]", "")
 
 
 def _examples(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
     """``words, label, weight``: wordings alone and set into ordinary text, and the ordinary text itself."""
-    known = [(f, w) for f, texts in WORDINGS.items() for w in texts]
+    known = [(f, _plain(w)) for f, texts in WORDINGS.items() for w in texts]
+    known += [(f, _TAG + name) for f, names in IDENTIFIERS.items() for name in names]
     known += [(UNKNOWN, w) for w in OTHER_WORDINGS] + [(ORDINARY, w) for w in ORDINARY_WORDINGS]
     rows = [(n, float(FAMILIES.index(f)), w) for n, (f, w) in enumerate(known)]
     stated = spark.createDataFrame(rows, "n int, label double, wording string").withColumn("words", _words(F.col("wording")))
@@ -263,7 +324,7 @@ def licence_paragraphs(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) ->
     starts in; ``text`` is that line, with the words that follow if wrapped.
     ``certainty`` is the calibrated chance that this text states a licence,
     ``contained`` the largest share of one of the family's wordings found in
-    it. Null, empty and blank texts state nothing; repeated rows are
+    it (0 for ``unknown``). Null, empty and blank texts state nothing; repeated rows are
     reported alike; a table without text gives no rows.
     """
     docs = docs.select("doc_id", "text")
@@ -281,15 +342,24 @@ def licence_paragraphs(docs: DataFrame, fit_paragraphs: int = FIT_PARAGRAPHS) ->
         .withColumn("guess", F.get(F.array(*[F.lit(f) for f in FAMILIES]), F.col("best")))
         .withColumn("own", _pairs(F.col("words")))
     )
+    spoken = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     shares = [
-        F.when(
-            F.col("guess") == family,
-            F.greatest(F.lit(0.0), *[_contained(F.col("own"), wording) for wording in wordings]),
+        F.struct(
+            F.greatest(
+                *[_contained(F.col("own"), spoken, wording) for wording in wordings],
+                _tagged(F.col("text"), IDENTIFIERS[family]) if family in IDENTIFIERS else F.lit(0.0),
+            ).alias("share"),
+            (F.col("guess") == family).alias("guessed"),
+            F.lit(family).alias("family"),
         )
         for family, wordings in WORDINGS.items()
     ]
-    confirmed = likely.withColumn("contained", F.coalesce(*shares, F.lit(0.0)))
-    family = F.when(F.col("contained") >= CONTAINED, F.col("guess")).otherwise(UNKNOWN)
+    # The classifier's guess counts if its wordings confirm it, else a family whose wordings do.
+    fits = F.filter(F.array(*shares), lambda x: x["share"] >= CONTAINED)
+    best_fit = F.array_max(F.transform(fits, lambda x: F.struct(x["guessed"], x["share"], x["family"])))
+    confirmed = likely.withColumn("fit", best_fit)
+    family = F.coalesce("fit.family", F.lit(UNKNOWN))
+    confirmed = confirmed.withColumn("contained", F.coalesce("fit.share", F.lit(0.0)))
     stated = _without_overlaps(confirmed.withColumn("family", family))
     return stated.select("doc_id", "line", "family", "certainty", "contained", "text")
 

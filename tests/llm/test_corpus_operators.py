@@ -195,6 +195,25 @@ def test_licence_families(spark):
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
         "All rights reserved.": "proprietary",
         "Licensed under the terms of a custom license": "unknown",
+        "This program is licensed under the GNU Affero General Public License, version 3": "AGPL",
+        "This work is licensed under the GNU General Public License, version 3": "GPL",
+        "Licensed under CC BY 4.0": "CC-BY",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND",
+        "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "CC-BY-NC-SA",
+        "Released under the ISC License": "ISC",
+        "Licensed under the Eclipse Public License, version 2.0": "EPL",
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL",
+        # Made-up licences that differ from a known one in one word.
+        "This work is licensed under the GNU Special General Public License, version 3": "unknown",
+        "This work is licensed under a Creative Commons Attribution-NoPrinting 4.0 International License": "unknown",
+        "Licensed under CC BY-XX 4.0": "unknown",
+        "Released under the NIT License": "unknown",
+        "Redistribution and use in source and binary forms, with or without modification, are not permitted": "unknown",
+        "SPDX-License-Identifier: MIT-0": "unknown",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "unknown",
     }
     docs = [(i, t, "x") for i, t in enumerate(plain)] + [(1000 + i, f"{plain[i]}\n{t}", "x") for i, t in enumerate(stated)]
     table = spark.createDataFrame([*docs, (None, None, None), (5000, "", "x")], "doc_id long, text string, line string")
