@@ -1,11 +1,11 @@
 r"""Chat records of many layouts, brought into one form and formatted for training.
 
 Chat data comes as message lists, instruction rows or prompt and answer pairs,
-under many field names. Each record's nested field paths (``messages``,
-``messages[].role`` ...) are hashed into a fingerprint, and the fingerprint
-selects a declarative mapping that turns the record into canonical turns of
-``role`` and ``text``. Fields that no mapping knows do not count, so ids and
-other extras leave a record's fingerprint as it is.
+under many field names. A declarative mapping for each layout turns its records
+into canonical turns of ``role`` and ``text``. Which one applies is told by
+fingerprints, hashes of nested field paths (``messages``, ``messages[].role``
+...): a record has a mapping's fingerprint when its paths among that mapping's
+own fields hash to it. Whatever else a record holds leaves that as it is.
 
 A formatted conversation marks each turn:
 
@@ -36,7 +36,7 @@ class Layout(NamedTuple):
     """How one record layout maps to turns.
 
     ``items`` names a list of messages with their ``role`` and ``text``
-    fields; without it, ``fields`` lists (role, field) pairs in turn order.
+    fields; a ``system`` text beside it comes first. Without ``items``, ``fields`` lists (role, field) pairs in turn order.
     ``optional`` fields may be missing; an optional ``input`` belongs to the
     turn before it if both have the same role.
     """
@@ -47,14 +47,20 @@ class Layout(NamedTuple):
     fields: tuple[tuple[str, str], ...] = ()
     optional: tuple[str, ...] = ()
 
-    def fingerprints(self) -> Iterable[str]:
+    def own_paths(self) -> set[str]:
         if self.items:
-            yield path_hash([self.items, f"{self.items}[].{self.role}", f"{self.items}[].{self.text}"])
-            return
-        needed = [f for _, f in self.fields if f not in self.optional]
-        for n in range(len(self.optional) + 1):
-            for some in combinations(self.optional, n):
-                yield path_hash([*needed, *some])
+            return {self.items, f"{self.items}[].{self.role}", f"{self.items}[].{self.text}"}
+        return {f for _, f in self.fields}
+
+    def fingerprints(self) -> set[str]:
+        own = self.own_paths()
+        some = [set(x) for n in range(len(self.optional) + 1) for x in combinations(self.optional, n)]
+        return {path_hash(own - missing) for missing in some}
+
+    def empty_fingerprints(self) -> set[str]:
+        """Those of lists that hold no message, no role or no text at all."""
+        role, text = f"{self.items}[].{self.role}", f"{self.items}[].{self.text}"
+        return {path_hash(self.own_paths() - x) for x in ({role}, {text}, {role, text})} if self.items else set()
 
 
 LAYOUTS = (
@@ -93,13 +99,36 @@ def field_paths(value: Any, at: str = "") -> set[str]:
     return set()
 
 
+def _as_text(value: Any) -> str:
+    """A text, or the texts of a list of parts; null is empty."""
+    if isinstance(value, list):
+        return "".join(_as_text(part.get("text") if isinstance(part, Mapping) else part) for part in value)
+    return "" if value is None else str(value)
+
+
 class LayoutTable:
-    """Fingerprint to mapping."""
+    """Field paths to mapping."""
 
     def __init__(self, layouts: Sequence[Layout] = LAYOUTS):
-        self.by_hash = {h: layout for layout in layouts for h in layout.fingerprints()}
-        self.known = {f"{x.items}[].{f}" for x in layouts if x.items for f in (x.role, x.text)}
-        self.known |= {x.items for x in layouts if x.items} | {f for x in layouts for _, f in x.fields}
+        self.known = set().union(*(x.own_paths() for x in layouts))
+        self.complete = [(x, x.own_paths(), x.fingerprints()) for x in layouts]
+        self.empty = [(x, x.own_paths(), x.empty_fingerprints()) for x in layouts if x.items]
+        self.chosen: dict[frozenset[str], Layout | None] = {}
+
+    def choose(self, paths: set[str]) -> Layout | None:
+        """The first layout that ``paths`` hold whole, else one whose list of messages lacks texts or roles."""
+        # Fields of messages that no layout knows also tell an unknown list from an empty one.
+        lists = tuple(f"{x.items}[]." for x, _, _ in self.empty)
+        key = frozenset(p for p in paths if p in self.known or p.startswith(lists))
+        if key not in self.chosen:
+            whole = (x for x, own, marks in self.complete if path_hash(key & own) in marks)
+            bare = (
+                x
+                for x, own, marks in self.empty
+                if path_hash(key & own) in marks and not any(p.startswith(f"{x.items}[].") for p in key - own)
+            )
+            self.chosen[key] = next(whole, None) or next(bare, None)
+        return self.chosen[key]
 
     def turns(self, record: str | None) -> list[tuple[str, str]] | None:
         """Canonical turns of a JSON record; None if it is not an object of a known layout."""
@@ -107,12 +136,16 @@ class LayoutTable:
             value = json.loads(record or "")
         except ValueError:
             return None
-        layout = self.by_hash.get(path_hash(field_paths(value) & self.known))
+        layout = self.choose(field_paths(value))
         if layout is None:
             return None
         if layout.items:
-            rows = [(m.get(layout.role), m.get(layout.text)) for m in value[layout.items] if isinstance(m, dict)]
-            return [(ROLES.get(str(r or ""), str(r or "")), str(t or "")) for r, t in rows]
+            if not isinstance(value[layout.items], list):
+                return None
+            rows = [(str(m.get(layout.role) or ""), _as_text(m.get(layout.text))) for m in value[layout.items] if isinstance(m, dict)]
+            system = value.get("system")
+            first = [("system", system)] if system and isinstance(system, str) else []
+            return first + [(ROLES.get(role, role), text) for role, text in rows]
         turns: list[tuple[str, str]] = []
         for role, field in layout.fields:
             text = value.get(field)

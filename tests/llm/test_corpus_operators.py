@@ -273,13 +273,22 @@ RECORDS = [
     ({"system": "s", "prompt": "a", "completion": "b"}, [("system", "s"), ("user", "a"), ("assistant", "b")]),
     ({"prompt": "a"}, None),
     ([], None),
+    ({"prompt": "a", "messages": [{"role": "user", "content": "a"}], "answer": "c"}, [("user", "a")]),
+    ({"system": "s", "messages": [{"role": "user", "content": "a", "name": "x"}]}, [("system", "s"), ("user", "a")]),
+    ({"messages": [{"role": "user", "content": [{"type": "text", "text": "a"}, {"type": "text", "text": "b"}]}]}, [("user", "ab")]),
+    ({"messages": []}, []),
+    ({"messages": [{"role": "user", "content": None}, {"role": "bot"}]}, [("user", ""), ("assistant", "")]),
+    ({"messages": [{"content": "a"}]}, [("", "a")]),
+    ({"messages": [{"said": "a"}]}, None),
+    ({"messages": "a"}, None),
+    ({"question": "a", "answer": "b", "instruction": "c", "prompt": 5}, [("user", "a"), ("assistant", "b")]),
 ]
 
 
 def test_layouts_become_turns(spark):
     rows = [(i, json.dumps(r)) for i, (r, _) in enumerate(RECORDS)] + [(98, "{broken"), (99, None)]
     table = spark.createDataFrame(rows, "id long, record string").withColumn("turns", chat.canonical_turns(F.col("record")))
-    got = [r["turns"] and [(t["role"], t["text"]) for t in r["turns"]] for r in table.orderBy("id").collect()]
+    got = [r["turns"] if not r["turns"] else [(t["role"], t["text"]) for t in r["turns"]] for r in table.orderBy("id").collect()]
     assert got == [*(turns for _, turns in RECORDS), None, None]
 
 
