@@ -43,6 +43,8 @@ SLICE_ROWS = 256
 
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 _UNIGRAM, _BPE = 1, 2
+#: Weights that the SentencePiece library gives to characters and pieces without a score of their own.
+_UNKNOWN_PENALTY, _USER_PENALTY = 10.0, 0.1
 
 _LATIN = "A-Za-z\u00c0-\u024f"
 _CROSSING = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.|[{_LATIN}][^{_LATIN}]")
@@ -77,6 +79,13 @@ class PieceTransducer:
         if any(_CROSSING.search(p) for p in self.ids):
             raise ValueError("a piece spans a place where texts are cut")
         self.longest = max(map(len, self.ids), default=1)
+        normal = [p.score for p in proto.pieces if p.type == _NORMAL] or [0.0]
+        #: A character without a piece costs more than any piece does.
+        self.missing = min(normal) - _UNKNOWN_PENALTY
+        if not self.merges:
+            # Pieces that the model's user named come before others, however rare.
+            named = (p.piece for p in proto.pieces if p.type == _USER)
+            self.scores |= {p: len(p.encode()) * max(normal) - _USER_PENALTY for p in named}
         #: Lengths of pieces by their first three characters, longest first.
         self.lengths: dict[str, tuple[int, ...]] = {}
         for size in range(3, self.longest + 1):
@@ -91,6 +100,7 @@ class PieceTransducer:
                     if self._built(left) and self._built(right) and self._boundary(left, right, piece):
                         self.parts[piece] = (left, right)
                         break
+        self._prepare()
 
     def _built(self, piece: str) -> bool:
         return len(piece) == 1 or piece in self.parts
@@ -154,14 +164,14 @@ class PieceTransducer:
         return path
 
     def _lightest(self, word: str) -> list[str]:
-        """The lightest path of a unigram model; characters without a piece weigh more than any piece."""
+        """The lightest path of a unigram model; of equally light ones, that with the longest last piece."""
         n = len(word)
         weights, last = [0.0] + [math.inf] * n, [""] * (n + 1)
         for end in range(1, n + 1):
             for start in range(max(0, end - self.longest), end):
                 piece = word[start:end]
                 if piece in self.ids or end - start == 1:
-                    weight = weights[start] - self.scores.get(piece, -1e6)
+                    weight = weights[start] - self.scores.get(piece, self.missing)
                     if weight < weights[end]:
                         weights[end], last[end] = weight, piece
         path = []
@@ -173,7 +183,11 @@ class PieceTransducer:
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text; an empty text has none."""
         words = _PARTS(self.prefix + text.replace(" ", SPACE)) if text else []
-        return np.fromiter(chain.from_iterable(map(self._remembered, words)), dtype=np.int32)
+        ids = np.fromiter(chain.from_iterable(map(self._remembered, words)), dtype=np.int32)
+        if self.bytes or not len(ids):
+            return ids
+        unknown = ids == self.unknown
+        return ids[~np.append(False, unknown[1:] & unknown[:-1])]  # neighbouring unknown characters are one piece
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of piece ids, without the space that the normaliser put in front."""
@@ -210,8 +224,11 @@ def with_pieces(
 
     ``decoded_col`` also adds the text read back from those ids. The compiled
     model (about a megabyte) is broadcast, so only the driver needs the model
-    file. Other columns pass through whatever their names.
+    file. Columns that already have these names are replaced, the others pass
+    through.
     """
+    added_names = {c.lower() for c in (ids_col, decoded_col) if c}
+    df = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in added_names])
     shared = df.sparkSession.sparkContext.broadcast(transducer)
     place = df.columns.index(text_col)
 

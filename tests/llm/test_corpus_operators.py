@@ -123,6 +123,36 @@ def test_unigram_paths_are_the_best_ones(transducer):
         assert sum(compiled.scores[n] for n in names) == pytest.approx(best(word))
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_unigram_ids_equal_the_library(seed):
+    """Made-up unigram models with characters that no piece covers."""
+    from sentencepiece import sentencepiece_model_pb2
+
+    rnd = random.Random(seed)
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.trainer_spec.model_type = 1
+    proto.normalizer_spec.name = "identity"
+    proto.normalizer_spec.add_dummy_prefix = bool(seed % 2)
+    proto.normalizer_spec.remove_extra_whitespaces = False
+    for piece, kind in (("<unk>", 2), ("<s>", 3), ("</s>", 3)):
+        proto.pieces.add(piece=piece, score=0, type=kind)
+    pieces = {"".join(rnd.choice("abcx") for _ in range(rnd.randrange(1, 5))) for _ in range(12)} | {"\u2581", "\u2581a"}
+    for piece in sorted(pieces):
+        proto.pieces.add(piece=piece, score=-rnd.uniform(1, 15), type=4 if piece == "abc" else 1)
+    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    compiled = sentencepiece_fst.PieceTransducer(proto.SerializeToString())
+    for _ in range(200):
+        text = "".join(rnd.choice("abcxyz 1") for _ in range(rnd.randrange(14)))
+        got, want = compiled.encode(text).tolist(), library.encode(text)
+        if got != want:  # two paths of one weight: the library adds in single precision, so rounding picks one
+            assert sorted(got) == sorted(want) and compiled.decode(got) == compiled.decode(want), text
+
+
+def test_existing_piece_columns_are_replaced(spark, transducer):
+    table = spark.createDataFrame([("a b", 1, 2)], "text string, Piece_ids int, other int")
+    assert sentencepiece_fst.with_pieces(table, transducer).columns == ["text", "other", "piece_ids"]
+
+
 @pytest.mark.parametrize("block", [threshold_topk.BLOCK_ROWS, 40])
 def test_top_k_equals_brute_force(spark, block):
     rnd = random.Random(block)
