@@ -72,6 +72,32 @@ def word_count_text_export(spark: SparkSession, data_dir: str, out_path: str | N
     return export_word_counts(spark, f"{data_dir.rstrip('/')}/word_lines.parquet", target)
 
 
+def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two words that follow each other in a line: ``word, next_word, counts, lift``.
+
+    Spaces around words do not matter here. ``lift`` compares ``counts`` with what
+    chance would give, if words stood in any order.
+    """
+    found = F.filter(F.split("value", " "), lambda w: w != "")
+    sides = F.arrays_zip(F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))).alias("word"), F.slice(found, 2, F.size(found)).alias("next_word"))
+    pairs = _lines(spark, data_dir).select(F.explode(sides).alias("pair")).select("pair.*")
+    counts = pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("counts"))
+    firsts = counts.groupBy("word").agg(F.sum("counts").cast("double").alias("f"))
+    seconds = counts.groupBy("next_word").agg(F.sum("counts").cast("double").alias("s"))
+    every = counts.agg(F.sum("counts").cast("double")).scalar()
+    lift = F.col("counts") * every / (F.col("f") * F.col("s"))
+    return counts.join(firsts, "word").join(seconds, "next_word").select("word", "next_word", "counts", lift.alias("lift"))
+
+
+WORD_PAIRS_SQL = """
+WITH t AS (SELECT list_filter(string_split(value, ' '), lambda w: w <> '') AS w FROM word_lines),
+     p AS (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM t WHERE len(w) > 1),
+     c AS (SELECT word, next_word, count(*)::BIGINT AS counts FROM p GROUP BY ALL)
+SELECT word, next_word, counts, counts::DOUBLE * sum(counts) OVER ()::DOUBLE
+       / (sum(counts) OVER (PARTITION BY word)::DOUBLE * sum(counts) OVER (PARTITION BY next_word)::DOUBLE) AS lift
+FROM c
+"""
+
 WORD_SPLIT_SQL = """
 CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
      ELSE string_split(rtrim(value, ' '), ' ') END

@@ -10,6 +10,7 @@ from tests.conftest import duck, rows_of, sql_rows
 CASES = [
     ("tokenize_words", words.tokenize_words, words.TOKENIZE_WORDS_SQL),
     ("word_count", words.word_count, words.WORD_COUNT_SQL),
+    ("word_pairs", words.word_pairs, words.WORD_PAIRS_SQL),
     ("word_count_top_k", words.word_count_top_k, words.WORD_COUNT_TOP_K_SQL),
     ("parse_scored_users", scores.parse_scored_users, scores.PARSE_SCORED_USERS_SQL),
     ("scored_users_top_k", scores.scored_users_top_k, scores.SCORED_USERS_TOP_K_SQL),
