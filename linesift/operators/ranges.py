@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesift.functions.ipv4 import IP_NUM_MAX
+from linesift.operators.neighbours import with_neighbour
 
 DEFAULT_BITS = 16
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -363,6 +364,15 @@ def merge_ranges(ranges: DataFrame, group: list[str], start: str = "start_num",
     return runs.select(*group, start, F.coalesce("_next", "_later").alias(end))
 
 
+def gaps_between(ranges: DataFrame, start: str = "start_num", end: str = "end_num") -> DataFrame:
+    """Longest runs of whole numbers from 0 up that no range covers: ``start, end``; the last one has no end (NULL)."""
+    below_all = ranges.sparkSession.createDataFrame([(-1, -1)], f"{start} long, {end} long")
+    covered = merge_ranges(ranges.select(start, end).union(below_all), [], start, end)
+    seen = with_neighbour(covered, [], [start], [], _coarse_bin(F.col(start)), "_next")
+    gaps = seen.select((F.col(end) + 1).alias(start), (F.col(f"_next.{start}") - 1).alias(end))
+    return gaps.where(F.col(end).isNull() | (F.col(start) <= F.col(end)))
+
+
 def overlapping_pairs(
     ranges: DataFrame, table: BinnedRanges, key: list[str], left: str = "a_", right: str = "b_"
 ) -> DataFrame:

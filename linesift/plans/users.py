@@ -9,7 +9,7 @@ Counting per nation aggregates users before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.functions.numbers import parse_integer
@@ -18,15 +18,27 @@ from linesift.functions.splitting import has_fields, nth_field
 from linesift.sources.tables import id_columns, read_table, table_path
 
 
+def _user_id(value: Column) -> Column:
+    return parse_integer(nth_field(value, ",", 0), "long")
+
+
+def _user_ok(value: Column) -> Column:
+    return has_fields(value, ",", 3) & _user_id(value).isNotNull()
+
+
 def parse_users(lines: DataFrame, on_error: str = "skip") -> DataFrame:
     """``line_id, id, name, enation`` for lines with 3+ fields and an integer id; others skipped (or fail)."""
     v = F.col("value")
-    uid = parse_integer(nth_field(v, ",", 0), "long")
-    return keep_parsed(lines, has_fields(v, ",", 3) & uid.isNotNull(), on_error, "user line").select(
-        *id_columns(lines), uid.alias("id"), nth_field(v, ",", 1).alias("name"), nth_field(v, ",", 2).alias("enation")
+    return keep_parsed(lines, _user_ok(v), on_error, "user line").select(
+        *id_columns(lines), _user_id(v).alias("id"), nth_field(v, ",", 1).alias("name"), nth_field(v, ",", 2).alias("enation")
     )
 
 
+def malformed_users(lines: DataFrame) -> DataFrame:
+    """User lines that cannot be parsed, as stored."""
+    return lines.where(~F.coalesce(_user_ok(F.col("value")), F.lit(False))).select(*id_columns(lines), "value")
+
+
 def parse_nations(lines: DataFrame) -> DataFrame:
     """``ename, cname`` for lines with at least two fields."""
     v = F.col("value")
