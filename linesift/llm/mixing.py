@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesift.llm.tables import broadcast_if_small, free_name
+from linesift.operators.ranking import with_global_rank
 from linesift.session import checkpoint_root
 
 WEIGHTS = (3, 1, 2)
@@ -39,28 +40,30 @@ def source_targets(
 ) -> DataFrame:
     """Add ``target`` to ``source, source_size`` rows (one per source).
 
-    Sources in code point order, null last, take the weights in turn. The
-    table has one row per source, so its windows stay small.
+    Sources in code point order, null last, take the weights in turn. Sources of
+    equal size and weight fill at the same level, so levels are sought among
+    those kinds. Their number grows with the root of the corpus size at most,
+    however many sources there are.
     """
-    by_name = Window.orderBy(F.col("source").isNull(), "source")
-    turn = F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))
-    weighted = sizes.select(
+    ranked = with_global_rank(sizes, [F.col("source").isNull(), "source"], "turn", rank_type="long")
+    weighted = ranked.select(
         "source",
         "source_size",
-        F.get(F.array(*[F.lit(float(w)) for w in weights]), turn).alias("weight"),
+        F.get(F.array(*[F.lit(float(w)) for w in weights]), F.pmod(F.col("turn") - 1, F.lit(len(weights)))).alias("weight"),
         (F.col("source_size") * F.lit(float(max_epochs))).alias("cap"),
     )
-    # If the sources that fill first are held at their caps, the others reach this level; the true level is the highest.
-    every = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    filling = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").isNull(), "source")
+    kinds = weighted.groupBy("cap", "weight").agg(
+        F.sum("source_size").alias("size"), F.sum("cap").alias("caps"), F.sum("weight").alias("weights")
+    )
+    # If the kinds that fill first are held at their caps, the others reach this level; the true level is the highest.
+    filling = Window.orderBy(F.col("cap") / F.col("weight"), "weight")
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
     onwards = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    wanted = F.sum("source_size").over(every) * F.lit(float(share))
-    level = (wanted - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(onwards)
-    levelled = weighted.withColumn("level", level).withColumn("level", F.max("level").over(every))
-    return levelled.select(
-        "source", "source_size", F.least("cap", F.col("level") * F.col("weight")).cast("double").alias("target")
-    )
+    every = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted = F.sum("size").over(every) * F.lit(float(share))
+    level = (wanted - F.coalesce(F.sum("caps").over(before), F.lit(0.0))) / F.sum("weights").over(onwards)
+    highest = F.lit(kinds.select(level.alias("level")).agg(F.max("level")).first()[0]).cast("double")
+    return weighted.select("source", "source_size", F.least("cap", highest * F.col("weight")).alias("target"))
 
 
 def _draw(id_col: str, text_col: str, seed: int) -> Column:

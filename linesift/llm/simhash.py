@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linesift.llm.tables import broadcast_if_small, free_name
+from linesift.llm.tables import broadcast_if_small, free_name, join_facts
 from linesift.llm.components import connected_components
 from linesift.session import checkpoint_root
 
@@ -174,15 +174,18 @@ def with_component(
         F.xxhash64(id_col, text).alias("row_key"),
         text_fingerprint(text, shingle_words).alias("fp"),
     ).checkpoint()
-    distinct = rows.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("least"))
+    distinct = rows.groupBy("fp").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "row_key")).alias("least"), F.count(F.lit(1)).alias("copies")
+    )
     distinct = distinct.checkpoint()
     roots = connected_components(linked_fingerprints(distinct.select("fp"), max_bits))
     placed = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )
-    names = placed.groupBy("component").agg(F.min("least").alias("name"))
-    named = placed.join(names, "component").select("fp", "name")
-    return rows.join(named, "fp").select(
+    placed = placed.checkpoint()
+    names = placed.groupBy("component").agg(F.min("least").alias("name"), F.count(F.lit(1)).alias("members"))
+    named = join_facts(placed, names, "component", "members").select("fp", "name", "copies")
+    return join_facts(rows, named, "fp", "copies").select(
         "id",
         "row_key",
         "fp",

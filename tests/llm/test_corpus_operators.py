@@ -215,6 +215,14 @@ def test_mixing_targets_and_copies(spark):
     assert mixing.repeat_to_mix(docs.limit(0)).count() == 0
 
 
+def test_mixing_targets_of_many_sources(spark):
+    rnd = random.Random(9)
+    sizes = {f"host{i:04}": rnd.choice([0, 1, 1, 2, 5, 40, 900]) for i in range(700)} | {None: 7}
+    rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r["source"]: r["target"] for r in mixing.source_targets(rows).collect()}
+    assert got == pytest.approx(water_fill(sizes))
+
+
 def test_licence_families(spark):
     rnd = random.Random(9)
     words = ["river", "stone", "light", "carry", "under", "the", "a", "of", "work", "free"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linesift.llm import near_lines, simhash, winnowing
 from linesift.llm.components import connected_components
+from linesift.llm.tables import join_facts
 
 DOCS = "doc_id long, text string, source string, removed_id string, row_key int"
 
@@ -153,6 +154,33 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_per_component(table.limit(0)).count() == 0
 
 
+def test_component_of_every_document(spark):
+    rnd = random.Random(5)
+    base = [[f"w{rnd.randrange(50)}" for _ in range(60)] for _ in range(6)]
+    texts = [None, "", " \t", "One two", "one TWO"]
+    for words in base * 6:
+        changed = list(words)
+        if rnd.random() < 0.7:
+            changed[rnd.randrange(60)] = "new"
+        texts.append(" ".join(changed))
+    rows = [(i * 7 % 1000, t) for i, t in enumerate(texts)]
+    got = simhash.with_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    prints = {i: naive_fingerprint(t or "") for i, t in rows}
+    assert {r["id"]: r["fp"] % (1 << 64) for r in got} == prints
+    want = components_by_force(prints, lambda a, b: (a ^ b).bit_count() <= 4)
+    assert {r["id"]: r["component_id"] for r in got} == want and len(got) == len(rows)
+
+
+@pytest.mark.parametrize("crowd", [0, 3, 100])
+def test_facts_of_crowded_keys(spark, crowd):
+    rows = [(k, i) for k in range(6) for i in range(k)]
+    facts = [(k, f"name {k}", k) for k in range(6)]
+    tables = spark.createDataFrame(rows, "k long, i long"), spark.createDataFrame(facts, "k long, name string, held long")
+    got = join_facts(*tables, "k", "held", crowd)
+    assert got.columns == ["k", "i", "name"]
+    assert sorted(map(tuple, got.collect())) == sorted((k, i, f"name {k}") for k, i in rows)
+
+
 def test_winnowing_positions_and_guarantee(spark):
     rnd = random.Random(2)
     texts = [" ".join(rnd.choice("abc") for _ in range(rnd.randrange(0, 40))) for _ in range(60)] + [None, "", "漢字かな交じり文です"]
