@@ -11,7 +11,7 @@ weights reach the limit is blocked: one strict term does, or several soft ones.
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
 import pandas as pd
@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 STRICT, SOFT, LIMIT = 2, 1, 2
+#: Terms of a vocabulary file; the automaton takes some hundred bytes for each.
+MAX_TERMS = 1_000_000
 
 #: Terms that mark a URL by themselves.
 STRICT_TERMS = (
@@ -63,6 +65,25 @@ def first_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]
     return found
 
 
+def read_vocabulary(spark: SparkSession, path: str, max_terms: int = MAX_TERMS) -> dict[str, int]:
+    """Terms with their weights from text files of ``term,weight`` lines, such as a published block list.
+
+    Spaces around a term are dropped. A term without a weight is strict, and one
+    given twice keeps its greatest weight. Empty lines and those that
+    start with ``#`` are skipped; a weight that is no whole number fails. Every task holds the
+    terms, so more than ``max_terms`` are refused.
+    """
+    line = F.trim("value")
+    weight = F.when(line.contains(","), F.trim(F.substring_index(line, ",", -1)).cast("int")).otherwise(STRICT)
+    term = F.lower(F.trim(F.when(line.contains(","), F.regexp_replace(line, r",[^,]*$", "")).otherwise(line)))
+    lines = spark.read.text(path).where(~line.startswith("#") & (line != ""))
+    terms = lines.select(term.alias("term"), weight.alias("weight")).where("term != ''").groupBy("term").agg(F.max("weight"))
+    found = dict(map(tuple, terms.limit(max_terms + 1).collect()))
+    if len(found) > max_terms:
+        raise ValueError(f"{path} holds more than {max_terms} terms")
+    return found
+
+
 def build_automaton(vocabulary: Mapping[str, int]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for term, weight in vocabulary.items():
@@ -87,12 +108,11 @@ def vocabulary_terms(url: Column, vocabulary: Mapping[str, int] = VOCABULARY) ->
     words = dict(vocabulary)
 
     @F.pandas_udf("weight int, terms array<string>")
-    def scan(urls: pd.Series) -> pd.DataFrame:
-        if not words:
-            return pd.DataFrame({"weight": [0] * len(urls), "terms": [[] for _ in urls]})
-        automaton = build_automaton(words)
-        found = [terms_in(automaton, url) for url in urls]
-        return pd.DataFrame({"weight": [sum(x.values()) for x in found], "terms": [sorted(x) for x in found]})
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        automaton = build_automaton(words) if words else None  # once per task
+        for urls in batches:
+            found = [terms_in(automaton, url) if automaton else {} for url in urls]
+            yield pd.DataFrame({"weight": [sum(x.values()) for x in found], "terms": [sorted(x) for x in found]})
 
     return scan(F.coalesce(url, F.lit("")))
 
@@ -129,6 +149,7 @@ def judge_urls(
     )
 
 
-def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on the URL of every page."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"))
+def page_verdicts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Verdict on the URL of every page, by the terms of a vocabulary file or else by the built-in ones."""
+    vocabulary = read_vocabulary(spark, vocabulary_path) if vocabulary_path else VOCABULARY
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), vocabulary=vocabulary)

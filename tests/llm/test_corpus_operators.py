@@ -215,6 +215,20 @@ def test_mixing_targets_and_copies(spark):
     assert mixing.repeat_to_mix(docs.limit(0)).count() == 0
 
 
+def test_vocabulary_from_a_file(spark, tmp_path):
+    # A made-up block list.
+    (tmp_path / "terms.txt").write_text("# soft terms\nNews, 1\nsale,1\n\nsale,2\n a,b ,1\nbad.test\n", encoding="utf-8")
+    vocabulary = url_filter.read_vocabulary(spark, str(tmp_path / "terms.txt"))
+    assert vocabulary == {"news": 1, "sale": 2, "a,b": 1, "bad.test": url_filter.STRICT}
+    urls = ["http://x.test/news", "http://x.test/sale", "http://bad.test/", "http://x.test/sales", None, "http://x.test/news/a,b"]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.judge_urls(table, vocabulary=vocabulary).orderBy("page_id").collect()
+    assert [r["verdict"] for r in rows] == ["allow", "block", "block", "allow", "allow", "block"]
+    assert {r["verdict"] for r in url_filter.judge_urls(table, vocabulary={}).collect()} == {"allow"}
+    with pytest.raises(ValueError, match="more than 3"):
+        url_filter.read_vocabulary(spark, str(tmp_path / "terms.txt"), max_terms=3)
+
+
 def test_mixing_targets_of_many_sources(spark):
     rnd = random.Random(9)
     sizes = {f"host{i:04}": rnd.choice([0, 1, 1, 2, 5, 40, 900]) for i in range(700)} | {None: 7}
