@@ -1,16 +1,16 @@
 """Fixed phrases of a corpus, counted on a dictionary of its repeated chunks.
 
-Texts are cut into pieces at punctuation, and pieces into chunks at trigger
-places that depend only on the words there, so copied passages are cut alike.
-Each chunk reaches into the next one by as many words as a phrase can need, and
-owns the phrases that start before the next chunk does: every phrase occurrence
-belongs to exactly one chunk. Equal chunks are stored once with their frequency,
-and phrases are counted inside the distinct chunks, weighted by it.
-
-Phrases are counted by length, first as hashes. A phrase is frequent only if the
-two phrases one word shorter inside it are, so each length passes over what a
-filter of the last length's frequent phrases rules out. The texts of what is left
-are then counted exactly, whatever the filters let pass.
+Texts are cut into chunks at trigger places that depend only on the words there,
+so copied passages are cut alike. Each chunk reaches into the next one by as many
+words as a phrase can need, and owns the phrases that start before the next chunk
+does: every phrase occurrence belongs to exactly one chunk. Equal chunks are stored
+once with their frequency and with a short code for every word, and phrases are
+counted inside the distinct chunks, weighted by it.
+
+Phrases are counted by length, first as hashes of the codes. A phrase is frequent
+only if the two phrases one word shorter inside it are, so each length passes over
+what a filter of the last length's frequent phrases rules out. The texts of what is
+left are then counted exactly, whatever the filters let pass.
 """
 
 from __future__ import annotations
@@ -38,27 +38,32 @@ SCALE = 2_000_000
 #: Parts in which a language's phrases are ranked before they meet.
 SHARES = 32
 #: One place in so many starts a new chunk.
-TRIGGER_EVERY = 16
+TRIGGER_EVERY = 64
+#: Hashes are summed in parts of at most about so many.
+PART_HASHES = 2_000_000
 
 #: Punctuation and line ends.
 _BREAKS = byte_class(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 _WORD = ~(_BREAKS | byte_class((0x20, 0x20), (0x09, 0x09)))
-_NOT_SPACE = ~byte_class((0x20, 0x20))
+#: Inside chunks, words are followed by a space, or by a line feed where a piece ends.
+_PIECE_END = 0x0A
+_CHUNK_BREAKS = byte_class((_PIECE_END, _PIECE_END))
+_CHUNK_WORD = ~(_CHUNK_BREAKS | byte_class((0x20, 0x20)))
 
 
 def _chunks(words: Words, overlap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, end and number of owned phrase starts of every chunk."""
     n = len(words)
-    piece = words.pieces
-    new_piece = np.ones(n, dtype=bool)
-    new_piece[1:] = piece[1:] != piece[:-1]
+    text = words.rows
+    new_text = np.ones(n, dtype=bool)
+    new_text[1:] = text[1:] != text[:-1]
     trigger = np.zeros(n, dtype=bool)
     runs = run_hashes(words.hashes(), overlap)
-    fits = piece[: len(runs)] == piece[overlap - 1 :][: len(runs)]
+    fits = text[: len(runs)] == text[overlap - 1 :][: len(runs)]
     trigger[: len(runs)] = fits & (runs % np.uint64(TRIGGER_EVERY) == 0)
-    starts = np.flatnonzero(new_piece | trigger)
+    starts = np.flatnonzero(new_text | trigger)
     nexts = np.append(starts[1:], n)
-    goes_on = np.append(~new_piece[starts[1:]], False)
+    goes_on = np.append(~new_text[starts[1:]], False)
     return starts, nexts + np.where(goes_on, overlap, 0), nexts - starts
 
 
@@ -69,6 +74,7 @@ def _cut_texts(overlap: int):
                 words = split_words(batch.column("text")[first:last], _WORD, _BREAKS)
                 if len(words):
                     start, end, own = _chunks(words, overlap)
+                    words.data[words.cuts[1:][_piece_ends(words)] - 1] = _PIECE_END
                     lang = batch.column("lang")[first:last].take(pa.array(words.rows[start]))
                     yield pa.RecordBatch.from_arrays(
                         [lang, words.texts(start, end).cast(pa.string()), pa.array(own, pa.int32())], ["lang", "chunk", "own"]
@@ -77,33 +83,68 @@ def _cut_texts(overlap: int):
     return cut
 
 
+def _piece_ends(words: Words) -> np.ndarray:
+    """Whether each word is the last of its piece."""
+    return np.append(words.pieces[1:] != words.pieces[:-1], True)[: len(words)]
+
+
+def _add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks with 32 bits per word: 31 of its hash, and the lowest set where a piece ends."""
+    for batch in batches:
+        words = split_words(batch.column("chunk"), _CHUNK_WORD, _CHUNK_BREAKS)
+        codes = (words.hashes() >> np.uint64(33) << np.uint64(1)).astype(np.uint32) | _piece_ends(words)
+        cuts = np.searchsorted(words.rows, np.arange(len(batch) + 1))
+        yield pa.RecordBatch.from_arrays([*batch.columns, _packed(codes, cuts)], [*batch.schema.names, "codes"])
+
+
+def _packed(numbers: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``numbers``, as one binary value between every two ``cuts``."""
+    offsets = (cuts * numbers.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed ones, and how many each row holds."""
+    parts = [np.frombuffer(x.buffers()[1], np.int32)[x.offset : x.offset + len(x) + 1] for x in column.chunks if len(x)]
+    held = [np.frombuffer(x.buffers()[2] or b"", np.uint8) for x in column.chunks if len(x)]
+    data = [x[cuts[0] : cuts[-1]] for x, cuts in zip(held, parts, strict=True)]
+    size = np.dtype(dtype).itemsize
+    return np.concatenate(data).view(dtype), np.concatenate([np.diff(cuts) for cuts in parts]) // size
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, the keys in order and the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return order[heads], keys[heads], np.add.reduceat(counts[order], heads) if len(keys) else counts
+
+
 class _Chunks:
-    """The words of some chunks, and where phrases that the chunks own start."""
+    """The word codes of some chunks, and where phrases that the chunks own start."""
 
     def __init__(self, table: pa.Table) -> None:
-        self.words = split_words(table["chunk"].combine_chunks(), _NOT_SPACE)
-        self.langs = table["lang"].combine_chunks().dictionary_encode()
+        self.table = table
+        codes, sizes = _unpacked(table["codes"], np.uint32)
+        self.rows = np.repeat(np.arange(len(sizes)), sizes)
+        self.codes = (codes >> 1).astype(np.uint64)
+        self.ends = (codes & 1).astype(bool)
+        self.owned = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < table["own"].to_numpy()[self.rows]
         self.times = table["times"].to_numpy()
-        rows, own = self.words.rows, table["own"].to_numpy()
-        self.owned = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(own)))[rows] < own[rows]
-        self.hashes = self.words.hashes()
-        self.lang = _lang_hashes(self.langs.dictionary)[self.langs.indices.to_numpy()][rows]
-
-    def keys(self, n: int) -> np.ndarray:
-        """A hash of the language and the ``n`` words from each word on."""
-        runs = run_hashes(self.hashes, n)
+        self.langs = table["lang"].combine_chunks().dictionary_encode()
+        self.lang = _lang_hashes(self.langs.dictionary)[self.langs.indices.to_numpy()][self.rows]
+
+    def keys(self, n: int, words: np.ndarray | None = None) -> np.ndarray:
+        """A hash of the language and the ``n`` words from each word on, by their codes or the given numbers."""
+        runs = run_hashes(self.codes if words is None else words, n)
         return runs ^ self.lang[: len(runs)]
 
-    def summed(self, n: int, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each distinct phrase of ``n`` words that ``fits`` starts first, its hash and its count."""
-        rows = self.words.rows
-        at = np.flatnonzero(fits & self.owned[: len(fits)] & (rows[: len(fits)] == rows[n - 1 :][: len(fits)]))
-        keys = self.keys(n)[at]
-        order = np.argsort(keys)
-        keys = keys[order]
-        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        counts = np.add.reduceat(self.times[rows[at[order]]], heads) if len(at) else np.empty(0, dtype=np.int64)
-        return at[order[heads]], keys[heads], counts
+    def starts(self, n: int, fits: np.ndarray) -> np.ndarray:
+        """Where owned phrases of ``n`` words start, of those that ``fits``."""
+        whole = fits & self.owned[: len(fits)]
+        for i in range(n - 1):
+            whole &= ~self.ends[i : i + len(fits)]
+        return np.flatnonzero(whole)
 
 
 def _lang_hashes(langs: pa.Array) -> np.ndarray:
@@ -118,63 +159,96 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunks]:
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size >= 3 * BLOCK_BYTES:
+        if size >= 5 * BLOCK_BYTES:
             yield _Chunks(pa.Table.from_batches(held))
             held, size = [], 0
     if size:
         yield _Chunks(pa.Table.from_batches(held))
 
 
-def _count_hashes(n: int, shorter):
-    """Counts per hash of ``n`` words, where both runs one word shorter are in the filter ``shorter``."""
+def _count_hashes(n: int, shorter, bits: int, min_count: int):
+    """Counts per hash of ``n`` words, where both runs one word shorter are in the filter ``shorter``.
+
+    The first ``bits`` bits of a hash name its part, the next 32 go with the count
+    into a packed row per part. Counts stop at ``min_count``, as only that is asked.
+    """
+    small = np.min_scalar_type(min_count)
+    bounds = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunks in _gathered(batches):
-            fits = np.ones(max(0, len(chunks.words) - n + 1), dtype=bool)
+            fits = np.ones(max(0, len(chunks.codes) - n + 1), dtype=bool)
             if shorter is not None:
                 known = may_hold(shorter.value, chunks.keys(n - 1))
                 fits = known[:-1] & known[1:]
-            _, keys, counts = chunks.summed(n, fits)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["hash", "n"])
+            at = chunks.starts(n, fits)
+            _, keys, counts = _sums(chunks.keys(n)[at], chunks.times[chunks.rows[at]])
+            cuts = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
+            rest = (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+            counts = np.minimum(counts, min_count).astype(small)
+            part = pa.array(np.arange(1 << bits), pa.int32())
+            yield pa.RecordBatch.from_arrays([part, _packed(rest, cuts), _packed(counts, cuts)], ["part", "hashes", "counts"])
 
     return count
 
 
+def _frequent_hashes(bits: int, min_count: int):
+    """The hashes of one part whose counts add up to ``min_count``; bits that did not travel are zero."""
+
+    def frequent(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        rest, counts = _unpacked(part["hashes"], np.uint32)[0], _unpacked(part["counts"], np.min_scalar_type(min_count))[0]
+        _, rest, counts = _sums(rest, counts.astype(np.int64))
+        hashes = rest[counts >= min_count].astype(np.uint64) << np.uint64(32 - bits)
+        return pa.table({"hash": (hashes | np.uint64(key[0].as_py() << (64 - bits))).view(np.int64)})
+
+    return frequent
+
+
 def _count_texts(filters: list):
     """Counts of the phrases that the filters, one per number of words, let pass."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunks in _gathered(batches):
+            words = split_words(chunks.table["chunk"].combine_chunks(), _CHUNK_WORD)
+            hashes = words.hashes()
             for n, frequent in enumerate(filters, 1):
-                at, _, counts = chunks.summed(n, may_hold(frequent.value, chunks.keys(n)))
-                langs = chunks.langs.dictionary.take(chunks.langs.indices.take(pa.array(chunks.words.rows[at])))
-                phrases = chunks.words.texts(at, at + n).cast(pa.string())
-                size = pa.array(np.full(len(at), n), pa.int32())
-                yield pa.RecordBatch.from_arrays([langs, phrases, size, pa.array(counts, pa.int64())], ["lang", "phrase", "words", "n"])
+                at = chunks.starts(n, may_hold(frequent.value, chunks.keys(n)))
+                first, _, counts = _sums(chunks.keys(n, hashes)[at], chunks.times[chunks.rows[at]])
+                at = at[first]
+                langs = chunks.langs.dictionary.take(chunks.langs.indices.take(pa.array(chunks.rows[at])))
+                phrases = words.texts(at, at + n).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
     return count
 
 
 def chunk_dictionary(docs: DataFrame, text_col: str, lang_col: str, max_words: int) -> DataFrame:
-    """Distinct chunks with their frequency: ``lang, chunk, own, times``, stored in the shared folder."""
+    """Distinct chunks with their frequency: ``lang, chunk, own, times, codes``, stored in the shared folder."""
     texts = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text")
     ).where("text is not null")
     cut = texts.mapInArrow(_cut_texts(max_words - 1), "lang string, chunk string, own int")
     path = fresh_folder(docs.sparkSession, "phrase-chunks")
-    cut.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("times")).write.parquet(path)
+    distinct = cut.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("times"))
+    distinct.mapInArrow(_add_codes, "lang string, chunk string, own int, times long, codes binary").write.parquet(
+        path, compression="zstd"
+    )
     return docs.sparkSession.read.parquet(path)
 
 
 def frequent_phrases(chunks: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """``lang, phrase, words, f`` of every phrase of up to ``max_words`` words that occurs ``min_count`` times."""
     filters: list = []
+    bits = ((chunks.agg(F.sum("own")).first()[0] or 0) // PART_HASHES).bit_length()
+    coded = chunks.select("lang", "own", "times", "codes")
     for n in range(1, max_words + 1):
-        counted = chunks.mapInArrow(_count_hashes(n, filters[-1] if filters else None), "hash long, n long")
-        frequent = counted.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        filters.append(chunks.sparkSession.sparkContext.broadcast(build_filter(frequent.select("hash"))))
-    counted = chunks.mapInArrow(_count_texts(filters), "lang string, phrase string, words int, n long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count).checkpoint()
+        count = _count_hashes(n, filters[-1] if filters else None, bits, min_count)
+        counted = coded.mapInArrow(count, "part int, hashes binary, counts binary")
+        frequent = counted.groupBy("part").applyInArrow(_frequent_hashes(bits, min_count), "hash long")
+        filters.append(chunks.sparkSession.sparkContext.broadcast(build_filter(frequent)))
+    counted = chunks.mapInArrow(_count_texts(filters), "lang string, phrase string, n long")
+    found = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    return found.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "f").checkpoint()
 
 
 def mine_phrases(

@@ -139,6 +139,7 @@ def brute_phrases(rows, max_words, min_count, top):
 
 def test_phrases(spark, monkeypatch):
     monkeypatch.setattr(collocations, "TRIGGER_EVERY", 3)
+    monkeypatch.setattr(collocations, "PART_HASHES", 500)
     rnd = random.Random(5)
     rows = [(t, rnd.choice(["de", "DE", "en", None])) for t in made_up_texts(5, 300)]
     docs = spark.createDataFrame([(t, lang, 0) for t, lang in rows], "text string, lang string, phrase int")
@@ -146,3 +147,10 @@ def test_phrases(spark, monkeypatch):
         got = sorted(tuple(r) for r in collocations.mine_phrases(docs, min_count=min_count, top=top).collect())
         assert got == brute_phrases(rows, 4, min_count, top) and got
     assert collocations.mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_short_sentences_share_chunks(spark):
+    texts = [(" ".join(f"a{i} b{i} c{i}." for i in range(at, at + 500)), "en") for at in (0, 500)]
+    chunks = collocations.chunk_dictionary(spark.createDataFrame(texts, "text string, lang string"), "text", "lang", 4)
+    own = [r.own for r in chunks.select("own").collect()]
+    assert sum(own) == 3000 and len(own) < 300
