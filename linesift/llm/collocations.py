@@ -20,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,8 +205,13 @@ def _frequent_hashes(bits: int, min_count: int):
     return frequent
 
 
-def _count_texts(filters: list):
-    """Counts of the phrases that the filters, one per number of words, let pass."""
+def _count_texts(filters: list, bits: int):
+    """Counts of the phrases that the filters, one per number of words, let pass.
+
+    Phrases are dealt into ``2**bits`` parts by their hash. A language's phrases of
+    one part travel in one row, a line each, and so do their counts.
+    """
+    parts = np.uint64(1 << bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunks in _gathered(batches):
@@ -213,15 +219,32 @@ def _count_texts(filters: list):
             hashes = words.hashes()
             for n, frequent in enumerate(filters, 1):
                 at = chunks.starts(n, may_hold(frequent.value, chunks.keys(n)))
-                first, _, counts = _sums(chunks.keys(n, hashes)[at], chunks.times[chunks.rows[at]])
+                first, keys, counts = _sums(chunks.keys(n, hashes)[at], chunks.times[chunks.rows[at]])
                 at = at[first]
                 langs = chunks.langs.dictionary.take(chunks.langs.indices.take(pa.array(chunks.rows[at])))
                 phrases = words.texts(at, at + n).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+                part = pa.array((keys % parts).astype(np.int32))
+                counted = pa.table([part, langs, phrases, pa.array(counts).cast(pa.string())], ["part", "lang", "phrases", "counts"])
+                lists = counted.group_by(["part", "lang"], use_threads=False).aggregate([("phrases", "list"), ("counts", "list")])
+                lines = [pc.binary_join(lists[f"{name}_list"], "\n") for name in ("phrases", "counts")]
+                yield from pa.table([lists["part"], lists["lang"], *lines], counted.schema.names).to_batches()
 
     return count
 
 
+def _frequent_texts(min_count: int):
+    """The phrases of one part that occur ``min_count`` times, with their counts."""
+
+    def frequent(part: pa.Table) -> pa.Table:
+        phrases, counts = (pc.split_pattern(part[name].combine_chunks(), "\n") for name in ("phrases", "counts"))
+        langs = part["lang"].take(pc.list_parent_indices(phrases))
+        counted = pa.table([langs, phrases.flatten(), counts.flatten().cast(pa.int64())], ["lang", "phrase", "n"])
+        sums = counted.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return sums.rename_columns(["lang", "phrase", "f"]).filter(pc.field("f") >= min_count)
+
+    return frequent
+
+
 def chunk_dictionary(docs: DataFrame, text_col: str, lang_col: str, max_words: int) -> DataFrame:
     """Distinct chunks with their frequency: ``lang, chunk, own, times, codes``, stored in the shared folder."""
     texts = docs.select(
@@ -246,8 +269,8 @@ def frequent_phrases(chunks: DataFrame, max_words: int, min_count: int) -> DataF
         counted = coded.mapInArrow(count, "part int, hashes binary, counts binary")
         frequent = counted.groupBy("part").applyInArrow(_frequent_hashes(bits, min_count), "hash long")
         filters.append(chunks.sparkSession.sparkContext.broadcast(build_filter(frequent)))
-    counted = chunks.mapInArrow(_count_texts(filters), "lang string, phrase string, n long")
-    found = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= min_count)
+    counted = chunks.mapInArrow(_count_texts(filters, bits), "part int, lang string, phrases string, counts string")
+    found = counted.groupBy("part").applyInArrow(_frequent_texts(min_count), "lang string, phrase string, f long")
     return found.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "f").checkpoint()
 
 

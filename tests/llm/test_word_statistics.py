@@ -8,9 +8,11 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from linesift.llm import benchmark_leaks, collocations, importance
@@ -154,3 +156,23 @@ def test_short_sentences_share_chunks(spark):
     chunks = collocations.chunk_dictionary(spark.createDataFrame(texts, "text string, lang string"), "text", "lang", 4)
     own = [r.own for r in chunks.select("own").collect()]
     assert sum(own) == 3000 and len(own) < 300
+
+
+def test_phrase_counts_share_rows():
+    texts = [(t, lang) for t in made_up_texts(6, 200) if t for lang in ("de", "en")]
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*texts, strict=True)], ["text", "lang"])
+    chunks = pa.Table.from_batches(collocations._cut_texts(2)([batch]))
+    coded = collocations._add_codes(chunks.append_column("times", pa.array([1] * len(chunks))).to_batches())
+    everything = SimpleNamespace(value=np.full(1 << 21, 2**64 - 1, dtype=np.uint64))
+    rows = pa.Table.from_batches(collocations._count_texts([everything] * 3, 2)(coded))
+    assert len(rows) <= 3 * 4 * 2  # lengths, parts, languages
+    found = {}
+    for part in range(4):
+        for r in collocations._frequent_texts(30)(rows.filter(pc.field("part") == part)).to_pylist():
+            assert found.setdefault((r["lang"], *r["phrase"].split(" ")), r["f"]) == r["f"]
+    counts = Counter()
+    for text, lang in texts:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text.translate(LOWER)):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            counts.update((lang, *w[i : i + n]) for n in range(1, 4) for i in range(len(w) - n + 1))
+    assert found == {phrase: f for phrase, f in counts.items() if f >= 30}
