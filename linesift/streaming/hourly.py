@@ -46,9 +46,16 @@ def run_hourly_hits(
     closes = F.timestamp_seconds(hour + (open_hours + 1) * 3600)
     in_time = F.col("received_at") < closes
 
+    def per_hour_and_late(batch: DataFrame) -> DataFrame:
+        """One row per hour for all its hits in time, and one for every late hit."""
+        hour_start = F.when(in_time, F.timestamp_seconds(hour)).alias("hour_start")
+        late = [F.when(~in_time, F.col(c)).alias(c) for c in hits.columns]
+        return batch.groupBy(in_time.alias("in_time"), hour_start, *late).agg(F.count(F.lit(1)).alias("counts"))
+
     def totals(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.where(~in_time).write.mode("overwrite").parquet(f"{sink}/late/batch={batch_id}")
-        new = batch.where(in_time).groupBy(F.timestamp_seconds(hour).alias("hour_start")).agg(F.count(F.lit(1)).alias("counts"))
+        late = batch.where("NOT in_time").select(hits.columns)
+        late.write.mode("overwrite").parquet(f"{sink}/late/batch={batch_id}")
+        new = batch.where("in_time").select("hour_start", "counts")
         if batch_id < 0:
             return new
         known = current_counts(batch.sparkSession, sink, ["hour_start"], before=batch_id)
@@ -56,7 +63,14 @@ def run_hourly_hits(
         return added.select("hour_start", (F.col("counts") + F.coalesce("known", F.lit(0))).alias("counts"))
 
     run_update_counts(
-        hits, sink, checkpoint, keys=["hour_start"], available_now=available_now, compact_every=compact_every, totals=totals
+        hits,
+        sink,
+        checkpoint,
+        keys=["hour_start"],
+        available_now=available_now,
+        compact_every=compact_every,
+        totals=totals,
+        combine=per_hour_and_late,
     )
 
 

@@ -248,3 +248,45 @@ def test_hourly_hits_over_restarts(spark, tmp_path):
         [(2026, 2, 3), (2026, 4, 1), (2030, 1, 1)],
     ]
     assert [r.line_id for r in hourly.late_hits(spark, sink).collect()] == [6]
+
+
+def test_batch_used_twice_is_made_once(spark, tmp_path):
+    source, sink, late = (str(tmp_path / x) for x in ("src", "sink", "other"))
+    # Made-up tokens with a null and a repeat.
+    spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "value string").write.parquet(source)
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def token(value):
+        made.add(1)
+        return value
+
+    def totals(batch, batch_id):
+        batch.where("token = 'b'").write.mode("overwrite").parquet(f"{late}/batch={batch_id}")
+        return batch.groupBy("token").agg(F.count(F.lit(1)).alias("counts"))
+
+    stream = streaming.line_stream(spark, source, spark.read.parquet(source).schema, files_per_batch=100)
+    streaming.run_update_counts(stream.select(token("value").alias("token")), sink, str(tmp_path / "ckpt"), totals=totals)
+    assert made.value == 4
+    assert rows_of(streaming.current_counts(spark, sink, ["token"])) == sorted([("a", 2), ("b", 1), (None, 1)], key=repr)
+    assert spark.read.parquet(late).count() == 1
+
+
+def test_hourly_hits_skip_lines_without_text_or_arrival(spark, tmp_path):
+    source, sink, state = (str(tmp_path / x) for x in ("src", "sink", "state"))
+    # Made-up lines: no text, no time of arrival, one that is whole, and two alike that come too late.
+    hit = "20260302100000|1.2.3.4|h"
+    rows = [(1, None, "2026-03-02 10:00:01"), (2, hit, None), (3, hit, "2026-03-02 10:00:01")]
+    rows += [(4, hit, "2026-03-05 00:00:00"), (5, hit, "2026-03-05 00:00:00")]
+    lines = spark.createDataFrame(rows, "line_id bigint, value string, at string").selectExpr(
+        "line_id", "value", "CAST(at AS TIMESTAMP) AS received_at"
+    )
+    lines.write.parquet(source)
+    hourly.run_hourly_hits(streaming.line_stream(spark, source, lines.schema, files_per_batch=100), sink, state)
+    assert [r.hits for r in hourly.hourly_hits(spark, sink).collect()] == [1]
+    late = hourly.late_hits(spark, sink)
+    assert late.columns == ["line_id", "received_at", "event_time", "ip_num"]
+    assert rows_of(late.selectExpr("line_id", "day(received_at)", "hour(event_time)", "ip_num")) == [
+        (4, 5, 10, 0x01020304),
+        (5, 5, 10, 0x01020304),
+    ]
