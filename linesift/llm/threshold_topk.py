Exact top k: fewer and longer steps through the sorted lists

Symptom: op6_exact_top_k used 1389 task seconds a GB, 1131 of them Python CPU.
Evidence: the search stage took 25 of the task seconds; on vectors of 64 components a walk looked at its bound over 30 times, sorting the rows read each time, and multiplied 64-bit integers, which numpy does slowly.
Fix: each stretch of the lists is twice as long as the one before, rows met are marked instead of sorted, and scores are computed in floats wherever whole numbers are sure to stay exact in them. It is still the threshold algorithm, with the same results.
Effect: at 0.6 GB of input CPU 160 -> 143 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5312 -> 1362 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 439 -> 104 s, peak JVM execution memory of a task 260 -> 260 MB; with hot keys, at 0.6 GB of input CPU 153 -> 126 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -15,6 +15,7 @@ all vectors, in blocks; no list of all vectors is ever held by one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,48 +26,72 @@ from linesift.operators.ranking import top_n_per_group
 
 #: Rows of one block: with 64 components some 4 MB of numbers and 4 MB of lists.
 BLOCK_ROWS = 8192
-#: List entries read per dimension between two looks at the bound.
+#: List entries read per dimension before the first look at the bound.
 STEP = 32
 
 _FOUND = "query_id long, vec_id long, score long"
 
 
+def stretches(length: int) -> Iterator[tuple[int, int]]:
+    """A list's places in parts, each twice as long as the one before: a long walk takes few looks at the bound."""
+    start, step = 0, STEP
+    while start < length:
+        yield start, min(start + step, length)
+        start, step = start + step, 2 * step
+
+
 class SortedLists:
     """One block of whole-number vectors with a sorted list per dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable")
+        self.lists = np.argsort(self.vectors.T, axis=1, kind="stable")
 
     def top(self, query: np.ndarray, query_id: int, k: int) -> list[tuple[int, int]]:
         """The k best (score, vec_id), ties to the smaller id; rows with the query's own id take no part."""
         n = len(self.ids)
-        dims = np.flatnonzero(query)
-        favoured = query[dims] > 0
+        high, low = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         met = self.ids == query_id
-        best = np.empty((0, 2), dtype=np.int64)
-        for start in range(0, n, STEP):
-            ends = slice(start, start + STEP)
-            rows = np.where(favoured, self.lists[::-1][ends, dims], self.lists[ends, dims])
-            fresh = np.unique(rows[~met[rows]]) if len(dims) else np.flatnonzero(~met)
-            met[fresh] = True
-            scored = np.column_stack([self.vectors[fresh] @ query, self.ids[fresh]])
-            best = np.concatenate([best, scored])
-            best = best[np.lexsort((best[:, 1], -best[:, 0]))[:k]]
-            bound = int((self.vectors[rows[-1], dims] * query[dims]).sum()) if len(dims) else 0
-            if met.all() or (len(best) == k and bound < best[-1, 0]):
+        rows, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=query.dtype)
+        for start, stop in stretches(n):
+            known = met.copy()
+            met[self.lists[high, n - stop : n - start]] = True
+            met[self.lists[low, start:stop]] = True
+            if not len(high) and not len(low):
+                met[:] = True
+            fresh = np.flatnonzero(met & ~known)
+            rows, scores = np.concatenate([rows, fresh]), np.concatenate([scores, self.vectors[fresh] @ query])
+            if len(rows) > k:
+                good = scores >= np.partition(scores, -k)[-k]
+                rows, scores = rows[good], scores[good]
+            best = np.lexsort((rows, -scores))[:k]
+            rows, scores = rows[best], scores[best]
+            bound = self.vectors[self.lists[high, n - stop], high] @ query[high]
+            bound += self.vectors[self.lists[low, stop - 1], low] @ query[low]
+            if met.all() or (len(rows) == k and bound < scores[-1]):
                 break
-        return [(int(score), int(vec)) for score, vec in best]
+        return [(int(score), int(vec)) for score, vec in zip(scores, self.ids[rows], strict=True)]
+
+
+def _largest(numbers: np.ndarray) -> int:
+    return max(int(numbers.max()), -int(numbers.min()))
 
 
 def _search(k: int):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(vectors) and len(queries):
-            lists = SortedLists(vectors["id"].to_numpy(), np.stack(vectors["vector"].to_numpy()).astype(np.int64))
-            for query_id, query in zip(queries["id"], queries["vector"], strict=True):
-                rows += [(query_id, v, s) for s, v in lists.top(np.asarray(query, dtype=np.int64), query_id, k)]
+            block = np.stack(vectors["vector"].to_numpy()).astype(np.int64, copy=False)
+            asked = [np.asarray(query, dtype=np.int64) for query in queries["vector"]]
+            # Floats multiply faster, and whole numbers stay exact in them: below 2**24 in short ones, below 2**53 in long ones.
+            highest = block.shape[1] * _largest(block) * max(map(_largest, asked))
+            kind = np.float32 if highest < 2**24 else np.float64 if highest < 2**53 else np.int64
+            block = block.astype(kind, copy=False)
+            lists = SortedLists(vectors["id"].to_numpy(), block)
+            del block
+            for query_id, query in zip(queries["id"], asked, strict=True):
+                rows += [(query_id, v, s) for s, v in lists.top(query.astype(kind), query_id, k)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"], dtype="int64")
 
     return search

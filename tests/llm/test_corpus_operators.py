@@ -172,6 +172,26 @@ def test_top_k_equals_brute_force(spark, block):
     assert threshold_topk.top_k_by_inner_product(vectors.limit(0), vectors, 5).count() == 0
 
 
+def test_long_lists_take_few_looks_at_the_bound():
+    assert [*threshold_topk.stretches(200)] == [(0, 32), (32, 96), (96, 200)]
+    assert len([*threshold_topk.stretches(threshold_topk.BLOCK_ROWS)]) == 9
+
+
+@pytest.mark.parametrize("scale", [3, 2**10, 2**28])
+def test_top_k_with_repeated_rows_ties_and_large_numbers(spark, scale):
+    rnd = random.Random(scale)
+    rows = [(i, [scale * rnd.randint(-3, 3) + rnd.randint(0, 1) for _ in range(5)]) for i in range(300)]
+    rows += rows[:20] + [(300, [0] * 5), (301, [1]), (302, []), (303, None)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<bigint>")
+    asked = [(i, v) for i, v in rows if v and i % 60 == 0]
+    want = []
+    for q, a in {i: v for i, v in asked}.items():
+        scores = sorted((-sum(x * y for x, y in zip(a, v, strict=True)), i) for i, v in rows if v and len(v) == len(a) and i != q)
+        want += [(q, n, i, -s) for n, (s, i) in enumerate(scores[:5], 1)]
+    queries = spark.createDataFrame(asked, "id long, vector array<bigint>")
+    assert sorted(tuple(r) for r in threshold_topk.top_k_by_inner_product(queries, vectors, 5).collect()) == sorted(want)
+
+
 def water_fill(sizes: dict[str | None, int]) -> dict[str | None, float]:
     """Clamp and reshare until no source is above its cap."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
